@@ -67,7 +67,7 @@ def owned_obs(spark: SparkSession, source_dir: str, concepts=None, columns=None,
     if dedup:
         o = o.dropDuplicates(["obs_id"])
     visits = encounters(spark, source_dir, columns=("encounter_id", "patient_id")).withColumnRenamed(
-        "patient_id", "__patient")
+        "person_id", "__patient")
     bound = o.where(F.col("encounter_id").isNotNull()).join(visits, "encounter_id", "inner")
     bound = bound.withColumn("owner_id", F.col("__patient") if owner == "encounter" else F.col("person_id"))
     free = o.where(F.col("encounter_id").isNull()).withColumn("owner_id", F.col("person_id"))
