@@ -1,4 +1,4 @@
-"""The last two accepted results of a lab measure along a person's timeline.
+"""The last two accepted results of lab measures along a person's timeline.
 
 Lab results (rows that come from the laboratory) are always accepted: one on
 the same day as the latest accepted result replaces its value, any other
@@ -12,80 +12,108 @@ is cut into independent pieces instead: after a lab result, or after a form
 value more than ``gap_days`` past the previous result, the state is known
 without looking further back.  Only the rows between such points (runs of
 form values less than ``gap_days`` apart) are folded in order, one small
-group per run; everything else is ordered scans.
+group per run; everything else is ordered scans.  Several measures share the
+same passes: their runs are stacked into one fold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefold.operators.timeline import Scan, ordered_scan
 
 
-def last_two_results(df: DataFrame, by: list[str], order: list[str], key: list[str], value: str,
-                     date: str, is_lab: str, prefix: str, gap_days: int = 30,
-                     chunk: Column | None = None) -> DataFrame:
-    """Add ``{prefix}_1``, ``{prefix}_1_date``, ``{prefix}_2``, ``{prefix}_2_date``.
+def last_two_results(df: DataFrame, by: list[str], order: list[str], key: list[str], measures: dict[str, str],
+                     date: str, is_lab: str, gap_days: int = 30, chunk: Column | None = None,
+                     stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """For each ``prefix -> value column``, add ``{prefix}_1``, ``_1_date``, ``_2``, ``_2_date``, ``_accepted``.
 
     ``df`` is the whole timeline (rows without a result carry the state);
-    ``value`` is the row's result or NULL, ``date`` its date, ``is_lab``
-    whether the row comes from the laboratory.  ``key`` identifies a row.
-    Also adds ``{prefix}_accepted`` (true on a row whose result was taken).
+    ``date`` is the row's date and ``is_lab`` whether it comes from the
+    laboratory; ``key`` identifies a row within ``by``.  ``stage(df, name)``,
+    when given, persists an intermediate table (for example as a written
+    table in the shared folder) so that the chain of scans keeps a small plan
+    and a lost executor recomputes one stage only.
     """
-    res = df.where(F.col(value).isNotNull()).select(*by, *order, *key, value, date, is_lab)
+    stage = stage or (lambda frame, name: frame)
+    df = stage(df, "timeline")
+    vals = {p: F.col(v) for p, v in measures.items()}
+    any_value = reduce(lambda a, b: a | b, [v.isNotNull() for v in vals.values()])
+    res = df.where(any_value).select(*dict.fromkeys([*by, *order, *key, date, is_lab, *measures.values()]))
+    d, lab = F.col(date), F.col(is_lab)
 
-    # Pass 1: distance to the previous result row.
-    res = ordered_scan(res, by, order, [Scan("__prev_date", "last", F.col(date), include_current=False)], chunk)
-    gap = F.datediff(F.col(date), F.col("__prev_date"))
-    determined = F.col(is_lab) | F.col("__prev_date").isNull() | (gap > gap_days)
-    res = res.withColumns({"__det": determined,
-                           "__own_gap": ~F.col(is_lab) & F.col("__prev_date").isNotNull() & (gap > gap_days)})
+    # Pass 1: distance to the previous result of the same measure.
+    res = ordered_scan(res, by, order, [Scan(f"__pd_{p}", "last", F.when(v.isNotNull(), d), include_current=False)
+                                        for p, v in vals.items()], chunk)
+    cols = {}
+    for p in vals:
+        pd = F.col(f"__pd_{p}")
+        gap = F.datediff(d, pd)
+        cols[f"__det_{p}"] = lab | pd.isNull() | (gap > gap_days)
+        cols[f"__own_{p}"] = ~lab & pd.isNotNull() & (gap > gap_days)
+    res = res.withColumns(cols)
     # Pass 2: a row starts a run when the state before it is known.
-    res = ordered_scan(res, by, order, [
-        Scan("__prev_det", "last", F.struct(F.col("__det").alias("d"), F.col(date).alias("t")), include_current=False)
-    ], chunk)
-    known = F.col("__prev_det").isNull() | F.col("__prev_det").getField("d") | F.col("__own_gap")
-    incoming = F.when(F.col("__prev_det").getField("d") & ~F.col("__own_gap"), F.col("__prev_det").getField("t"))
-    res = res.withColumns({"__known": known, "__incoming": incoming})
-    res = ordered_scan(res, by, order, [Scan("__run", "sum", F.when(F.col("__known"), 1).otherwise(0))], chunk)
+    res = ordered_scan(res, by, order, [Scan(f"__pdet_{p}", "last", F.when(v.isNotNull(), F.struct(
+        F.col(f"__det_{p}").alias("d"), d.alias("t"))), include_current=False) for p, v in vals.items()], chunk)
+    cols = {}
+    for p, v in vals.items():
+        prev = F.col(f"__pdet_{p}")
+        cols[f"__known_{p}"] = v.isNotNull() & (prev.isNull() | prev.getField("d") | F.col(f"__own_{p}"))
+        cols[f"__inc_{p}"] = F.when(prev.getField("d") & ~F.col(f"__own_{p}"), prev.getField("t"))
+    res = res.withColumns(cols)
+    # Pass 3: number the runs.
+    res = ordered_scan(res, by, order, [Scan(f"__run_{p}", "sum", F.when(F.col(f"__known_{p}"), 1).otherwise(0))
+                                        for p in vals], chunk)
+    res = stage(res, "result_runs")
 
-    # Fold each run in order.  Action: 2 shift, 1 replace, 0 reject.
-    item = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                    *[F.col(c).alias(f"k_{c}") for c in key],
-                    F.col(date).alias("t"), F.col(is_lab).alias("lab"),
-                    F.when(F.col("__known"), F.col("__incoming")).alias("inc"))
-    runs = res.groupBy(*by, "__run").agg(F.array_sort(F.collect_list(item)).alias("__items"))
+    # Fold every run in order.  Action: 2 shift, 1 replace, 0 reject.
+    def items(p: str) -> DataFrame:
+        item = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                        *[F.col(c).alias(f"k_{c}") for c in key], d.alias("t"), lab.alias("lab"),
+                        F.when(F.col(f"__known_{p}"), F.col(f"__inc_{p}")).alias("inc"))
+        return res.where(vals[p].isNotNull()).select(*by, F.lit(p).alias("__m"), F.col(f"__run_{p}").alias("__run"),
+                                                     item.alias("__item"))
+    stacked = reduce(DataFrame.unionByName, [items(p) for p in vals])
+    runs = stacked.groupBy(*by, "__m", "__run").agg(F.array_sort(F.collect_list("__item")).alias("__items"))
 
     def step(acc, x):
         d1 = F.when(F.size(acc["out"]) == 0, x["inc"]).otherwise(acc["d1"])
         action = (F.when(x["lab"], F.when(d1.isNotNull() & (x["t"] == d1), F.lit(1)).otherwise(F.lit(2)))
                    .when(d1.isNull() | (F.datediff(x["t"], d1) > gap_days), F.lit(2))
                    .otherwise(F.lit(0)))
-        new_d1 = F.when(action == 2, x["t"]).otherwise(d1)
         rec = F.struct(*[x[f"k_{c}"].alias(c) for c in key], action.alias("action"))
-        return F.struct(new_d1.alias("d1"), F.concat(acc["out"], F.array(rec)).alias("out"))
+        return F.struct(F.when(action == 2, x["t"]).otherwise(d1).alias("d1"),
+                        F.concat(acc["out"], F.array(rec)).alias("out"))
 
     rec_type = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in res.select(*key).schema.fields)
-    init = F.expr(f"named_struct('d1', cast(null as date), 'out', cast(array() as array<struct<{rec_type}, action: int>>))")
-    actions = (runs.select(*by, F.aggregate("__items", init, step).getField("out").alias("__out"))
-               .select(*by, F.inline("__out")))
+    init = F.expr(f"named_struct('d1', cast(null as date), "
+                  f"'out', cast(array() as array<struct<{rec_type}, action: int>>))")
+    actions = runs.select(*by, "__m", F.inline(F.aggregate("__items", init, step).getField("out")))
+    actions = actions.groupBy(*by, *key).agg(*[F.max(F.when(F.col("__m") == p, F.col("action"))).alias(f"__act_{p}")
+                                               for p in vals])
 
     # State along the whole timeline.
-    tl = df.join(actions.withColumnRenamed("action", "__action"), [*by, *key], "left")
-    shift = F.col("__action") == 2
-    taken = F.col("__action") >= 1
-    tl = ordered_scan(tl, by, order, [
-        Scan("__c1_before", "last", F.when(taken, F.col(value)), include_current=False),
-        Scan("__d1_before", "last", F.when(shift, F.col(date)), include_current=False),
-    ], chunk)
-    prev_pair = F.struct(F.col("__c1_before").alias("v"), F.col("__d1_before").alias("t"))
-    tl = ordered_scan(tl, by, order, [
-        Scan(f"{prefix}_1", "last", F.when(taken, F.col(value))),
-        Scan(f"{prefix}_1_date", "last", F.when(shift, F.col(date))),
-        Scan("__second", "last", F.when(shift, prev_pair)),
-    ], chunk)
-    return (tl.withColumns({f"{prefix}_2": F.col("__second").getField("v"),
-                            f"{prefix}_2_date": F.col("__second").getField("t"),
-                            f"{prefix}_accepted": F.coalesce(taken, F.lit(False))})
-              .drop("__c1_before", "__d1_before", "__second", "__action"))
+    tl = stage(df.join(actions, [*by, *key], "left"), "accepted")
+    before, after = [], []
+    for p, v in vals.items():
+        act = F.col(f"__act_{p}")
+        before += [Scan(f"__c1b_{p}", "last", F.when(act >= 1, v), include_current=False),
+                   Scan(f"__d1b_{p}", "last", F.when(act == 2, d), include_current=False)]
+    tl = ordered_scan(tl, by, order, before, chunk)
+    for p, v in vals.items():
+        act = F.col(f"__act_{p}")
+        pair = F.struct(F.col(f"__c1b_{p}").alias("v"), F.col(f"__d1b_{p}").alias("t"))
+        after += [Scan(f"{p}_1", "last", F.when(act >= 1, v)), Scan(f"{p}_1_date", "last", F.when(act == 2, d)),
+                  Scan(f"__second_{p}", "last", F.when(act == 2, pair))]
+    tl = ordered_scan(tl, by, order, after, chunk)
+    out, drop = {}, []
+    for p in vals:
+        out[f"{p}_2"] = F.col(f"__second_{p}").getField("v")
+        out[f"{p}_2_date"] = F.col(f"__second_{p}").getField("t")
+        out[f"{p}_accepted"] = F.coalesce(F.col(f"__act_{p}") >= 1, F.lit(False))
+        drop += [f"__c1b_{p}", f"__d1b_{p}", f"__second_{p}", f"__act_{p}"]
+    return tl.withColumns(out).drop(*drop)

@@ -188,26 +188,53 @@ def running_count(df: DataFrame, by: list[str], order: list[str], name: str, pre
                         chunk)
 
 
+def episode_starts(df: DataFrame, by: list[str], order: list[str], specs: dict[str, tuple[Column, Column]],
+                   chunk: Column | None = None) -> DataFrame:
+    """Episode start dates driven by one action per row, for several rules in two scan passes.
+
+    ``specs`` maps an output name to ``(action, date)``.  ``action`` is
+    ``'restart'`` (set to the row's date), ``'set'`` (set when empty),
+    ``'clear'`` (empty it) or NULL (carry).  After a row, the value is the
+    date of the last restart if the last hard event (restart or clear) was a
+    restart, else the date of the first ``set`` row after that hard event.
+    A ``set`` row is the first of its stretch when the previous ``set`` row
+    lies before the last hard event; the latest such row is found by a scan
+    over the whole person, so no window ever spans one segment.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    cols = {}
+    for name, (action, date) in specs.items():
+        cols[f"__a_{name}"] = action
+        cols[f"__d_{name}"] = date
+    df = df.withColumns(cols)
+    first_pass = []
+    for name in specs:
+        a = F.col(f"__a_{name}")
+        hard = F.struct(key.alias("k"), a.alias("a"), F.col(f"__d_{name}").alias("d"))
+        first_pass.append(Scan(f"__h_{name}", "last", F.when(a.isin("restart", "clear"), hard)))
+        first_pass.append(Scan(f"__ps_{name}", "last", F.when(a == "set", key), include_current=False))
+    df = ordered_scan(df, by, order, first_pass, chunk)
+    second_pass = []
+    for name in specs:
+        h, ps = F.col(f"__h_{name}"), F.col(f"__ps_{name}")
+        first_set = (F.col(f"__a_{name}") == "set") & (ps.isNull() | (h.isNotNull() & (ps < h.getField("k"))))
+        second_pass.append(Scan(f"__fs_{name}", "last", F.when(
+            first_set, F.struct(key.alias("k"), F.col(f"__d_{name}").alias("d")))))
+    df = ordered_scan(df, by, order, second_pass, chunk)
+    out = {}
+    drop = []
+    for name in specs:
+        h, fs = F.col(f"__h_{name}"), F.col(f"__fs_{name}")
+        out[name] = (F.when(h.getField("a") == "restart", h.getField("d"))
+                      .when(fs.isNotNull() & (h.isNull() | (fs.getField("k") > h.getField("k"))), fs.getField("d")))
+        drop += [f"__a_{name}", f"__d_{name}", f"__h_{name}", f"__ps_{name}", f"__fs_{name}"]
+    return df.withColumns(out).drop(*drop)
+
+
 def episode_start(df: DataFrame, by: list[str], order: list[str], name: str, action: Column, date: Column,
                   chunk: Column | None = None) -> DataFrame:
-    """Episode start date driven by one action per row.
-
-    ``action`` is ``'restart'`` (set to the row's date), ``'set'`` (set when
-    empty), ``'clear'`` (empty it) or NULL (carry).  The value after a row is
-    the date of the last restart if the last hard event (restart or clear)
-    was a restart, else the first ``set`` date since that hard event.
-    """
-    hard = action.isin("restart", "clear")
-    df = df.withColumns({"__act": action, "__date": date})
-    df = ordered_scan(df, by, order, [
-        Scan("__seg", "sum", F.when(hard, 1).otherwise(0)),
-        Scan("__last_hard", "last", F.when(hard, F.struct(F.col("__act").alias("a"), F.col("__date").alias("d")))),
-    ], chunk)
-    df = ordered_scan(df, [*by, "__seg"], order,
-                      [Scan("__first_set", "first", F.when(F.col("__act") == "set", F.col("__date")))], chunk)
-    value = (F.when(F.col("__last_hard").getField("a") == "restart", F.col("__last_hard").getField("d"))
-              .otherwise(F.col("__first_set")))
-    return df.withColumn(name, value).drop("__act", "__date", "__seg", "__last_hard", "__first_set")
+    """One episode start date (see ``episode_starts``)."""
+    return episode_starts(df, by, order, {name: (action, date)}, chunk)
 
 
 def top_k_per_key(df: DataFrame, by: list[str], order: list[str], k: int, chunk: Column | None = None,

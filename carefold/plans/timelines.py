@@ -20,7 +20,8 @@ from carefold import vocabulary as V
 from carefold.operators.results import last_two_results
 from carefold.operators.timeline import Scan, episode_start, gap_episodes, ordered_scan, recent_mode
 from carefold.functions.scalars import true_or_null, whole_months
-from carefold.plans.common import (PERSON, VISIT_ORDER, encounter_facts, encounters, has, obs, visit_chunk)
+from carefold.plans.common import (PERSON, VISIT_ORDER, encounter_facts, encounters, has, obs, visit_chunk,
+                                   write_table)
 
 _CLINIC = ",".join(map(str, V.CLINIC_TYPES))
 _UNNUMBERED = ",".join(map(str, V.UNNUMBERED_TYPES))
@@ -339,7 +340,6 @@ def derived_encounter_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def derived_encounter(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the derived visit table; returns the written table."""
-    from carefold.plans.common import write_table
     return write_table(spark, derived_encounter_frame(spark, source_dir), "derived_encounter", out_dir)
 
 
@@ -447,8 +447,9 @@ def last_two_cd4(spark: SparkSession, source_dir: str, gap_days: int = 30) -> Da
     """Latest and prior accepted CD4 on each timeline row (lab results always count, form values by the gap rule)."""
     tl = result_timeline(spark, source_dir, V.CD4)
     from carefold.operators.timeline import month_chunk
-    tl = last_two_results(tl, PERSON, ROW_ORDER, ["row_id", "is_lab_row"], "result", "row_date", "is_lab_row",
-                          "cd4", gap_days, month_chunk("row_time"))
+    tl = last_two_results(tl, PERSON, ROW_ORDER, ["row_id", "is_lab_row"], {"cd4": "result"}, "row_date",
+                          "is_lab_row", gap_days, month_chunk("row_time"),
+                          stage=lambda df, name: write_table(spark, df, f"cd4_{name}"))
     return tl.select("person_id", "row_id", "row_time", "is_lab_row", "cd4_1", "cd4_1_date", "cd4_2", "cd4_2_date")
 
 
