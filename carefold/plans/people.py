@@ -15,11 +15,13 @@ from carefold.functions.scalars import digits_as_long, strip_all_space, whole_ye
 from carefold.plans.common import encounters, obs, owned_obs
 from carefold.sources.tables import read_table
 
-_live = F.col("voided") == 0
+
+def _live():
+    return F.col("voided") == 0
 
 
 def live_people(spark: SparkSession, source_dir: str, columns=("person_id",)) -> DataFrame:
-    return read_table(spark, source_dir, "person", where=_live).select(*columns)
+    return read_table(spark, source_dir, "person", where=_live()).select(*columns)
 
 
 # ---------------------------------------------------------------------------
@@ -28,14 +30,14 @@ def live_people(spark: SparkSession, source_dir: str, columns=("person_id",)) ->
 def person_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned gender, full name, phones, main identifier, home clinic and test-patient flag per person."""
     people = live_people(spark, source_dir, ("person_id", "gender", "birthdate", "dead"))
-    names = read_table(spark, source_dir, "person_name", where=_live)
+    names = read_table(spark, source_dir, "person_name", where=_live())
     parts = F.filter(F.array(F.trim("given_name"), F.trim("middle_name"), F.trim("family_name")),
                      lambda x: x.isNotNull() & (x != ""))
     name = names.groupBy("person_id").agg(
         F.max(F.struct("date_created", "person_name_id", F.concat_ws(" ", parts).alias("n")))
         .getField("n").alias("full_name"))
 
-    attrs = read_table(spark, source_dir, "person_attribute", where=_live & F.col("person_attribute_type_id").isin(
+    attrs = read_table(spark, source_dir, "person_attribute", where=_live() & F.col("person_attribute_type_id").isin(
         V.ATTR_PHONE, V.ATTR_HOME_CLINIC, V.ATTR_TEST_PATIENT))
     t = F.col("person_attribute_type_id")
     attr = attrs.groupBy("person_id").agg(
@@ -45,7 +47,7 @@ def person_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max((t == V.ATTR_TEST_PATIENT) & (F.lower(F.trim("value")) == "true")).alias("is_test_patient"))
 
     ids = read_table(spark, source_dir, "patient_identifier",
-                     where=_live & F.col("identifier_type").isin(list(V.PROFILE_IDENTIFIER_TYPES)))
+                     where=_live() & F.col("identifier_type").isin(list(V.PROFILE_IDENTIFIER_TYPES)))
     rank = F.array_position(F.array(*[F.lit(x) for x in V.PROFILE_IDENTIFIER_TYPES]), F.col("identifier_type"))
     ident = ids.groupBy(F.col("patient_id").alias("person_id")).agg(
         F.min(F.struct(rank.alias("r"), (F.col("preferred") != 1).alias("p"),
@@ -91,7 +93,7 @@ WHERE p.voided = 0
 
 def best_identifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned identifier per type and the single best identifier of each person."""
-    ids = read_table(spark, source_dir, "patient_identifier", where=_live).select(
+    ids = read_table(spark, source_dir, "patient_identifier", where=_live()).select(
         F.col("patient_id").alias("person_id"), "identifier_type", "preferred", "patient_identifier_id",
         strip_all_space("identifier").alias("clean"))
     t = F.col("identifier_type")
@@ -130,7 +132,7 @@ FROM patient_identifier WHERE voided = 0 GROUP BY patient_id
 def entry_point(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each person was first tested: the earliest entry-point attribute, as a code."""
     a = read_table(spark, source_dir, "person_attribute",
-                   where=_live & (F.col("person_attribute_type_id") == V.ATTR_ENTRY_POINT))
+                   where=_live() & (F.col("person_attribute_type_id") == V.ATTR_ENTRY_POINT))
     out = a.groupBy("person_id").agg(
         F.min(F.struct("date_created", "person_attribute_id", F.trim("value").alias("v"))).getField("v").alias("__v"),
         F.count_distinct(F.trim("value")).alias("n_values"))
@@ -162,7 +164,7 @@ def death_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     died), ``death_visit`` (a death-report visit).  Obs count for their own
     person; obs of voided visits are ignored.
     """
-    people = read_table(spark, source_dir, "person", where=_live)
+    people = read_table(spark, source_dir, "person", where=_live())
     flags = people.where(F.col("dead") == 1).select("person_id", F.lit("flag").alias("kind"),
                                                     F.lit(None).cast("date").alias("date"))
     dated = people.where(F.col("death_date").isNotNull()).select(
@@ -228,7 +230,7 @@ def unflagged_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     ev = death_evidence(spark, source_dir).where(F.col("kind") != "flag")
     per = ev.groupBy("person_id").agg(F.array_sort(F.collect_set("kind")).alias("kinds"),
                                       F.min("date").alias("first_evidence_date"))
-    alive = read_table(spark, source_dir, "person", where=_live & (F.col("dead") == 0)).select("person_id")
+    alive = read_table(spark, source_dir, "person", where=_live() & (F.col("dead") == 0)).select("person_id")
     return per.join(alive, "person_id", "left_semi").select("person_id", "kinds", "first_evidence_date")
 
 
@@ -270,7 +272,7 @@ FROM a
 # Parent-child links
 
 def _edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    rel = read_table(spark, source_dir, "relationship", where=_live & (F.col("relationship") == 2))
+    rel = read_table(spark, source_dir, "relationship", where=_live() & (F.col("relationship") == 2))
     people = live_people(spark, source_dir, ("person_id", "gender", "birthdate"))
     edges = rel.select(F.col("person_a").alias("parent_id"), F.col("person_b").alias("child_id")).distinct()
     parent = people.select(F.col("person_id").alias("parent_id"), F.upper(F.trim("gender")).alias("parent_gender"),
