@@ -26,7 +26,7 @@ class FlatColumn:
     """
 
     name: str
-    concept: int
+    concept: int | tuple[int, ...]
     slot: str = "value_coded"
     reducer: str = "min"
     answers_in: tuple[int, ...] | None = None
@@ -36,8 +36,11 @@ class FlatColumn:
         if self.reducer not in REDUCERS:
             raise ValueError(f"unknown reducer {self.reducer!r}")
 
+    def concepts(self) -> tuple[int, ...]:
+        return self.concept if isinstance(self.concept, tuple) else (self.concept,)
+
     def condition(self) -> Column:
-        cond = F.col("concept_id") == self.concept
+        cond = F.col("concept_id").isin(list(self.concepts()))
         if self.answers_in is not None:
             cond = cond & F.col("value_coded").isin(list(self.answers_in))
         if self.answers_not_in is not None:
@@ -63,7 +66,7 @@ class FlatColumn:
 
 
 def spec_concepts(spec: list[FlatColumn]) -> list[int]:
-    return sorted({c.concept for c in spec})
+    return sorted({x for c in spec for x in c.concepts()})
 
 
 def spec_slots(spec: list[FlatColumn]) -> list[str]:

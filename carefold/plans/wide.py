@@ -139,7 +139,7 @@ def flat_form_labs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _sql_column(c: C) -> str:
-    cond = f"concept_id = {c.concept}"
+    cond = f"concept_id IN ({', '.join(map(str, c.concepts()))})"
     if c.answers_in:
         cond += f" AND value_coded IN ({', '.join(map(str, c.answers_in))})"
     if c.answers_not_in:
