@@ -84,3 +84,85 @@ def true_or_null(cond: Column) -> Column:
 def sorted_distinct(c: str | Column) -> Column:
     """Aggregate: sorted distinct non-null values."""
     return F.array_sort(F.collect_set(col(c)))
+
+
+def parse_date(c: str | Column, formats: tuple[str, ...] = ("yyyy-MM-dd", "M/d/yyyy")) -> Column:
+    """Text to a date using the first format that parses; anything invalid is NULL."""
+    t = F.trim(col(c))
+    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)).cast("date") for f in formats])
+
+
+def date_shift(c: str | Column, n: int | Column, unit: str = "day") -> Column:
+    """Move a timestamp by ``n`` days, weeks, months or years, keeping the time of day."""
+    amount = n if isinstance(n, Column) else F.lit(n)
+    if unit == "week":
+        unit, amount = "day", amount * 7
+    return F.timestamp_add(unit.upper(), amount, col(c))
+
+
+def age(birth: str | Column, at: str | Column, method: str = "years") -> Column:
+    """Age at a date.
+
+    ``years``: completed years; ``months``: completed months;
+    ``year_diff``: difference of calendar years; ``days_30``: days divided by
+    30.25, truncated (an age in months used by paediatric rules).
+    """
+    if method == "years":
+        return whole_years(birth, at)
+    if method == "months":
+        return whole_months(birth, at)
+    if method == "year_diff":
+        return (F.year(col(at)) - F.year(col(birth))).cast("int")
+    if method == "days_30":
+        return (days_between(at, birth) / 30.25).cast("int")
+    raise ValueError(f"unknown age method {method!r}")
+
+
+OBS_SLOTS = ("value_coded", "value_numeric", "value_datetime", "value_boolean", "value_text", "value_drug",
+             "value_modifier")
+
+
+def obs_value(o=None) -> Column:
+    """The first populated answer slot of an observation, as text.
+
+    ``o`` is a struct column (an element of a packed array); without it the
+    row's own columns are used.
+    """
+    def slot(name: str) -> Column:
+        return o[name] if o is not None else F.col(name)
+    return F.coalesce(slot("value_coded").cast("string"), slot("value_numeric").cast("string"),
+                      F.date_format(slot("value_datetime"), "yyyy-MM-dd HH:mm:ss"),
+                      slot("value_boolean").cast("string"), slot("value_text"), slot("value_drug").cast("string"),
+                      slot("value_modifier"))
+
+
+def match_rules(rules: list[tuple]) -> Column:
+    """OR of observation rules: ``(concepts, test, values)``.
+
+    ``test`` is ``"in"`` / ``"not_in"`` (coded answer in or not in
+    ``values``), ``"positive"`` (numeric answer above 0), ``"set"`` (any
+    answer) or ``"date_on_or_after"`` (date answer not before the obs date).
+    """
+    out = F.lit(False)
+    for concepts, test, values in rules:
+        c = F.col("concept_id").isin(list(concepts))
+        if test == "in":
+            t = F.col("value_coded").isin(list(values))
+        elif test == "not_in":
+            t = F.col("value_coded").isNotNull() & ~F.col("value_coded").isin(list(values))
+        elif test == "positive":
+            t = F.col("value_numeric") > 0
+        elif test == "set":
+            t = F.greatest(*[F.col(s).isNotNull() for s in OBS_SLOTS[:-1]])
+        elif test == "date_on_or_after":
+            t = F.to_date("value_datetime") >= F.to_date("obs_datetime")
+        else:
+            raise ValueError(f"unknown rule test {test!r}")
+        out = out | (c & t)
+    return out
+
+
+def row_sum(*cols: str | Column) -> Column:
+    """Sum across columns ignoring NULLs; NULL when all are NULL."""
+    arr = F.array_compact(F.array(*[col(c).cast("double") for c in cols]))
+    return F.when(F.size(arr) > 0, F.aggregate(arr, F.lit(0.0), lambda a, x: a + x))

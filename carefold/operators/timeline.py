@@ -280,3 +280,88 @@ def gap_episodes(df: DataFrame, by: list[str], order: list[str], time_col: str,
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     """Stack frames by column name, missing columns NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def fill_both(df: DataFrame, by: list[str], order: list[str], column: str, name: str | None = None,
+              chunk: Column | None = None) -> DataFrame:
+    """Fill gaps in ``column`` from the next known value first, else from the last known value."""
+    df = ordered_scan(df, by, order, [Scan("__later", "last", F.col(column))], chunk, reverse=True)
+    df = ordered_scan(df, by, order, [Scan("__earlier", "last", F.col(column))], chunk)
+    return df.withColumn(name or column, F.coalesce("__later", "__earlier")).drop("__later", "__earlier")
+
+
+def latch_first(df: DataFrame, by: list[str], order: list[str], column: Column, name: str,
+                chunk: Column | None = None) -> DataFrame:
+    """The first non-null value of ``column``, kept on every row from then on."""
+    return ordered_scan(df, by, order, [Scan(name, "first", column)], chunk)
+
+
+def running_total(df: DataFrame, by: list[str], order: list[str], value: Column, name: str,
+                  chunk: Column | None = None) -> DataFrame:
+    """Cumulative sum of ``value`` per group in ``order`` (0 before the first non-null value)."""
+    return ordered_scan(df, by, order, [Scan(name, "sum", value)], chunk)
+
+
+def value_at_start(df: DataFrame, by: list[str], order: list[str], episode: str, column: Column, name: str,
+                   chunk: Column | None = None) -> DataFrame:
+    """Freeze the first value of ``column`` known while an episode is open.
+
+    ``episode`` identifies the open episode on each row (its start date, say);
+    rows outside any episode (NULL) get NULL.
+    """
+    scanned = ordered_scan(df.withColumn("__ep", F.col(episode)), [*by, "__ep"], order,
+                           [Scan(name, "first", column)], chunk)
+    return scanned.withColumn(name, F.when(F.col("__ep").isNotNull(), F.col(name))).drop("__ep")
+
+
+def last_n_changes(df: DataFrame, by: list[str], order: list[str], column: str, n: int, prefix: str,
+                   chunk: Column | None = None) -> DataFrame:
+    """Shift register of the last ``n`` successive distinct values: ``<prefix>1`` is the latest.
+
+    A change row is one whose value is set and differs from the last value
+    set before it.  ``<prefix>k`` at a change row is ``<prefix>(k-1)`` of the
+    previous change row; every row then carries the register of the last
+    change row at or before it.
+    """
+    v = F.col(column)
+    df = ordered_scan(df, by, order, [Scan("__prev", "last", v, include_current=False)], chunk)
+    change = v.isNotNull() & (F.col("__prev").isNull() | (v != F.col("__prev")))
+    df = df.withColumns({"__chg": change, f"__r1": F.when(change, v)})
+    if n >= 2:
+        df = df.withColumn("__r2", F.when(F.col("__chg"), F.col("__prev")))
+    for k in range(3, n + 1):
+        held = F.when(F.col("__chg"), F.struct(F.col(f"__r{k - 1}").alias("v")))
+        df = ordered_scan(df, by, order, [Scan("__held", "last", held, include_current=False)], chunk)
+        df = df.withColumn(f"__r{k}", F.when(F.col("__chg"), F.col("__held").getField("v"))).drop("__held")
+    reg = F.when(F.col("__chg"), F.struct(*[F.col(f"__r{k}").alias(f"r{k}") for k in range(1, n + 1)]))
+    df = ordered_scan(df, by, order, [Scan("__reg", "last", reg)], chunk)
+    out = {f"{prefix}{k}": F.col("__reg").getField(f"r{k}") for k in range(1, n + 1)}
+    return df.withColumns(out).drop("__prev", "__chg", "__reg", *[f"__r{k}" for k in range(1, n + 1)])
+
+
+def rank_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """Sequential rank within ``by`` (ties get different numbers); meant for small aggregates.
+
+    With no ``by`` the numbering is global and is done without one task
+    holding every row (see ``relational.global_ordinal``).
+    """
+    if not by:
+        from carefold.operators.relational import global_ordinal
+        return global_ordinal(df, order, name)
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+
+
+def fold_timeline(df: DataFrame, by: list[str], order: list[str], fields: list[str], init: Column, step,
+                  out: str = "out") -> DataFrame:
+    """A general ordered fold in which state columns depend on each other.
+
+    Rows are collected per ``by`` group, sorted by ``order`` and folded with
+    ``aggregate(items, init, step)``; the state's ``out`` field must be an
+    array of per-row records, which is exploded back into rows.  A group is
+    held in one task, so ``by`` must name bounded groups: a person together
+    with a segment whose end is a reset of the state (one pregnancy, one
+    treatment episode), not a person's whole history.
+    """
+    item = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in fields if c not in order])
+    groups = df.groupBy(*by).agg(F.array_sort(F.collect_list(item)).alias("__items"))
+    return groups.select(*by, F.inline(F.aggregate("__items", init, step).getField(out)))
