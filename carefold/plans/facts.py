@@ -474,3 +474,142 @@ SELECT obs_id, person_id, encounter_id, concept_id, obs_datetime, voided, date_c
        count(*) OVER (PARTITION BY obs_id) AS n_copies
 FROM obs QUALIFY count(*) OVER (PARTITION BY obs_id) > 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Regimen labels
+
+CURRENT_ARVS = V.ARVS_CURRENT
+# Ingredients of each current-ARV answer, in the order they are named in a regimen label.
+REGIMEN_INGREDIENTS = {
+    "lamivudine": (628, 630, 792, 1400),
+    "efavirenz": (633,),
+    "azt": (797, 630),
+    "stavudine": (625, 792),
+    "nevirapine": (631, 792),
+    "lopinavir": (794,),
+    "ritonavir": (794,),
+    "didanosine": (796,),
+    "abacavir": (814,),
+    "tenofovir": (802, 1400),
+    "indinavir": (749,),
+    "other_arvs": (5424,),
+    "nelfinavir": (635,),
+    "unknown_arvs": (5811,),
+}
+# Ingredient counts that are not a plausible regimen and are left out of the report.
+IMPLAUSIBLE_COUNTS = (5, 6, 7, 10)
+
+
+def regimen_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person and day: the current ARV ingredients as a hyphenated regimen name, their count, and the
+    first day the person was on that regimen.  Days whose count is implausible (5, 6, 7 or 10) are left out;
+    answers without a listed ingredient give count 0 and no name.
+    """
+    o = owned_obs(spark, source_dir, [CURRENT_ARVS], ["obs_datetime", "value_coded"],
+                  where=F.col("value_coded").isNotNull(), dedup=False)
+    flags = [F.max(F.col("value_coded").isin(list(codes))).alias(n) for n, codes in REGIMEN_INGREDIENTS.items()]
+    days = o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("regimen_date")).agg(
+        *flags)
+    names = F.filter(F.array(*[F.when(F.col(n), F.lit(n)) for n in REGIMEN_INGREDIENTS]), lambda x: x.isNotNull())
+    days = days.select("person_id", "regimen_date", F.size(names).alias("n_ingredients"),
+                       F.when(F.size(names) > 0, F.array_join(names, "-")).alias("regimen"))
+    days = days.where(~F.col("n_ingredients").isin(*IMPLAUSIBLE_COUNTS))
+    starts = days.groupBy(F.col("person_id").alias("__p"), F.col("regimen").alias("__r")).agg(
+        F.min("regimen_date").alias("regimen_start"))
+    joined = days.join(starts, (F.col("person_id") == F.col("__p")) & F.col("regimen").eqNullSafe(F.col("__r")))
+    return joined.select("person_id", "regimen_date", "n_ingredients", "regimen", "regimen_start")
+
+
+def _regimen_sql() -> str:
+    flags = ", ".join(f"bool_or(value_coded IN ({', '.join(map(str, c))})) AS {n}"
+                      for n, c in REGIMEN_INGREDIENTS.items())
+    parts = ", ".join(f"CASE WHEN {n} THEN '{n}' END" for n in REGIMEN_INGREDIENTS)
+    return f"""
+WITH d AS (
+  SELECT owner_id AS person_id, CAST(obs_datetime AS DATE) AS regimen_date, {flags}
+  FROM {LIVE_OBS_SQL} WHERE concept_id = 1088 AND value_coded IS NOT NULL GROUP BY ALL),
+l AS (SELECT person_id, regimen_date, list_filter([{parts}], lambda x: x IS NOT NULL) AS names FROM d),
+r AS (SELECT person_id, regimen_date, CAST(len(names) AS INT) AS n_ingredients,
+             CASE WHEN len(names) > 0 THEN array_to_string(names, '-') END AS regimen
+      FROM l WHERE len(names) NOT IN (5, 6, 7, 10))
+SELECT person_id, regimen_date, n_ingredients, regimen,
+       min(regimen_date) OVER (PARTITION BY person_id, regimen) AS regimen_start
+FROM r
+"""
+
+
+REGIMEN_LABEL_SQL = _regimen_sql()
+
+
+# ---------------------------------------------------------------------------
+# Evidence of HIV infection
+
+# Answers that show a person is infected: positive tests and exposure results, ARV use or reasons,
+# and HIV care questions answered.
+HIV_EVIDENCE = [
+    ((6042,), "in", (1169,)), ((1042,), "in", (703,)), ((5303,), "in", (703, 1169)), ((2154,), "in", (1065,)),
+    ((1251,), "in", (1185,)), ((1156,), "in", (1065, 1066)), ((1717,), "in", (1149, 1794)),
+    ((2033,), "in", (1065, 1066)), ((1164,), "in", (1163,)),
+    ((1250, 1088, 1087), "in", (1400, 5424, 625, 628, 630, 631, 633, 635, 749, 792, 794, 796, 797, 802, 814)),
+]
+
+
+def hiv_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person and day with any evidence of HIV infection: the number of evidence rows and their questions."""
+    concepts = sorted({c for cs, _, _ in HIV_EVIDENCE for c in cs})
+    o = owned_obs(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded"], owner="obs"
+                  ).where(match_rules(HIV_EVIDENCE))
+    return o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("evidence_date")).agg(
+        F.count(F.lit(1)).alias("n_evidence"), F.array_sort(F.collect_set("concept_id")).alias("questions"))
+
+
+def _hiv_status_sql() -> str:
+    conds = " OR ".join(f"(concept_id IN ({', '.join(map(str, cs))}) AND value_coded IN ({', '.join(map(str, vs))}))"
+                        for cs, _, vs in HIV_EVIDENCE)
+    return f"""
+SELECT o.person_id, CAST(obs_datetime AS DATE) AS evidence_date, count(*) AS n_evidence,
+       list_sort(list_distinct(list(concept_id))) AS questions
+FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+      WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
+WHERE {conds}
+GROUP BY ALL
+"""
+
+
+HIV_STATUS_SQL = _hiv_status_sql()
+
+
+# ---------------------------------------------------------------------------
+# Pneumonia (PCP) prophylaxis
+
+PCP_DRUGS_QUESTION, OTHER_PROPHYLAXIS = 1109, 1263
+COTRIMOXAZOLE, DAPSONE = 916, 92
+# Prophylaxis plan answers that mean the person is on it: dose change, start, continue, change.
+PCP_PLAN_ON = (981, 1256, 1257, 1259)
+
+
+def oi_prophylaxis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person and day on pneumonia prophylaxis: which drug (cotrimoxazole, dapsone) and whether a plan says so."""
+    c, v = F.col("concept_id"), F.col("value_coded")
+    rules = [((V.PCP_PLAN,), "in", PCP_PLAN_ON), ((OTHER_PROPHYLAXIS,), "not_in", ()),
+             ((PCP_DRUGS_QUESTION,), "in", (DAPSONE, COTRIMOXAZOLE))]
+    o = owned_obs(spark, source_dir, [V.PCP_PLAN, OTHER_PROPHYLAXIS, PCP_DRUGS_QUESTION],
+                  ["concept_id", "obs_datetime", "value_coded"], owner="obs", dedup=False).where(match_rules(rules))
+    return o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("prophylaxis_date")).agg(
+        F.max((c == PCP_DRUGS_QUESTION) & (v == COTRIMOXAZOLE)).alias("cotrimoxazole"),
+        F.max((c == PCP_DRUGS_QUESTION) & (v == DAPSONE)).alias("dapsone"),
+        F.max(c == V.PCP_PLAN).alias("plan"), F.max(c == OTHER_PROPHYLAXIS).alias("other"))
+
+
+OI_PROPHYLAXIS_SQL = """
+SELECT o.person_id, CAST(obs_datetime AS DATE) AS prophylaxis_date,
+       bool_or(concept_id = 1109 AND value_coded = 916) AS cotrimoxazole,
+       bool_or(concept_id = 1109 AND value_coded = 92) AS dapsone,
+       bool_or(concept_id = 1261) AS plan, bool_or(concept_id = 1263) AS other
+FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)
+  AND ((concept_id = 1261 AND value_coded IN (981, 1256, 1257, 1259)) OR (concept_id = 1263 AND value_coded IS NOT NULL)
+       OR (concept_id = 1109 AND value_coded IN (92, 916)))
+GROUP BY ALL
+"""

@@ -459,3 +459,33 @@ def approx_vl_quartiles(spark: SparkSession, source_dir: str, accuracy: int = 10
         F.percentile_approx("value_numeric", [0.25, 0.5, 0.75], accuracy).alias("q"))
     return g.select("location_id", "year", "n_results", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q2"),
                     F.col("q")[2].alias("q3"))
+
+
+# ---------------------------------------------------------------------------
+# Outreach worker activity
+
+GRID_DAYS = 8
+
+
+def worker_activity(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Outreach forms per worker: a grid of forms by days before ``as_of`` (0-7) and the total of the last 30 days.
+
+    The grid columns are fixed (``d0`` .. ``d7``), so the pivot needs no
+    distinct-value pass; the date filter reaches the scan.
+    """
+    since = as_of - dt.timedelta(days=29)
+    e = encounters(spark, source_dir, [V.OUTREACH_TYPE], columns=("encounter_id", "provider_id", "encounter_datetime"))
+    e = e.where((F.to_date("encounter_datetime") >= _d(since)) & (F.to_date("encounter_datetime") <= _d(as_of)))
+    e = e.withColumn("days_ago", F.datediff(_d(as_of), F.to_date("encounter_datetime")))
+    grid = [F.count_if(F.col("days_ago") == i).alias(f"d{i}") for i in range(GRID_DAYS)]
+    return e.groupBy("provider_id").agg(*grid, F.count(F.lit(1)).alias("last_30_days"))
+
+
+WORKER_ACTIVITY_SQL = f"""
+SELECT provider_id, {', '.join(f"count(*) FILTER (WHERE DATE '{DEFAULT_AS_OF}' - CAST(encounter_datetime AS DATE) = {i}) AS d{i}"
+                               for i in range(GRID_DAYS))}, count(*) AS last_30_days
+FROM encounter
+WHERE voided = 0 AND encounter_type = 21
+  AND CAST(encounter_datetime AS DATE) BETWEEN DATE '{DEFAULT_AS_OF - dt.timedelta(days=29)}' AND DATE '{DEFAULT_AS_OF}'
+GROUP BY provider_id
+"""
