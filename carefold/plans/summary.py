@@ -137,8 +137,43 @@ def _is(o, concept: int, answers=None) -> Column:
     return cond
 
 
-def has(concept: int, answers=None) -> Column:
-    return F.exists("obs", lambda o: _is(o, concept, answers))
+# Each packed row also carries its obs as plain arrays: ``__concepts`` (question codes) and ``__codes``
+# (question * CODE_BASE + coded answer, -1 for no answer).  Membership tests on them are array set
+# operations compiled with the rest of the row, instead of one interpreted lambda per test.
+CODE_BASE = 1_000_000
+
+
+def with_code_index(packed: DataFrame) -> DataFrame:
+    """Add the ``__concepts`` and ``__codes`` arrays used by ``has`` and ``present``."""
+    return packed.withColumns({
+        "__concepts": F.transform("obs", lambda o: o["concept_id"]),
+        "__codes": F.transform("obs", lambda o: o["concept_id"].cast("long") * CODE_BASE
+                               + F.coalesce(o["value_coded"].cast("long"), F.lit(-1))),
+    })
+
+
+def _longs(xs) -> Column:
+    return F.array(*[F.lit(int(x)).cast("long") for x in xs])
+
+
+def present(*concepts: int) -> Column:
+    """The row holds an obs of any of ``concepts``."""
+    return F.arrays_overlap("__concepts", F.array(*[F.lit(c) for c in concepts]))
+
+
+def has(concept, answers=None) -> Column:
+    """The row holds ``concept`` (one code or a tuple) answered one of ``answers``.
+
+    Three-valued like SQL ``EXISTS`` over the obs: NULL when no obs matches
+    but one of the questions has no coded answer.
+    """
+    concepts = [concept] if isinstance(concept, int) else list(concept)
+    if answers is None:
+        return present(*concepts)
+    answers = [answers] if isinstance(answers, int) else list(answers)
+    hit = F.arrays_overlap("__codes", _longs(c * CODE_BASE + a for c in concepts for a in answers))
+    unanswered = F.arrays_overlap("__codes", _longs(c * CODE_BASE - 1 for c in concepts))
+    return F.when(hit, True).when(unanswered, F.lit(None).cast("boolean")).otherwise(False)
 
 
 def values(concept: int, slot: str) -> Column:
@@ -156,20 +191,21 @@ def codes(concept: int) -> Column:
 
 def row_facts(packed: DataFrame) -> DataFrame:
     """Extract every per-row fact the state rules need, once, into plain columns."""
+    packed = with_code_index(packed)
     t = F.col("encounter_type")
     transfer = has(1285, (1287, 9068)) | has(V.CARE_STATUS, (1287, 9068)) | has(1596, 1594)
-    out_of_care = transfer | has(1946, V.YES) | F.exists("obs", lambda o: o["concept_id"] == 1596) | has(
+    out_of_care = transfer | has(1946, V.YES) | present(1596) | has(
         V.CARE_STATUS, (V.DIED, 9036, 9083))
-    screened = (F.exists("obs", lambda o: o["concept_id"] == 6174) | has(2022, V.YES)
+    screened = (present(6174) | has(2022, V.YES)
                 | has(V.TB_PLAN, (V.START, V.RESTART))
-                | (F.exists("obs", lambda o: o["concept_id"] == 1270) & ~has(V.TB_PLAN, V.CONTINUE)))
-    any_drug = F.exists("obs", lambda o: o["concept_id"].isin(list(V.ARV_DRUG_QUESTIONS)))
+                | (present(1270) & ~has(V.TB_PLAN, V.CONTINUE)))
+    any_drug = present(*V.ARV_DRUG_QUESTIONS)
     arv_action = (F.when(has(V.ARV_PLAN, V.START), "restart")
                    .when(has(V.ARV_PLAN, (V.CONTINUE, V.CHANGE, V.DOSE_CHANGE, V.FORMULATION, V.SUBSTITUTE,
                                           V.RESTART)), "set")
                    .when(has(V.ARV_PLAN, (V.NONE, V.STOP)), "clear").when(any_drug, "set"))
-    tb_1111 = F.exists("obs", lambda o: (o["concept_id"] == 1111) & o["value_coded"].isNotNull()
-                       & ~o["value_coded"].isin(1267, V.NONE))
+    tb_1111 = F.exists("__codes", lambda x: (x >= 1111 * CODE_BASE) & (x < 1112 * CODE_BASE)
+                       & ~x.isin(1111 * CODE_BASE + 1267, 1111 * CODE_BASE + V.NONE))
     tb_action = (F.when(has(V.TB_PLAN, V.STOP), "clear").when(has(V.TB_PLAN, V.START), "restart")
                   .when(has(V.TB_PLAN, (V.CONTINUE, V.CHANGE, V.SUBSTITUTE, V.DOSE_CHANGE)) | tb_1111, "set"))
     pcp_action = (F.when(has(V.PCP_PLAN, V.STOP), "clear").when(has(V.PCP_PLAN, (V.START, V.RESTART)), "restart")
@@ -182,9 +218,8 @@ def row_facts(packed: DataFrame) -> DataFrame:
         for n, drugs in ((1, V.FIRST_LINE_DRUGS), (2, V.SECOND_LINE_DRUGS), (3, V.THIRD_LINE_DRUGS)):
             cond = has(q, drugs)
             line = F.when(cond, F.lit(n)) if line is None else line.when(cond, F.lit(n))
-    implied_death = (F.exists("obs", lambda o: o["concept_id"].isin(1734, 1573))
-                     | F.exists("obs", lambda o: o["concept_id"].isin(V.REASON_MISSED, V.CARE_STATUS, 6206)
-                                & (o["value_coded"] == V.DIED))
+    implied_death = (present(1734, 1573)
+                     | has((V.REASON_MISSED, V.CARE_STATUS, 6206), V.DIED)
                      | (t == V.DEATH_REPORT_TYPE))
     d = F.to_date("encounter_datetime")
     return packed.select(
@@ -205,8 +240,8 @@ def row_facts(packed: DataFrame) -> DataFrame:
         F.when(has(V.TEST_ORDERED, 657), d).alias("cd4_ordered"),
         F.get(codes(V.CARE_STATUS), 0).alias("care_status"),
         # Pregnancy facts.
-        (t.isin(11, 47, 34) | F.exists("obs", lambda o: o["concept_id"] == 5599)).alias("preg_ended"),
-        (t.isin(32, 33, 44, 10) | F.exists("obs", lambda o: o["concept_id"].isin(1279, 5596))).alias("preg_evidence"),
+        (t.isin(11, 47, 34) | present(5599)).alias("preg_ended"),
+        (t.isin(32, 33, 44, 10) | present(1279, 5596)).alias("preg_evidence"),
         F.array_min(values(1836, "value_datetime")).cast("date").alias("lmp"),
         F.array_min(values(1279, "value_numeric")).alias("gestation_weeks"),
         F.array_min(values(5596, "value_datetime")).cast("date").alias("stated_edd"))
@@ -430,7 +465,7 @@ def labs_table(packed: DataFrame, src: Sources) -> DataFrame:
     Answer "none" (1107) to the X-ray or tests-ordered question blanks it.
     """
     types = [t for t in V.SUMMARY_TYPES if t != V.OUTREACH_TYPE]
-    p = packed.where(F.col("encounter_type").isin(types))
+    p = with_code_index(packed.where(F.col("encounter_type").isin(types)))
     xray = first_value(V.XRAY, "value_coded")
     orders = codes(V.TEST_ORDERED)
     rows = p.select(
