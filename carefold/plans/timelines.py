@@ -118,6 +118,7 @@ ACTION_ORDER = {
     "arv_start_date": [("a_restart", "restart"), ("a_set", "set"), ("a_clear", "clear"), ("a_drug", "set")],
     "tb_tx_start_date": [("t_clear", "clear"), ("t_restart", "restart"), ("t_set", "set"), ("t_1111", "set")],
     "pcp_start_date": [("p_clear", "clear"), ("p_restart", "restart"), ("p_set", "set")],
+    "tb_prophylaxis_start_date": [("i_restart", "restart"), ("i_set", "set")],
 }
 
 
@@ -157,6 +158,21 @@ def pcp_prophylaxis_start(spark: SparkSession, source_dir: str) -> DataFrame:
     return _episode_job(spark, source_dir, [V.PCP_PLAN, 1109, 1193], facts, "pcp_start_date")
 
 
+ISONIAZID_QUESTION, ISONIAZID = 1110, 656
+
+
+def tb_prophylaxis_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """TB prophylaxis start: a start or restart plan restarts it; continuing it or isoniazid given set it when empty."""
+    facts = {
+        "i_restart": has(V.TB_PROPHYLAXIS_PLAN, (V.START, V.RESTART)).alias("i_restart"),
+        "i_set": F.max(((F.col("concept_id") == V.TB_PROPHYLAXIS_PLAN) & (F.col("value_coded") == V.CONTINUE))
+                       | ((F.col("concept_id") == ISONIAZID_QUESTION) & (F.col("value_coded") == ISONIAZID))
+                       ).alias("i_set"),
+    }
+    return _episode_job(spark, source_dir, [V.TB_PROPHYLAXIS_PLAN, ISONIAZID_QUESTION], facts,
+                        "tb_prophylaxis_start_date")
+
+
 def _episode_sql(flags: str, action: str, out: str) -> str:
     """Reference statement: the start-date state machine as a recursive query."""
     return f"""
@@ -201,6 +217,12 @@ PCP_PROPHYLAXIS_START_SQL = _episode_sql(
     "CASE WHEN f.c THEN 'clear' WHEN f.r THEN 'restart' WHEN f.s THEN 'set' END",
     "pcp_start_date")
 
+TB_PROPHYLAXIS_START_SQL = _episode_sql(
+    "bool_or(concept_id = 1265 AND value_coded IN (1256, 1850)) AS r, "
+    "bool_or((concept_id = 1265 AND value_coded = 1257) OR (concept_id = 1110 AND value_coded = 656)) AS s",
+    "CASE WHEN f.r THEN 'restart' WHEN f.s THEN 'set' END",
+    "tb_prophylaxis_start_date")
+
 
 # ---------------------------------------------------------------------------
 # ARV drugs, first regimen and treatment line
