@@ -613,3 +613,49 @@ WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)
        OR (concept_id = 1109 AND value_coded IN (92, 916)))
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Agreement of death reports
+
+REPORT_AGREEMENT_DAYS = 91
+
+
+def death_report_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person with death-report forms: first and last report day, how many, the recorded death date and
+    whether the reports can be trusted.
+
+    Reports agree when the first and last fall on the same day; they are
+    also trusted when the first lies within 91 days of the recorded death
+    date (a draft finished later).  The death date is the person's own,
+    else the earliest date given to the death-date question.
+    """
+    reports = encounters(spark, source_dir, [V.DEATH_REPORT_TYPE]).groupBy("person_id").agg(
+        F.min(F.to_date("encounter_datetime")).alias("first_report"),
+        F.max(F.to_date("encounter_datetime")).alias("last_report"), F.count(F.lit(1)).alias("n_reports"))
+    stated = owned_obs(spark, source_dir, [V.DEATH_DATE_OBS], ["value_datetime"], owner="obs",
+                       where=F.col("value_datetime").isNotNull(), dedup=False).groupBy(
+        F.col("owner_id").alias("person_id")).agg(F.min(F.to_date("value_datetime")).alias("__stated"))
+    people = read_table(spark, source_dir, "person", ["person_id", "death_date"], F.col("voided") == 0)
+    out = reports.join(people, "person_id", "left").join(stated, "person_id", "left")
+    death = F.coalesce(F.to_date("death_date"), F.col("__stated"))
+    agree = F.col("first_report") == F.col("last_report")
+    near = F.coalesce(F.abs(F.datediff("first_report", death)) <= REPORT_AGREEMENT_DAYS, F.lit(False))
+    return out.select("person_id", "first_report", "last_report", "n_reports", death.alias("death_date"),
+                      agree.alias("reports_agree"), (agree | near).alias("trusted"))
+
+
+DEATH_REPORT_AGREEMENT_SQL = """
+WITH r AS (SELECT patient_id AS person_id, min(CAST(encounter_datetime AS DATE)) AS first_report,
+                  max(CAST(encounter_datetime AS DATE)) AS last_report, count(*) AS n_reports
+           FROM encounter WHERE voided = 0 AND encounter_type = 31 GROUP BY ALL),
+s AS (SELECT o.person_id, min(CAST(value_datetime AS DATE)) AS stated
+      FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+      WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0) AND concept_id = 1570
+        AND value_datetime IS NOT NULL GROUP BY ALL),
+x AS (SELECT r.*, coalesce(CAST(p.death_date AS DATE), s.stated) AS death_date
+      FROM r LEFT JOIN (SELECT * FROM person WHERE voided = 0) p USING (person_id) LEFT JOIN s USING (person_id))
+SELECT person_id, first_report, last_report, n_reports, death_date, first_report = last_report AS reports_agree,
+       first_report = last_report OR coalesce(abs(first_report - death_date) <= 91, false) AS trusted
+FROM x
+"""
