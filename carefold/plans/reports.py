@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carefold import vocabulary as V
@@ -489,3 +489,43 @@ WHERE voided = 0 AND encounter_type = 21
   AND CAST(encounter_datetime AS DATE) BETWEEN DATE '{DEFAULT_AS_OF - dt.timedelta(days=29)}' AND DATE '{DEFAULT_AS_OF}'
 GROUP BY provider_id
 """
+
+
+# ---------------------------------------------------------------------------
+# Sites ranked by change in loss to follow-up
+
+DEFAULT_RANKING_PERIOD = (dt.date(2015, 1, 1), dt.date(2015, 12, 31))
+
+
+def ltfu_ranking(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_RANKING_PERIOD[0],
+                 end: dt.date = DEFAULT_RANKING_PERIOD[1]) -> DataFrame:
+    """Sites ranked by the percent change in people lost to follow-up between ``start`` and ``end``.
+
+    The change is NULL for a site with nobody lost at ``start``; such sites
+    rank last.  Rank 1 is the largest rise; ties go to the lower site id.
+    """
+    at = ltfu_at_dates(spark, source_dir, (start, end))
+    per = at.groupBy("location_id").agg(
+        F.coalesce(F.max(F.when(F.col("as_of") == _d(start), F.col("n_lost"))), F.lit(0)).alias("lost_at_start"),
+        F.coalesce(F.max(F.when(F.col("as_of") == _d(end), F.col("n_lost"))), F.lit(0)).alias("lost_at_end"))
+    change = F.try_divide((F.col("lost_at_end") - F.col("lost_at_start")) * 100.0,
+                          F.when(F.col("lost_at_start") != 0, F.col("lost_at_start")))
+    per = per.withColumn("pct_change", change)
+    # One row per site: a small table, ranked in one window.
+    return per.withColumn("rank", F.row_number().over(Window.orderBy(
+        F.col("pct_change").desc_nulls_last(), F.col("location_id").asc_nulls_last())))
+
+
+LTFU_RANKING_SQL = f"""
+WITH a AS ({_ltfu_sql(DEFAULT_RANKING_PERIOD)}),
+p AS (SELECT location_id,
+             coalesce(max(n_lost) FILTER (WHERE as_of = DATE '{DEFAULT_RANKING_PERIOD[0]}'), 0) AS lost_at_start,
+             coalesce(max(n_lost) FILTER (WHERE as_of = DATE '{DEFAULT_RANKING_PERIOD[1]}'), 0) AS lost_at_end
+      FROM a GROUP BY location_id)
+SELECT location_id, lost_at_start, lost_at_end,
+       CASE WHEN lost_at_start <> 0 THEN (lost_at_end - lost_at_start) * 100.0 / lost_at_start END AS pct_change,
+       row_number() OVER (ORDER BY CASE WHEN lost_at_start <> 0 THEN (lost_at_end - lost_at_start) * 100.0
+                                                                     / lost_at_start END DESC NULLS LAST,
+                                   location_id ASC NULLS LAST) AS rank
+FROM p
+"""

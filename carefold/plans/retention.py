@@ -310,3 +310,22 @@ def return_after_outreach(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg(((F.col("patient_contacted_by_phone") == V.YES) | (F.col("patient_found_in_field") == V.YES))
               .cast("double")).alias("found_rate"))
     return g.withColumn("is_total", F.col("__g") == 1).drop("__g")
+
+
+# ---------------------------------------------------------------------------
+# Nearly lost
+
+NEARLY_LOST_FROM_DAYS, NEARLY_LOST_TO_MONTHS = 76, 30
+
+
+def nearly_lost(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """People on ARVs whose return date passed 76 days to 30 months before ``as_of``, for tracing before they
+    count as lost.
+    """
+    r = last_contacts(spark, source_dir, as_of)
+    a = F.lit(as_of)
+    overdue = F.datediff(a, F.col("rtc_date"))
+    window = (overdue >= NEARLY_LOST_FROM_DAYS) & (F.col("rtc_date") >= F.add_months(a, -NEARLY_LOST_TO_MONTHS))
+    return r.where(F.col("arv_start_date").isNotNull() & window).select(
+        "person_id", "encounter_id", F.to_date("encounter_datetime").alias("visit_date"), "rtc_date",
+        overdue.alias("days_overdue"), "arv_start_date", "effective_site")
