@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold import vocabulary as V
@@ -659,3 +659,45 @@ SELECT person_id, first_report, last_report, n_reports, death_date, first_report
        first_report = last_report OR coalesce(abs(first_report - death_date) <= 91, false) AS trusted
 FROM x
 """
+
+
+# ---------------------------------------------------------------------------
+# Scheduled and unscheduled visits
+
+VISIT_KIND_QUESTION = 1839
+# Answers that make a visit scheduled or unscheduled, per question.
+SCHEDULED_ANSWERS = {VISIT_KIND_QUESTION: (V.SCHEDULED_VISIT,), V.SCHEDULED_VISIT: (V.YES,)}
+UNSCHEDULED_ANSWERS = {VISIT_KIND_QUESTION: (1837, 1838), V.SCHEDULED_VISIT: (V.NO,)}
+
+
+def visit_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person and day, whether the visit was scheduled (earliest-recorded answer) and whether answers disagree."""
+    c, v = F.col("concept_id"), F.col("value_coded")
+
+    def any_of(table: dict) -> Column:
+        return F.greatest(*[(c == q) & v.isin(*answers) for q, answers in table.items()])
+
+    kind = F.when(any_of(SCHEDULED_ANSWERS), "scheduled").when(any_of(UNSCHEDULED_ANSWERS), "unscheduled")
+    o = owned_obs(spark, source_dir, [VISIT_KIND_QUESTION, V.SCHEDULED_VISIT],
+                  ["concept_id", "obs_datetime", "value_coded"], owner="obs",
+                  where=F.col("value_coded").isNotNull()).withColumn("visit_type", kind)
+    o = o.where(F.col("visit_type").isNotNull())
+    out = o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("visit_date")).agg(
+        F.min(F.struct("obs_id", "visit_type")).getField("visit_type").alias("visit_type"),
+        F.count_distinct("visit_type").alias("__n"))
+    return out.select("person_id", "visit_date", "visit_type", (F.col("__n") > 1).alias("conflict"))
+
+
+VISIT_TYPES_SQL = """
+WITH o AS (
+  SELECT o.person_id, CAST(obs_datetime AS DATE) AS visit_date, obs_id,
+         CASE WHEN (concept_id = 1839 AND value_coded = 1246) OR (concept_id = 1246 AND value_coded = 1065)
+                THEN 'scheduled'
+              WHEN (concept_id = 1839 AND value_coded IN (1837, 1838)) OR (concept_id = 1246 AND value_coded = 1066)
+                THEN 'unscheduled' END AS visit_type
+  FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+        WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
+  WHERE concept_id IN (1839, 1246) AND value_coded IS NOT NULL)
+SELECT person_id, visit_date, arg_min(visit_type, obs_id) AS visit_type, count(DISTINCT visit_type) > 1 AS conflict
+FROM o WHERE visit_type IS NOT NULL GROUP BY ALL
+"""
