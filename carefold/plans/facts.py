@@ -701,3 +701,37 @@ WITH o AS (
 SELECT person_id, visit_date, arg_min(visit_type, obs_id) AS visit_type, count(DISTINCT visit_type) > 1 AS conflict
 FROM o WHERE visit_type IS NOT NULL GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Deliveries
+
+# Questions that record a delivery; a date answer is the delivery date.  (The expected-delivery-date
+# question is not evidence of a delivery and is left out.)
+DELIVERY_QUESTIONS = (2164, 5630, 1363, 5599)
+
+
+def deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per person with delivery evidence: a dated delivery beats undated evidence, the earliest reported
+    wins, with the day it was reported and the delivery date (NULL when only undated evidence exists).
+    """
+    o = owned_obs(spark, source_dir, list(DELIVERY_QUESTIONS), ["obs_datetime", "value_datetime"], owner="obs")
+    pick = F.struct(F.col("value_datetime").isNull().alias("undated"), F.to_date("obs_datetime").alias("d"),
+                    "obs_id", F.to_date("value_datetime").alias("dd"))
+    best = o.groupBy(F.col("owner_id").alias("person_id")).agg(F.min(pick).alias("__b"), F.count(F.lit(1)).alias("n"))
+    return best.select("person_id", F.col("__b.d").alias("obs_date"), F.col("__b.dd").alias("delivery_date"),
+                       F.col("__b.obs_id").alias("obs_id"), F.col("n").alias("n_evidence"))
+
+
+DELIVERIES_SQL = """
+SELECT o.person_id,
+       arg_min(CAST(obs_datetime AS DATE), (value_datetime IS NULL, CAST(obs_datetime AS DATE), obs_id)) AS obs_date,
+       arg_min_null(CAST(value_datetime AS DATE), (value_datetime IS NULL, CAST(obs_datetime AS DATE), obs_id))
+         AS delivery_date,
+       arg_min(obs_id, (value_datetime IS NULL, CAST(obs_datetime AS DATE), obs_id)) AS obs_id,
+       count(*) AS n_evidence
+FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+      WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
+WHERE concept_id IN (2164, 5630, 1363, 5599)
+GROUP BY o.person_id
+"""
