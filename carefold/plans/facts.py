@@ -735,3 +735,42 @@ FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e
 WHERE concept_id IN (2164, 5630, 1363, 5599)
 GROUP BY o.person_id
 """
+
+
+# ---------------------------------------------------------------------------
+# Outreach events
+
+FOUND_QUESTION = 1559
+# Person-day outreach answers: (output column, question).  Coded answers keep the earliest recorded.
+OUTREACH_ANSWERS = (("reason_missed", V.REASON_MISSED), ("care_status", V.CARE_STATUS), ("exit_reason", 1596),
+                    ("death_reported", 6206))
+
+
+def outreach_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person and day of tracing: why visits were missed, the status found, why care ended, whether the
+    person was found, and whether they were found dead.
+    """
+    concepts = [q for _, q in OUTREACH_ANSWERS] + [FOUND_QUESTION]
+    o = owned_obs(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded", "value_numeric"],
+                  owner="obs")
+    c, v = F.col("concept_id"), F.col("value_coded")
+    firsts = [F.min(F.when((c == q) & v.isNotNull(), F.struct("obs_id", "value_coded"))).getField(
+        "value_coded").alias(n) for n, q in OUTREACH_ANSWERS]
+    found = F.max((c == FOUND_QUESTION) & (F.col("value_numeric") == 1))
+    dead = F.max(c.isin(V.REASON_MISSED, V.CARE_STATUS, 1596, 6206) & (v == V.DIED))
+    out = o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("event_date")).agg(
+        *firsts, F.coalesce(found, F.lit(False)).alias("found"), F.coalesce(dead, F.lit(False)).alias("found_dead"))
+    return out
+
+
+OUTREACH_EVENTS_SQL = f"""
+SELECT o.person_id, CAST(obs_datetime AS DATE) AS event_date,
+  {', '.join(f"arg_min(value_coded, obs_id) FILTER (WHERE concept_id = {q} AND value_coded IS NOT NULL) AS {n}"
+             for n, q in OUTREACH_ANSWERS)},
+  coalesce(bool_or(concept_id = 1559 AND value_numeric = 1), false) AS found,
+  coalesce(bool_or(concept_id IN (1733, 9082, 1596, 6206) AND value_coded = 159), false) AS found_dead
+FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+      WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
+WHERE concept_id IN (1733, 9082, 1596, 6206, 1559)
+GROUP BY ALL
+"""
