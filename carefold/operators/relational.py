@@ -82,3 +82,18 @@ def table_diff(a: DataFrame, b: DataFrame, key: list[str]) -> DataFrame:
     status = (F.when(F.col("__b").isNull(), "only_a").when(F.col("__a").isNull(), "only_b")
                .when(~F.col("__a").eqNullSafe(F.col("__b")), "changed"))
     return j.withColumn("status", status).where(F.col("status").isNotNull())
+
+
+# Largest dimension table (rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``limit`` rows, else unchanged (a shuffle join).
+
+    Dictionaries (sites, visit types, users, concept names) do not grow with
+    the data, but their size is still checked: counting stops after
+    ``limit + 1`` rows, so the check is cheap for a small table and bounded
+    for a large one.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

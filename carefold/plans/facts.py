@@ -21,6 +21,7 @@ from carefold import vocabulary as V
 from carefold.functions.scalars import decode, match_rules, squeeze_blanks
 from carefold.operators.aggregates import count_of_counts, frequency_table
 from carefold.operators.quality import duplicate_rows
+from carefold.operators.relational import bounded_broadcast
 from carefold.operators.timeline import Scan, ordered_scan
 from carefold.plans.common import PERSON, VISIT_ORDER, encounters, owned_obs, visit_chunk
 from carefold.plans.people import death_registry
@@ -370,7 +371,7 @@ def missed_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
                        "concept_id", F.col("value_coded").alias("reason")).distinct()
     freq = frequency_table(per_day, ["concept_id", "reason"])
     # The concept dictionary has the same size at every scale.
-    names = F.broadcast(preferred_names(spark, source_dir).withColumnRenamed("concept_id", "reason"))
+    names = bounded_broadcast(preferred_names(spark, source_dir).withColumnRenamed("concept_id", "reason"))
     return freq.join(names, "reason", "left").select("concept_id", "reason", "name", "count", "percent",
                                                      "cum_count", "cum_percent")
 

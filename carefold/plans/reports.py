@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carefold import vocabulary as V
 from carefold.functions.scalars import squeeze_blanks, whole_years
-from carefold.operators.relational import lower_median, share_of_total
+from carefold.operators.relational import bounded_broadcast, lower_median, share_of_total
 from carefold.operators.timeline import Scan, ordered_scan
 from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, visit_chunk
 from carefold.plans.timelines import own_rtc
@@ -78,7 +78,7 @@ def _usernames(spark: SparkSession, source_dir: str) -> DataFrame:
     users = read_table(spark, source_dir, "users").select(F.col("user_id").alias("creator"),
                                                           F.trim("username").alias("username"))
     # users is a fixed-size staff dictionary; broadcasting it is bounded.
-    return F.broadcast(users)
+    return bounded_broadcast(users)
 
 
 def monthly_entry_volume_by_clerk(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
@@ -183,7 +183,7 @@ def site_census(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_S
         F.count(F.lit(1)).alias("n_encounters"), F.count_distinct("person_id").alias("n_people"))
     sites = read_table(spark, source_dir, "locations").select("location_id", squeeze_blanks("name").alias("site_name"))
     # locations is a fixed-size dictionary; broadcasting it is bounded.
-    return g.join(F.broadcast(sites), "location_id", "left").select(
+    return g.join(bounded_broadcast(sites), "location_id", "left").select(
         "location_id", "site_name", "programme", "n_encounters", "n_people")
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from carefold import vocabulary as V
 from carefold.functions.scalars import true_or_null
 from carefold.operators.incremental import changed_since, rebuild_entities, rewind
+from carefold.operators.relational import bounded_broadcast
 from carefold.operators.results import last_two_results
 from carefold.operators.timeline import Scan, episode_starts, month_chunk, ordered_scan
 from carefold.plans.common import write_table
@@ -390,7 +391,7 @@ def build_summary(packed: DataFrame, src: Sources, types=V.SUMMARY_TYPES, materi
     s = s.join(people, "person_id", "left").withColumn(
         "death_date", F.coalesce(F.col("__person_death"), F.col("__death_explicit"), F.col("__death_implied")))
     # The site dictionary is fixed-size; broadcasting it is bounded.
-    sites = F.broadcast(src.locations.select(F.col("location_id").alias("location_id_c"),
+    sites = bounded_broadcast(src.locations.select(F.col("location_id").alias("location_id_c"),
                                              F.col("uuid").alias("location_uuid")))
     s = s.join(sites, "location_id_c").withColumn("location_id", F.col("location_id_c"))
     return s.select(*SUMMARY_COLUMNS)
@@ -482,7 +483,7 @@ def labs_table(packed: DataFrame, src: Sources) -> DataFrame:
     measured = ["hiv_viral_load", "cd4_count", "cd4_percent", "hemoglobin", "ast", "creatinine", "chest_xray",
                 "tests_ordered"]
     rows = rows.where(F.greatest(*[F.col(c).isNotNull() for c in measured]))
-    sites = F.broadcast(src.locations.select(F.col("location_id").alias("__loc"),
+    sites = bounded_broadcast(src.locations.select(F.col("location_id").alias("__loc"),
                                              F.col("uuid").alias("location_uuid")))
     people = src.person.select("person_id", "uuid")
     out = rows.join(sites, "__loc").join(people, "person_id", "left").withColumn("location_id", F.col("__loc"))
@@ -570,7 +571,7 @@ def defaulters(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
                                             .getField("v").alias("phone_number"))
     ids = src.patient_identifier.where(F.col("voided") == 0).groupBy(F.col("patient_id").alias("person_id")).agg(
         F.array_join(F.array_sort(F.collect_set(F.trim("identifier"))), ", ").alias("identifiers"))
-    types = F.broadcast(src.encounter_type.select(F.col("encounter_type_id").cast("int").alias("encounter_type"),
+    types = bounded_broadcast(src.encounter_type.select(F.col("encounter_type_id").cast("int").alias("encounter_type"),
                                                   F.col("name").alias("encounter_type_name")))
     out = (s.join(names, "person_id", "left").join(phones, "person_id", "left").join(ids, "person_id", "left")
             .join(types, "encounter_type", "left"))

@@ -221,3 +221,17 @@ def test_frequency_counts_match_python(spark, timeline):
     recs, df = timeline
     got = {r.v: r["count"] for r in frequency_table(df, ["v"]).collect()}
     assert got == dict(Counter(r[3] for r in recs))
+
+
+def test_bounded_broadcast_checks_size(spark):
+    from carefold.operators.relational import bounded_broadcast
+    small = spark.range(5)
+    big = spark.range(50)
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+
+    def plan(dim):
+        j = facts.join(dim.withColumnRenamed("id", "k"), "k")
+        return j._jdf.queryExecution().logical().toString()
+
+    assert "broadcast" in plan(bounded_broadcast(small, limit=10)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(big, limit=10)).lower()
