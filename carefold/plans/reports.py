@@ -370,10 +370,9 @@ def ltfu_at_dates(spark: SparkSession, source_dir: str, dates=DEFAULT_LTFU_DATES
                   lost_days: int = 90) -> DataFrame:
     """People 90 days or more past their due date at each given date, per site, all and on ARVs.
 
-    The state at each date comes from an interval join: every clinic visit is
-    valid from its day until the next visit's day, and the (few, broadcast)
-    report dates are matched against those intervals, one row per person and
-    date.
+    The state at each date comes from an interval match: every clinic visit is
+    valid from its day until the next visit's day, and the (few) report dates
+    are matched against those intervals, one row per person and date.
     """
     rtc = own_rtc(spark, source_dir)
     v = encounters(spark, source_dir, types=V.CLINIC_TYPES).withColumn("visit_date", F.to_date("encounter_datetime"))
@@ -381,9 +380,11 @@ def ltfu_at_dates(spark: SparkSession, source_dir: str, dates=DEFAULT_LTFU_DATES
     v = ordered_scan(v, PERSON, ["visit_date", "encounter_id"],
                      [Scan("__next_day", "last", F.col("visit_date"), include_current=False)], visit_chunk(),
                      reverse=True)
-    report = spark.createDataFrame([(d,) for d in dates], "as_of date")
-    at = v.join(F.broadcast(report), (F.col("visit_date") <= F.col("as_of"))
-                & (F.col("__next_day").isNull() | (F.col("__next_day") > F.col("as_of"))))
+    # Each visit is paired with the report dates inside its own interval by filtering a literal array:
+    # no join, so the visits are never compared with every date in a nested loop.
+    in_force = F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: (F.col("visit_date") <= d) & (
+        F.col("__next_day").isNull() | (F.col("__next_day") > d)))
+    at = v.withColumn("as_of", F.explode(in_force))
     due = F.coalesce("own_rtc", F.date_add("visit_date", default_days))
 
     live = obs(spark, source_dir, [1285, V.CARE_STATUS, *V.ARV_DRUG_QUESTIONS, V.ARV_PLAN],
