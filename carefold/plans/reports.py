@@ -19,7 +19,7 @@ from carefold import vocabulary as V
 from carefold.functions.scalars import squeeze_blanks, whole_years
 from carefold.operators.relational import bounded_broadcast, lower_median, share_of_total
 from carefold.operators.timeline import Scan, ordered_scan
-from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, visit_chunk
+from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, owned_obs, visit_chunk
 from carefold.plans.timelines import own_rtc
 from carefold.sources.tables import read_table
 
@@ -530,3 +530,50 @@ SELECT location_id, lost_at_start, lost_at_end,
                                    location_id ASC NULLS LAST) AS rank
 FROM p
 """
+
+
+# ---------------------------------------------------------------------------
+# Appointment deficit
+
+DEFAULT_DEFICIT_MONTHS = (dt.date(2015, 2, 1), dt.date(2015, 12, 1))
+
+
+def appointment_deficit(spark: SparkSession, source_dir: str, first_month: dt.date = DEFAULT_DEFICIT_MONTHS[0],
+                        last_month: dt.date = DEFAULT_DEFICIT_MONTHS[1], visit_lag_months: int = 1) -> DataFrame:
+    """Per month: appointments falling due minus visits made ``visit_lag_months`` earlier, summed over people,
+    both net and counting only people with more appointments than visits (extra visits do not cancel a miss).
+
+    Counts per person and month are partial aggregates; the two sides meet
+    in one full outer join on (person, month), missing counts being zero.
+    """
+    due = owned_obs(spark, source_dir, [V.RTC], ["value_datetime"], owner="obs",
+                    where=F.col("value_datetime").isNotNull())
+    due = due.groupBy(F.col("owner_id").alias("person_id"), F.trunc(F.to_date("value_datetime"), "month").alias(
+        "month")).agg(F.count(F.lit(1)).alias("n_due"))
+    visits = encounters(spark, source_dir).groupBy(
+        "person_id", F.add_months(F.trunc(F.to_date("encounter_datetime"), "month"), visit_lag_months).alias(
+            "month")).agg(F.count(F.lit(1)).alias("n_visits_before"))
+    j = due.join(visits, ["person_id", "month"], "full").where(
+        F.col("month").between(_d(first_month), _d(last_month)))
+    deficit = F.coalesce("n_due", F.lit(0)) - F.coalesce("n_visits_before", F.lit(0))
+    return j.groupBy("month").agg(F.sum(deficit).alias("net_deficit"),
+                                  F.sum(F.greatest(deficit, F.lit(0))).alias("missed"),
+                                  F.count_if(deficit > 0).alias("n_people_missing"))
+
+
+APPOINTMENT_DEFICIT_SQL = f"""
+WITH d AS (SELECT o.person_id, date_trunc('month', CAST(value_datetime AS DATE)) AS month, count(*) AS n_due
+           FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+                 WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
+           WHERE concept_id = 5096 AND value_datetime IS NOT NULL GROUP BY ALL),
+v AS (SELECT patient_id AS person_id,
+             date_trunc('month', CAST(encounter_datetime AS DATE)) + INTERVAL 1 MONTH AS month,
+             count(*) AS n_visits_before
+      FROM encounter WHERE voided = 0 GROUP BY ALL),
+j AS (SELECT coalesce(d.month, v.month) AS month, coalesce(n_due, 0) - coalesce(n_visits_before, 0) AS deficit
+      FROM d FULL JOIN v ON d.person_id = v.person_id AND d.month = v.month)
+SELECT CAST(month AS DATE) AS month, sum(deficit) AS net_deficit, sum(greatest(deficit, 0)) AS missed,
+       count(*) FILTER (WHERE deficit > 0) AS n_people_missing
+FROM j WHERE month BETWEEN DATE '{DEFAULT_DEFICIT_MONTHS[0]}' AND DATE '{DEFAULT_DEFICIT_MONTHS[1]}'
+GROUP BY ALL
+"""
