@@ -529,3 +529,38 @@ def moh_indicators_table(spark: SparkSession, source_dir: str) -> DataFrame:
     ], visit_chunk())
     return w.select(*key, "arv_start_date", F.col("cur_arv_meds.v").alias("cur_arv_meds"), "tb_tx_start_date",
                     F.col("edd.v").alias("edd"), "cd4_1", "cd4_1_date", "vl_1", "vl_1_date")
+
+
+# ---------------------------------------------------------------------------
+# Children who may need third-line treatment
+
+THIRD_LINE_SINCE = dt.date(2013, 1, 1)
+THIRD_LINE_CD4 = 200
+# Viral-load cut points: at most the first, and above each.
+THIRD_LINE_VL = (1000, 5000, 10000, 100000)
+
+
+def third_line_counts(summary: DataFrame, since: dt.date = THIRD_LINE_SINCE) -> DataFrame:
+    """From running-state rows: children seen at paediatric visits since ``since`` while on second-line
+    treatment, and how many of them had a latest CD4 of 200 or less with a latest viral load at most 1000 and
+    above each cut point.  One row; each count is of distinct people.
+    """
+    rows = summary.where(F.col("encounter_type").isin(*V.PAEDIATRIC_TYPES)
+                         & (F.col("encounter_datetime") >= F.lit(dt.datetime.combine(since, dt.time())))
+                         & (F.col("cur_arv_line") == 2))
+    low = F.col("cd4_1") <= THIRD_LINE_CD4
+    p = F.col("person_id")
+    counts = [F.count_distinct(p).alias("n_children_second_line"),
+              F.count_distinct(F.when(low & (F.col("vl_1") <= THIRD_LINE_VL[0]), p)).alias(
+                  f"n_cd4_low_vl_le_{THIRD_LINE_VL[0]}")]
+    counts += [F.count_distinct(F.when(low & (F.col("vl_1") > v), p)).alias(f"n_cd4_low_vl_gt_{v}")
+               for v in THIRD_LINE_VL]
+    return rows.agg(*counts)
+
+
+def third_line_candidates(spark: SparkSession, source_dir: str, since: dt.date = THIRD_LINE_SINCE) -> DataFrame:
+    """Third-line candidate counts from a full build of the running-state table."""
+    from carefold.plans.summary import build_summary
+    src = Sources.read(spark, source_dir)
+    packed = write_table(spark, pack_visits(src), "flat_obs")
+    return third_line_counts(write_table(spark, build_summary(packed, src), "hiv_summary"), since)

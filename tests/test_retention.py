@@ -23,3 +23,29 @@ def test_nearly_lost_is_the_overdue_window_of_last_contacts(spark):
     assert got == sorted(want)
     assert len(got) > 0
     assert len({p for p, _ in got}) == len(got)
+
+
+def test_third_line_counts_match_python(spark):
+    import datetime as dt
+
+    from carefold.plans.treatment import third_line_counts
+    # Made-up running-state rows: paediatric and adult visits, lines 1 and 2, missing results.
+    rows = [(1, 3, dt.datetime(2014, 1, 1), 2, 150.0, 500.0), (1, 3, dt.datetime(2014, 6, 1), 2, 150.0, 20000.0),
+            (2, 4, dt.datetime(2014, 1, 1), 2, 300.0, 200000.0), (3, 1, dt.datetime(2014, 1, 1), 2, 100.0, 9e5),
+            (4, 15, dt.datetime(2012, 1, 1), 2, 100.0, 9e5), (5, 26, dt.datetime(2015, 1, 1), 1, 100.0, 9e5),
+            (6, 26, dt.datetime(2015, 1, 1), 2, None, 9e5), (7, 26, dt.datetime(2015, 1, 1), 2, 200.0, None),
+            (8, 15, dt.datetime(2016, 1, 1), 2, 199.0, 6000.0)]
+    df = spark.createDataFrame(rows, "person_id long, encounter_type int, encounter_datetime timestamp_ntz, "
+                                     "cur_arv_line int, cd4_1 double, vl_1 double")
+    got = third_line_counts(df).collect()[0].asDict()
+    kept = [r for r in rows if r[1] in (3, 4, 15, 26) and r[2] >= dt.datetime(2013, 1, 1) and r[3] == 2]
+
+    def people(cond):
+        return len({r[0] for r in kept if r[4] is not None and r[4] <= 200 and r[5] is not None and cond(r[5])})
+
+    assert got == {"n_children_second_line": len({r[0] for r in kept}),
+                   "n_cd4_low_vl_le_1000": people(lambda v: v <= 1000),
+                   "n_cd4_low_vl_gt_1000": people(lambda v: v > 1000),
+                   "n_cd4_low_vl_gt_5000": people(lambda v: v > 5000),
+                   "n_cd4_low_vl_gt_10000": people(lambda v: v > 10000),
+                   "n_cd4_low_vl_gt_100000": people(lambda v: v > 100000)}
