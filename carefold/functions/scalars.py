@@ -166,3 +166,17 @@ def row_sum(*cols: str | Column) -> Column:
     """Sum across columns ignoring NULLs; NULL when all are NULL."""
     arr = F.array_compact(F.array(*[col(c).cast("double") for c in cols]))
     return F.when(F.size(arr) > 0, F.aggregate(arr, F.lit(0.0), lambda a, x: a + x))
+
+
+def site_from_identifier(c: str | Column, patterns: list[tuple[str, str]]) -> Column:
+    """The site named by the first ``(substring, site)`` pattern found in the identifier, case-insensitively.
+
+    Patterns are tried in the order given, so a more specific code must come
+    before a shorter one it contains; NULL when none matches.
+    """
+    ident = F.upper(col(c))
+    out = None
+    for needle, site in patterns:
+        hit = ident.contains(needle.upper())
+        out = F.when(hit, F.lit(site)) if out is None else out.when(hit, F.lit(site))
+    return out

@@ -235,3 +235,12 @@ def test_bounded_broadcast_checks_size(spark):
 
     assert "broadcast" in plan(bounded_broadcast(small, limit=10)).lower()
     assert "broadcast" not in plan(bounded_broadcast(big, limit=10)).lower()
+
+
+def test_site_from_identifier_takes_first_match(spark):
+    from carefold.functions.scalars import site_from_identifier
+    # Made-up identifier formats and site codes.
+    patterns = [("ab", "north"), ("cd", "south"), ("7-", "central")]
+    df = spark.createDataFrame([("123AB-4",), ("9cd-1",), ("xAbCd",), ("557-2",), ("zz",), (None,)], "i string")
+    got = [r.site for r in df.select(site_from_identifier("i", patterns).alias("site")).collect()]
+    assert got == ["north", "south", "north", "central", None, None]
