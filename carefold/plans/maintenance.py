@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,3 +177,44 @@ WHERE voided = 0 AND location_id IN ({', '.join(map(str, DEFAULT_EXPORT_SITES))}
   AND CAST(encounter_datetime AS DATE) BETWEEN DATE '{DEFAULT_EXPORT_START}' AND DATE '{DEFAULT_EXPORT_END}'
 """
 
+
+
+# ---------------------------------------------------------------------------
+# Run log and watermarks
+
+EARLIEST_WATERMARK = dt.datetime(1900, 1, 1)
+RUN_LOG_SCHEMA = "table_name string, path string, n_rows bigint, date_updated timestamp_ntz, seconds double"
+
+
+def log_run(spark: SparkSession, log_dir: str, runs: DataFrame) -> None:
+    """Append the run-log rows of a finished run (table, output path, rows, start time, seconds) to ``log_dir``.
+
+    The start time is logged, not the end: rows created while the run was
+    going are picked up by the next run.
+    """
+    runs.select(*[F.col(c.split()[0]) for c in RUN_LOG_SCHEMA.split(", ")]).write.mode("append").parquet(log_dir)
+
+
+def resolve_watermark(spark: SparkSession, table: str, log_dir: str | None = None,
+                      loaded: DataFrame | None = None) -> dt.datetime:
+    """Where the next refresh of ``table`` starts.
+
+    The start time of its latest logged run; else the newest ``date_created``
+    among rows already loaded into it; else 1900-01-01 (a full build).  One
+    row reaches the driver.
+    """
+    candidates = []
+    if log_dir is not None:
+        try:
+            log = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_dir)
+        except AnalysisException:
+            log = None  # no run logged yet
+        if log is not None:
+            candidates.append(log.where(F.col("table_name") == table).agg(F.max("date_updated").alias("w")))
+    if loaded is not None:
+        candidates.append(loaded.agg(F.max("date_created").alias("w")))
+    for c in candidates:
+        w = c.first()["w"]
+        if w is not None:
+            return w
+    return EARLIEST_WATERMARK
