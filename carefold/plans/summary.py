@@ -443,6 +443,26 @@ def refresh_summary(current: DataFrame, src: Sources, since, until=None) -> Data
     return rebuild_entities(current, dirty, rebuilt)
 
 
+def refresh_packed(current: DataFrame, src: Sources, since, until=None) -> DataFrame:
+    """Bring packed visits up to date: rows of every person touched since ``since`` are retracted and re-packed
+    from all their live obs (late, new and voided rows alike); everyone else keeps their rows.
+    """
+    dirty = changed_people(src, since, until)
+    return rebuild_entities(current, dirty, pack_visits(restrict(src, dirty)))
+
+
+def flat_obs_refresh(spark: SparkSession, source_dir: str, since: dt.datetime = DEFAULT_SINCE,
+                     out_dir: str | None = None) -> DataFrame:
+    """Pack the visits as known at ``since``, then refresh them with everything recorded after.
+
+    The result equals packing the current sources; only the people touched
+    after ``since`` are re-packed in the refresh step.
+    """
+    src = Sources.read(spark, source_dir)
+    old = write_table(spark, pack_visits(src.as_known_at(since)), "flat_obs_then", out_dir)
+    return write_table(spark, refresh_packed(old, src, since), "flat_obs", out_dir)
+
+
 def hiv_summary_refresh(spark: SparkSession, source_dir: str, since: dt.datetime = DEFAULT_SINCE,
                         out_dir: str | None = None) -> DataFrame:
     """Build the table as known at ``since``, then refresh it with everything recorded after.

@@ -20,3 +20,15 @@ def test_watermark_order_of_sources(spark):
     assert resolve_watermark(spark, "flat_obs", log_dir, loaded) == dt.datetime(2016, 4, 2, 2, 0)
     assert resolve_watermark(spark, "flat_vitals", log_dir) == dt.datetime(2016, 5, 1)
     assert resolve_watermark(spark, "defaulters", log_dir, loaded) == dt.datetime(2016, 3, 1)
+
+
+def test_packed_refresh_equals_full_pack(spark):
+    import os
+
+    from carefold.plans import summary
+    src_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    refreshed = summary.flat_obs_refresh(spark, src_dir, dt.datetime(2012, 6, 30))
+    full = summary.pack_visits(summary.Sources.read(spark, src_dir))
+    assert refreshed.count() == full.count()
+    assert refreshed.exceptAll(full).count() == 0
+    assert full.exceptAll(refreshed).count() == 0
