@@ -577,3 +577,27 @@ SELECT CAST(month AS DATE) AS month, sum(deficit) AS net_deficit, sum(greatest(d
 FROM j WHERE month BETWEEN DATE '{DEFAULT_DEFICIT_MONTHS[0]}' AND DATE '{DEFAULT_DEFICIT_MONTHS[1]}'
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Site hierarchy
+
+SITE_LEVELS = ("site", "facility", "district", "county", "province")
+
+
+def site_hierarchy(spark: SparkSession, source_dir: str, mapping: DataFrame | None = None) -> DataFrame:
+    """Every location with its site, facility, district, county and province.
+
+    ``mapping`` has ``location_id`` and any of those level columns; a level
+    that is missing or NULL falls back to the location's own name (blanks
+    squeezed).  The mapping is a dictionary of sites, joined with a
+    size-checked broadcast.
+    """
+    loc = read_table(spark, source_dir, "locations").select("location_id", squeeze_blanks("name").alias("name"))
+    if mapping is None:
+        return loc.select("location_id", "name", *[F.col("name").alias(level) for level in SITE_LEVELS])
+    m = mapping.select("location_id", *[F.col(c).alias(f"__{c}") for c in SITE_LEVELS if c in mapping.columns])
+    j = loc.join(bounded_broadcast(m), "location_id", "left")
+    return j.select("location_id", "name", *[
+        (F.coalesce(F.col(f"__{level}"), F.col("name")) if level in mapping.columns else F.col("name")).alias(level)
+        for level in SITE_LEVELS])

@@ -49,3 +49,21 @@ def test_third_line_counts_match_python(spark):
                    "n_cd4_low_vl_gt_5000": people(lambda v: v > 5000),
                    "n_cd4_low_vl_gt_10000": people(lambda v: v > 10000),
                    "n_cd4_low_vl_gt_100000": people(lambda v: v > 100000)}
+
+
+def test_site_hierarchy_falls_back_to_own_name(spark):
+    from carefold.plans.reports import site_hierarchy
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plain = {r.location_id: r for r in site_hierarchy(spark, src).collect()}
+    some = sorted(plain)[:2]
+    # A made-up mapping for two locations, one of them without a district.
+    mapping = spark.createDataFrame([(some[0], "Site A", "North"), (some[1], "Site B", None)],
+                                    "location_id long, site string, district string")
+    got = {r.location_id: r for r in site_hierarchy(spark, src, mapping).collect()}
+    assert set(got) == set(plain)
+    assert got[some[0]].site == "Site A" and got[some[0]].district == "North"
+    assert got[some[1]].district == plain[some[1]].name and got[some[1]].province == plain[some[1]].name
+    for k, r in got.items():
+        if k not in some:
+            assert r.site == r.facility == r.district == r.county == r.province == r.name
+        assert "  " not in r.name
