@@ -15,7 +15,8 @@ or no labels.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -116,7 +117,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.weights[0] + evidence @ self.weights[1:])))
 
 
-def learn_stems(words: list[set[str]], toxic: np.ndarray, shortest: int = 4, longest: int = 12) -> dict[str, float]:
+def learn_stems(words: Sequence[Sequence[str]], toxic: np.ndarray, shortest: int = 4, longest: int = 12) -> dict[str, float]:
     """Word beginnings that mark toxic rows.
 
     Greedy cover: each step takes the beginning that explains most toxic rows
@@ -124,12 +125,14 @@ def learn_stems(words: list[set[str]], toxic: np.ndarray, shortest: int = 4, lon
     Ties go to the longer beginning.
     """
     beginnings = lambda ws: {w[:k] for w in ws for k in range(shortest, min(len(w), longest) + 1)}
-    rows = defaultdict(set)
+    least, seen = max(3, int(0.004 * toxic.sum())), Counter()
     for i in np.flatnonzero(toxic):
-        for b in beginnings(words[i]):
+        seen.update(beginnings(words[i]))
+    rows = {b: set() for b, n in seen.items() if n >= least}  # few of all beginnings, so rows are kept for these alone
+    del seen
+    for i in np.flatnonzero(toxic):
+        for b in beginnings(words[i]) & rows.keys():
             rows[b].add(i)
-    least = max(3, int(0.004 * toxic.sum()))
-    rows = {b: r for b, r in rows.items() if len(r) >= least}
     clean = Counter()
     for i in np.flatnonzero(~toxic):
         clean.update(b for b in beginnings(words[i]) if b in rows)
@@ -174,20 +177,25 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     # The sample's size is bounded by max_rows, so it may go to every task.
     sample = write_table(spark, texts.join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"]), "toxicity-sample")
-    rows = (sample.orderBy("doc_id")
-            .select("toxic", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{3,}"), F.lit(0))))
-            .toPandas())
-    toxic = rows["toxic"].to_numpy() == 1
-    stems = dict.fromkeys(INSULTS, SEED_WEIGHT) | learn_stems([set(w) for w in rows.iloc[:, 1]], toxic)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{3,}"), F.lit(0)))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"toxic": [], "words": []}), *batches]).reset_index(drop=True)
+        stems = learn_stems(rows["words"].to_numpy(), rows["toxic"].to_numpy() == 1)
+        yield pd.DataFrame({"stem": list(stems), "weight": list(stems.values())}).astype({"stem": "object", "weight": "float64"})
+
+    # The sample is small enough for one task, and the driver gets the word beginnings alone.
+    learned = sample.select("toxic", words.alias("words")).coalesce(1).mapInPandas(learn, "stem string, weight double").collect()
+    stems = dict.fromkeys(INSULTS, SEED_WEIGHT) | {r["stem"]: r["weight"] for r in learned}
     model = ToxicityModel(stems, PRIOR)
-    if not len(rows):
-        return model
 
     @F.pandas_udf("array<double>")
     def evidence(text: pd.Series) -> pd.Series:
         return text.map(model.reader())
 
     seen = sample.select("toxic", evidence("text").alias("e")).toPandas()
+    if not len(seen):
+        return model
     return ToxicityModel(stems, fit_weights(np.stack(seen["e"].to_numpy()), seen["toxic"].to_numpy() == 1))
 
 
