@@ -107,31 +107,26 @@ def one_hot(df: DataFrame, key: list[str], code: str, codes: dict[str, tuple]) -
 
 def spread_values(df: DataFrame, key: list[str], value: str, prefix: str, n: int, distinct: bool = True
                   ) -> DataFrame:
-    """A key's values, sorted, in numbered columns ``<prefix>1`` .. ``<prefix>n`` plus their count.
-
-    ``n`` is the number of columns of the output schema; values beyond it
-    are counted in ``<prefix>count`` but need wider output to be shown.
-    """
+    """A key's values, sorted: all in the array ``<prefix>all``, the first ``n`` also in columns ``<prefix>1`` onwards."""
     arr = F.array_sort(F.collect_set(value) if distinct else F.collect_list(value))
     per = df.groupBy(*key).agg(arr.alias("__vals"))
     return per.select(*key, *[F.get("__vals", i).alias(f"{prefix}{i + 1}") for i in range(n)],
-                      F.size("__vals").alias(f"{prefix}count"))
+                      F.size("__vals").alias(f"{prefix}count"), F.col("__vals").alias(f"{prefix}all"))
 
 
 def dedup(df: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame]:
     """Keep the first row per ``keys`` in ``order``; return (kept, rejected).
 
-    ``order`` must make rows of a key distinct (end it with a unique id).
-    The first order key per group is a partial aggregate; rows are matched
-    back on the keys plus the order columns, so the result is deterministic
-    and a hot key is not sorted in one task.
+    A NULL key is a group like any other.  ``order`` must make rows of a key
+    distinct (end it with a unique id).  The first order key per group is a
+    partial aggregate; rows are matched back on the keys plus the order columns,
+    so the result is deterministic and a hot key is not sorted in one task.
     """
     first = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in order])).alias("__first"))
-    first = first.select(*keys, *[F.col("__first").getField(c).alias(c) for c in order])
-    match = [*keys, *order]
-    kept = df.join(first, match, "left_semi")
-    rejected = df.join(first, match, "left_anti")
-    return kept, rejected
+    first = first.select(*[F.col(c).alias(f"__k_{c}") for c in keys],
+                         *[F.col("__first").getField(c).alias(f"__k_{c}") for c in order])
+    match = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in [*keys, *order]]
+    return df.join(first, match, "left_semi"), df.join(first, match, "left_anti")
 
 
 def first_last(df: DataFrame, key: list[str], order: str | Column, columns: list[str]) -> DataFrame:

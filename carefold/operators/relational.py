@@ -12,10 +12,13 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal", pa
 
     Rows are range-partitioned on the order, numbered inside each partition,
     and shifted by the row counts of the earlier partitions (one small row
-    per partition).
+    per partition).  The partitioned rows are written once: a second pass would
+    draw the ranges' bounds from another sample.
     """
+    from carefold.plans.common import write_table
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parted = df.repartitionByRange(int(n), *order).withColumn("__pid", F.spark_partition_id())
+    parted = write_table(df.sparkSession, parted, "ordinal")
     local = parted.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(

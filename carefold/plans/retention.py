@@ -31,8 +31,12 @@ STATUS_LABELS = {6101: "active", 9080: "traced", 9079: "traced", 9083: "disengag
                  V.DIED: "dead", 1286: "transferred", 9068: "transferred", 1287: "transferred"}
 
 
-def retention_frame(spark: SparkSession, source_dir: str, materialize: bool = True) -> DataFrame:
-    """Per-visit retention state over all live visits."""
+def retention_frame(spark: SparkSession, source_dir: str, materialize: bool = True,
+                    until: dt.date | None = None) -> DataFrame:
+    """Per-visit retention state over all live visits, or over those up to the day ``until``.
+
+    ``prev_rtc_date`` is the previous visit's own return date, NULL if it gave none.
+    """
     concepts = [V.RTC, *V.RTC_OTHER, V.CARE_STATUS, 1285, 1946, 1040, 1030, V.ARV_PLAN, *V.ARV_DRUG_QUESTIONS]
     o = obs(spark, source_dir, concepts, ["encounter_id", "concept_id", "value_coded", "value_datetime"],
             where=F.col("encounter_id").isNotNull())
@@ -53,6 +57,8 @@ def retention_frame(spark: SparkSession, source_dir: str, materialize: bool = Tr
           for n, drugs in ((1, V.FIRST_LINE_DRUGS), (2, V.SECOND_LINE_DRUGS), (3, V.THIRD_LINE_DRUGS))])
     v = encounters(spark, source_dir, columns=("encounter_id", "patient_id", "encounter_type", "encounter_datetime",
                                                "location_id")).join(facts, "encounter_id", "left")
+    if until is not None:
+        v = v.where(F.col("encounter_datetime") < F.lit(dt.datetime.combine(until + dt.timedelta(days=1), dt.time())))
     v = v.fillna(False, [c for c in facts.columns if c not in ("encounter_id", "rtc_date", "status_answer")])
     clinic = F.col("encounter_type").isin(list(V.CLINIC_TYPES))
     status = (F.when(F.col("status_answer").isNotNull(), F.col("status_answer"))
@@ -67,12 +73,11 @@ def retention_frame(spark: SparkSession, source_dir: str, materialize: bool = Tr
     def cut(df: DataFrame, name: str) -> DataFrame:
         return write_table(spark, df, f"retention_{name}") if materialize else df
 
-    row = F.struct(F.col("encounter_datetime").alias("t"), F.col("encounter_type").alias("y"))
+    row = F.struct(F.col("encounter_datetime").alias("t"), F.col("encounter_type").alias("y"), F.col("rtc_date").alias("r"))
     clinic_t = F.when(clinic, F.col("encounter_datetime"))
     v = ordered_scan(v, PERSON, VISIT_ORDER, [
         Scan("__prev", "last", row, include_current=False),
         Scan("prev_clinic_datetime", "last", clinic_t, include_current=False),
-        Scan("prev_rtc_date", "last", F.col("rtc_date"), include_current=False),
         Scan("__line_s", "last", F.when(F.col("a_clear"), F.struct(F.lit(None).cast("int").alias("v"))).when(
             F.col("__line").isNotNull(), F.struct(F.col("__line").alias("v")))),
     ], visit_chunk())
@@ -90,7 +95,7 @@ def retention_frame(spark: SparkSession, source_dir: str, materialize: bool = Tr
                                                 "arv_start_date": (arv_action, F.col("visit_date"))}, visit_chunk())
     out = v.select(
         "person_id", "encounter_id", "encounter_datetime", "encounter_type", "location_id", "rtc_date",
-        "prev_rtc_date", F.col("__prev.t").alias("prev_encounter_datetime"),
+        F.col("__prev.r").alias("prev_rtc_date"), F.col("__prev.t").alias("prev_encounter_datetime"),
         F.col("__prev.y").alias("prev_encounter_type"), F.col("__next.t").alias("next_encounter_datetime"),
         F.col("__next.y").alias("next_encounter_type"), "prev_clinic_datetime", "next_clinic_datetime",
         "hiv_start_date", "arv_start_date", F.col("__line_s.v").alias("cur_arv_line"), "row_status",
@@ -134,7 +139,7 @@ OUTREACH_COLUMNS = [
     C("death_cause", 1573),
     C("reason_for_refusing_care", 1588),
     C("likelihood_of_returning", 9077),
-    C("ampath_status_outreach", 9082),
+    C("care_status_outreach", 9082),
     C("update_locator_info", 1583),
     C("rtc_date_outreach", (1777, 5096), "value_datetime"),
 ]
@@ -165,9 +170,7 @@ def _home_clinics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def last_contacts(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
     """Each enrolled, living person's last visit up to ``as_of`` with tier inputs, unless they left care."""
-    r = retention_frame(spark, source_dir)
-    cutoff = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
-    r = r.where(F.col("encounter_datetime") < cutoff)
+    r = retention_frame(spark, source_dir, until=as_of)
     last = r.groupBy("person_id").agg(F.max(F.struct("encounter_datetime", "encounter_id")).getField(
         "encounter_id").alias("encounter_id"))
     r = r.join(last, ["person_id", "encounter_id"])
@@ -282,7 +285,7 @@ def outreach_performance(spark: SparkSession, source_dir: str, by=("location_id"
         F.sum(F.coalesce("call_attempts", F.lit(0.0))).alias("n_calls"), F.count_if(field).alias("n_field_visits"),
         F.count_if(found_phone).alias("n_found_by_phone"), F.count_if(found_field).alias("n_found_in_field"),
         F.count_if(returned).alias("n_returned"),
-        *[F.count_if(F.col("ampath_status_outreach") == code).alias(f"n_status_{label}")
+        *[F.count_if(F.col("care_status_outreach") == code).alias(f"n_status_{label}")
           for label, code in (("returning", 6101), ("being_traced", 9080), ("untraceable", 9079),
                               ("transferred", 1286), ("dead", V.DIED))])
     return g.withColumns({

@@ -141,7 +141,7 @@ def _is(o, concept: int, answers=None) -> Column:
 # Each packed row also carries its obs as plain arrays: ``__concepts`` (question codes) and ``__codes``
 # (question * CODE_BASE + coded answer, -1 for no answer).  Membership tests on them are array set
 # operations compiled with the rest of the row, instead of one interpreted lambda per test.
-CODE_BASE = 1_000_000
+CODE_BASE = 2**32
 
 
 def with_code_index(packed: DataFrame) -> DataFrame:
@@ -521,12 +521,11 @@ VITALS_TYPES = V.CLINIC_TYPES + (V.OUTREACH_TYPE, 32, 33)
 
 def vitals_frame(packed: DataFrame) -> DataFrame:
     """Per-visit vital signs (smallest value, one decimal) with the location carried from earlier visits."""
-    p = packed.where(~F.col("is_lab_row"))
+    p = packed.where(~F.col("is_lab_row") & F.col("encounter_type").isin(list(VITALS_TYPES)))
     rows = p.select("person_id", "encounter_id", "encounter_datetime", "encounter_type", "location_id",
                     *[F.array_min(values(c, "value_numeric")).alias(n) for n, c in V.VITALS.items()])
     rows = ordered_scan(rows, PERSON, ["encounter_datetime", "encounter_id"],
                         [Scan("__loc", "last", F.col("location_id"))], _chunk())
-    rows = rows.where(F.col("encounter_type").isin(list(VITALS_TYPES)))
     return rows.select("person_id", "encounter_id", "encounter_datetime", "encounter_type",
                        F.col("__loc").alias("location_id"),
                        *[F.round(F.col(n), 1).cast("decimal(10,1)").alias(n) for n in V.VITALS])
@@ -544,6 +543,7 @@ WITH t AS (SELECT DISTINCT person_id FROM person_attribute
 o AS (SELECT DISTINCT * FROM obs WHERE voided = 0 AND encounter_id IS NOT NULL),
 e AS (SELECT x.encounter_id, x.patient_id AS person_id, x.encounter_datetime, x.encounter_type, x.location_id
       FROM encounter x WHERE x.voided = 0 AND x.patient_id NOT IN (SELECT person_id FROM t)
+        AND x.encounter_type IN ({', '.join(map(str, VITALS_TYPES))})
         AND EXISTS (SELECT 1 FROM o WHERE o.encounter_id = x.encounter_id)),
 v AS (SELECT encounter_id, {', '.join(f"min(value_numeric) FILTER (WHERE concept_id = {c}) AS {n}" for n, c in V.VITALS.items())}
       FROM o GROUP BY encounter_id),
@@ -552,7 +552,7 @@ c AS (SELECT e.*, last_value(location_id IGNORE NULLS) OVER (PARTITION BY person
       FROM e LEFT JOIN v USING (encounter_id))
 SELECT person_id, encounter_id, encounter_datetime, encounter_type, loc AS location_id,
        {', '.join(f"CAST(round({n}, 1) AS DECIMAL(10,1)) AS {n}" for n in V.VITALS)}
-FROM c WHERE encounter_type IN ({', '.join(map(str, VITALS_TYPES))})
+FROM c
 """
 
 
@@ -576,7 +576,8 @@ def defaulters(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
     does not put them out of care.
     """
     last = last_visits(src, as_of)
-    s = summary.join(last, ["person_id", "encounter_id"])
+    # Lab rows have ids of their own, which real visits may reach.
+    s = summary.where(~F.col("is_lab_row")).join(last, ["person_id", "encounter_id"])
     due = F.coalesce("rtc_date", F.date_add(F.to_date("encounter_datetime"), default_days))
     s = s.where(F.col("death_date").isNull() & F.col("out_of_care").isNull() & (due < F.lit(as_of)))
     alive = src.person.where((F.col("voided") == 0) & (F.coalesce(F.col("dead"), F.lit(0)) != 1)).select("person_id")
@@ -657,7 +658,8 @@ def indicators(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
     denominator.  The total row has ``location_id`` NULL and ``is_total``.
     """
     last = last_visits(src, as_of)
-    s = summary.join(last, ["person_id", "encounter_id"])
+    # Lab rows have ids of their own, which real visits may reach.
+    s = summary.where(~F.col("is_lab_row")).join(last, ["person_id", "encounter_id"])
     s = s.where(F.datediff(F.lit(as_of), F.to_date("encounter_datetime")) <= window_days)
     a = F.lit(as_of)
     due = F.coalesce("rtc_date", F.date_add(F.to_date("encounter_datetime"), 90))

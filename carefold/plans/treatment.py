@@ -17,7 +17,7 @@ from carefold.functions.scalars import whole_months, whole_years
 from carefold.operators.eav import FlatColumn as C
 from carefold.operators.eav import pivot_obs, spec_concepts, spec_slots
 from carefold.operators.relational import lower_median
-from carefold.operators.timeline import Scan, gap_episodes, month_chunk, ordered_scan, recent_mode
+from carefold.operators.timeline import Scan, episode_starts, gap_episodes, month_chunk, ordered_scan, recent_mode
 from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, owned_obs, visit_chunk, write_table
 from carefold.plans.summary import Sources, pack_visits, pregnancy_state, row_facts
 from carefold.plans.timelines import arv_regimen_timeline
@@ -314,7 +314,7 @@ def excess_drugs(spark: SparkSession, source_dir: str, limit: int = 3) -> DataFr
 def viral_failure_cascade(spark: SparkSession, source_dir: str, threshold: float = 1000, apart_days: int = 90
                           ) -> DataFrame:
     """People tested, with a VL at or above ``threshold``, with two such results ``apart_days`` apart, and
-    of those moved from first to second line after the confirming result; also second-to-first moves.
+    of those on first line at the confirming result, moved to second line after it; also second-to-first moves.
     One row per site of the person's latest visit, plus a total row."""
     vl = owned_obs(spark, source_dir, [V.VL], ["obs_datetime", "value_numeric"],
                    where=F.col("value_numeric").isNotNull(), dedup=False)
@@ -325,10 +325,11 @@ def viral_failure_cascade(spark: SparkSession, source_dir: str, threshold: float
     per = per.withColumn("confirmed_on", F.when(F.datediff("last_high", "first_high") >= apart_days,
                                                 F.col("last_high")))
     lines = arv_regimen_timeline(spark, source_dir).select("person_id", F.to_date("encounter_datetime").alias("d"),
-                                                           "cur_arv_line")
+                                                           "cur_arv_line", "encounter_datetime", "encounter_id")
     lines = lines.join(per.select("person_id", "confirmed_on"), "person_id")
     moves = lines.groupBy("person_id").agg(
-        F.max(F.col("cur_arv_line") == 1).alias("__had_first"),
+        (F.max(F.when(F.col("d") <= F.col("confirmed_on"), F.struct("encounter_datetime", "encounter_id", "cur_arv_line")))
+         .getField("cur_arv_line") == 1).alias("__on_first"),
         F.max((F.col("cur_arv_line") == 2) & (F.col("d") >= F.col("confirmed_on"))).alias("__second_after"),
         F.max(F.when(F.col("cur_arv_line") == 2, F.col("d"))).alias("__last_second"),
         F.max(F.when(F.col("cur_arv_line") == 1, F.col("d"))).alias("__last_first"))
@@ -336,7 +337,7 @@ def viral_failure_cascade(spark: SparkSession, source_dir: str, threshold: float
     last_site = encounters(spark, source_dir).groupBy("person_id").agg(F.max(F.struct(
         "encounter_datetime", "encounter_id", "location_id")).getField("location_id").alias("location_id"))
     per = per.join(last_site, "person_id", "left")
-    switched = F.coalesce(F.col("__had_first") & F.col("__second_after"), F.lit(False))
+    switched = F.coalesce(F.col("__on_first") & F.col("__second_after"), F.lit(False))
     reverse = F.coalesce(F.col("__last_first") > F.col("__last_second"), F.lit(False))
     g = per.rollup("location_id").agg(
         F.grouping("location_id").alias("__g"), F.count(F.lit(1)).alias("n_tested"),
@@ -516,8 +517,10 @@ def moh_indicators_table(spark: SparkSession, source_dir: str) -> DataFrame:
         lab.drop(*key[2:]), ["person_id", "encounter_id"], "left")
     d = F.to_date("encounter_datetime")
     meds = F.coalesce("arv_started", "arvs_current")
+    action = (F.when(F.col("arv_plan") == V.START, "restart").when(F.col("arv_plan").isin(V.NONE, V.STOP), "clear")
+               .when(meds.isNotNull() | (F.col("arv_plan") == V.CONTINUE), "set"))
+    w = episode_starts(w, PERSON, VISIT_ORDER, {"arv_start_date": (action, d)}, visit_chunk())
     w = ordered_scan(w, PERSON, VISIT_ORDER, [
-        Scan("arv_start_date", "first", F.when(meds.isNotNull() | F.col("arv_plan").isin(V.START, V.CONTINUE), d)),
         Scan("cur_arv_meds", "last", F.when(F.col("arv_plan") == V.STOP, F.struct(F.lit(None).cast(
             "array<int>").alias("v"))).when(meds.isNotNull(), F.struct(meds.alias("v")))),
         Scan("tb_tx_start_date", "last", F.when(F.col("tb_tx_plan") == V.START, d)),

@@ -89,9 +89,8 @@ def test_dedup_kept_and_rejected(spark):
     rows = [(1, 3, 10), (1, 1, 11), (1, 1, 12), (2, 5, 13), (None, 2, 14), (None, 1, 15)]
     df = spark.createDataFrame(rows, "k int, o int, id int")
     kept, rejected = dedup(df, ["k"], ["o", "id"])
-    assert sorted(r.id for r in kept.collect()) == [11, 13]
-    # NULL keys do not match in the join back: rows with a NULL key are neither kept nor rejected twice.
-    assert sorted(r.id for r in rejected.collect()) == [10, 12, 14, 15]
+    assert sorted(r.id for r in kept.collect()) == [11, 13, 15]  # NULL is a key like any other
+    assert sorted(r.id for r in rejected.collect()) == [10, 12, 14]
 
 
 def test_aggregates(spark):
