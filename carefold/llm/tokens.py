@@ -9,7 +9,7 @@ import re
 from functools import cache
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE = "\t\n\v\f\r \x85\xa0  -     　"
+SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Words whose ids a worker remembers.
 REMEMBERED = 600_000
