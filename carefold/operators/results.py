@@ -8,12 +8,11 @@ yet or its date is more than ``gap_days`` after the latest accepted date.
 
 The acceptance of a form value depends on the last *accepted* date, which is
 a true recurrence and cannot be written as a lag or a running aggregate.  It
-is cut into independent pieces instead: after a lab result, or after a form
-value more than ``gap_days`` past the previous result, the state is known
-without looking further back.  Only the rows between such points (runs of
-form values less than ``gap_days`` apart) are folded in order, one small
-group per run; everything else is ordered scans.  Several measures share the
-same passes: their runs are stacked into one fold.
+only ever looks at dates, though: on one day, at most the first form value can
+be accepted, and a lab result leaves that day as the latest accepted one.  So
+each person's results are first reduced to one item per day, and the days are
+folded in order.  The fold is bounded by the days of a history, however many
+results a day holds; everything else is aggregation and ordered scans.
 """
 
 from __future__ import annotations
@@ -27,77 +26,53 @@ from pyspark.sql import functions as F
 from carefold.operators.timeline import Scan, ordered_scan
 
 
-def last_two_results(df: DataFrame, by: list[str], order: list[str], key: list[str], measures: dict[str, str],
+def last_two_results(df: DataFrame, by: list[str], order: list[str], measures: dict[str, str],
                      date: str, is_lab: str, gap_days: int = 30, chunk: Column | None = None,
                      stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """For each ``prefix -> value column``, add ``{prefix}_1``, ``_1_date``, ``_2``, ``_2_date``, ``_accepted``.
 
     ``df`` is the whole timeline (rows without a result carry the state);
     ``date`` is the row's date and ``is_lab`` whether it comes from the
-    laboratory; ``key`` identifies a row within ``by``.  ``stage(df, name)``,
-    when given, persists an intermediate table (for example as a written
-    table in the shared folder) so that the chain of scans keeps a small plan
-    and a lost executor recomputes one stage only.
+    laboratory; ``order`` begins with its time.  ``df`` is read more than once
+    and should be a table.  ``stage(df, name)``, when given, persists an
+    intermediate table (for example as a written table in the shared folder) so
+    that the chain of scans keeps a small plan and a lost executor recomputes
+    one stage only.
     """
     stage = stage or (lambda frame, name: frame)
-    df = stage(df, "timeline")
+    d, lab, row = F.col(date), F.col(is_lab), F.struct(*order)
     vals = {p: F.col(v) for p, v in measures.items()}
-    any_value = reduce(lambda a, b: a | b, [v.isNotNull() for v in vals.values()])
-    res = df.where(any_value).select(*dict.fromkeys([*by, *order, *key, date, is_lab, *measures.values()]))
-    d, lab = F.col(date), F.col(is_lab)
-
-    # Pass 1: distance to the previous result of the same measure.
-    res = ordered_scan(res, by, order, [Scan(f"__pd_{p}", "last", F.when(v.isNotNull(), d), include_current=False)
-                                        for p, v in vals.items()], chunk)
-    cols = {}
-    for p in vals:
-        pd = F.col(f"__pd_{p}")
-        gap = F.datediff(d, pd)
-        cols[f"__det_{p}"] = lab | pd.isNull() | (gap > gap_days)
-        cols[f"__own_{p}"] = ~lab & pd.isNotNull() & (gap > gap_days)
-    res = res.withColumns(cols)
-    # Pass 2: a row starts a run when the state before it is known.
-    res = ordered_scan(res, by, order, [Scan(f"__pdet_{p}", "last", F.when(v.isNotNull(), F.struct(
-        F.col(f"__det_{p}").alias("d"), d.alias("t"))), include_current=False) for p, v in vals.items()], chunk)
-    cols = {}
-    for p, v in vals.items():
-        prev = F.col(f"__pdet_{p}")
-        cols[f"__known_{p}"] = v.isNotNull() & (prev.isNull() | prev.getField("d") | F.col(f"__own_{p}"))
-        cols[f"__inc_{p}"] = F.when(prev.getField("d") & ~F.col(f"__own_{p}"), prev.getField("t"))
-    res = res.withColumns(cols)
-    # Pass 3: number the runs.
-    res = ordered_scan(res, by, order, [Scan(f"__run_{p}", "sum", F.when(F.col(f"__known_{p}"), 1).otherwise(0))
-                                        for p in vals], chunk)
-    res = stage(res, "result_runs")
-
-    # Fold every run in order.  Action: 2 shift, 1 replace, 0 reject.
-    def items(p: str) -> DataFrame:
-        item = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                        *[F.col(c).alias(f"k_{c}") for c in key], d.alias("t"), lab.alias("lab"),
-                        F.when(F.col(f"__known_{p}"), F.col(f"__inc_{p}")).alias("inc"))
-        return res.where(vals[p].isNotNull()).select(*by, F.lit(p).alias("__m"), F.col(f"__run_{p}").alias("__run"),
-                                                     item.alias("__item"))
-    stacked = reduce(DataFrame.unionByName, [items(p) for p in vals])
-    runs = stacked.groupBy(*by, "__m", "__run").agg(F.array_sort(F.collect_list("__item")).alias("__items"))
-
-    def step(acc, x):
-        d1 = F.when(F.size(acc["out"]) == 0, x["inc"]).otherwise(acc["d1"])
-        action = (F.when(x["lab"], F.when(d1.isNotNull() & (x["t"] == d1), F.lit(1)).otherwise(F.lit(2)))
-                   .when(d1.isNull() | (F.datediff(x["t"], d1) > gap_days), F.lit(2))
-                   .otherwise(F.lit(0)))
-        rec = F.struct(*[x[f"k_{c}"].alias(c) for c in key], action.alias("action"))
-        return F.struct(F.when(action == 2, x["t"]).otherwise(d1).alias("d1"),
-                        F.concat(acc["out"], F.array(rec)).alias("out"))
-
-    rec_type = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in res.select(*key).schema.fields)
-    init = F.expr(f"named_struct('d1', cast(null as date), "
-                  f"'out', cast(array() as array<struct<{rec_type}, action: int>>))")
-    actions = runs.select(*by, "__m", F.inline(F.aggregate("__items", init, step).getField("out")))
-    actions = actions.groupBy(*by, *key).agg(*[F.max(F.when(F.col("__m") == p, F.col("action"))).alias(f"__act_{p}")
-                                               for p in vals])
+
+    # One row per person and day: each measure's first result and first lab result.
+    days = df.where(reduce(lambda a, b: a | b, [v.isNotNull() for v in vals.values()])).groupBy(*by, date).agg(*[
+        F.min(F.when(cond, row)).alias(name) for p, v in vals.items()
+        for name, cond in ((f"__any_{p}", v.isNotNull()), (f"__lab_{p}", v.isNotNull() & lab))])
+
+    # Days on which a form value would be accepted: none accepted before, or more than gap_days ago.
+    def open_days(p: str) -> Column:
+        def step(acc, x):
+            free = acc["at"].isNull() | (F.datediff(x["t"], acc["at"]) > gap_days)
+            return F.struct(F.when(free | x[f"lab_{p}"], x["t"]).otherwise(acc["at"]).alias("at"),
+                            F.when(free, F.concat(acc["open"], F.array(x["t"]))).otherwise(acc["open"]).alias("open"))
+
+        start = F.struct(F.lit(None).cast("date").alias("at"), F.array().cast("array<date>").alias("open"))
+        return F.aggregate(F.filter("__days", lambda x: x[f"any_{p}"]), start, step)["open"].alias(f"__open_{p}")
+
+    item = F.struct(d.alias("t"), *[F.col(f"__{kind}_{p}").isNotNull().alias(f"{kind}_{p}") for p in vals for kind in ("any", "lab")])
+    opened = days.groupBy(*by).agg(F.array_sort(F.collect_list(item)).alias("__days")).select(*by, *map(open_days, vals))
+    days = days.join(opened, by).withColumns({f"__open_{p}": F.array_contains(f"__open_{p}", d) for p in vals})
+
+    # Action: 2 shift, 1 replace, 0 reject.
+    def action(p: str, v: Column) -> Column:
+        opens = F.col(f"__open_{p}") & (row == F.col(f"__any_{p}"))
+        form_before = F.col(f"__open_{p}") & (F.col(f"__any_{p}") != F.col(f"__lab_{p}"))
+        shifts = F.when(lab, (row == F.col(f"__lab_{p}")) & ~form_before).otherwise(opens)
+        return F.when(v.isNotNull(), F.when(shifts, 2).when(lab, 1).otherwise(0))
+
+    acted = df.join(days, [*by, date], "left").withColumns({f"__act_{p}": action(p, v) for p, v in vals.items()})
+    tl = stage(acted.select(*df.columns, *[f"__act_{p}" for p in vals]), "accepted")
 
     # State along the whole timeline.
-    tl = stage(df.join(actions, [*by, *key], "left"), "accepted")
     before, after = [], []
     for p, v in vals.items():
         act = F.col(f"__act_{p}")

@@ -374,8 +374,7 @@ def build_summary(packed: DataFrame, src: Sources, types=V.SUMMARY_TYPES, materi
         "tb_tx_start_date": (F.col("tb_action"), F.col("row_date")),
         "pcp_prophylaxis_start_date": (F.col("pcp_action"), F.col("row_date")),
     }, _chunk()), "episodes")
-    s = cut(last_two_results(s, PERSON, ROW_ORDER, ["encounter_id", "is_lab_row"],
-                             {"cd4": "cd4_value", "cd4_percent": "cd4_pct_value", "vl": "vl_value"},
+    s = cut(last_two_results(s, PERSON, ROW_ORDER, {"cd4": "cd4_value", "cd4_percent": "cd4_pct_value", "vl": "vl_value"},
                              "row_date", "is_lab_row", 30, _chunk(),
                              stage=(lambda df, name: cut(df, name)) if materialize else None), "labs")
     s = s.withColumns({

@@ -467,9 +467,9 @@ ROW_ORDER = ["row_time", "is_lab_row", "row_id"]
 
 def last_two_cd4(spark: SparkSession, source_dir: str, gap_days: int = 30) -> DataFrame:
     """Latest and prior accepted CD4 on each timeline row (lab results always count, form values by the gap rule)."""
-    tl = result_timeline(spark, source_dir, V.CD4)
     from carefold.operators.timeline import month_chunk
-    tl = last_two_results(tl, PERSON, ROW_ORDER, ["row_id", "is_lab_row"], {"cd4": "result"}, "row_date",
+    tl = write_table(spark, result_timeline(spark, source_dir, V.CD4), "cd4_timeline")
+    tl = last_two_results(tl, PERSON, ROW_ORDER, {"cd4": "result"}, "row_date",
                           "is_lab_row", gap_days, month_chunk("row_time"),
                           stage=lambda df, name: write_table(spark, df, f"cd4_{name}"))
     return tl.select("person_id", "row_id", "row_time", "is_lab_row", "cd4_1", "cd4_1_date", "cd4_2", "cd4_2_date")
