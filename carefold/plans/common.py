@@ -40,8 +40,8 @@ def encounters(spark: SparkSession, source_dir: str, types=None, live: bool = Tr
 
 
 def obs(spark: SparkSession, source_dir: str, concepts=None, columns=None, where: Column | None = None,
-        live: bool = True) -> DataFrame:
-    """Observations of some concepts (voided 0 unless ``live=False``)."""
+        live: bool = True, table: str = "obs") -> DataFrame:
+    """Observations of some concepts (voided 0 unless ``live=False``), from ``obs`` or a table like it."""
     cond = F.lit(True)
     if live:
         cond = cond & (F.col("voided") == 0)
@@ -49,7 +49,7 @@ def obs(spark: SparkSession, source_dir: str, concepts=None, columns=None, where
         cond = cond & F.col("concept_id").isin(list(concepts))
     if where is not None:
         cond = cond & where
-    df = read_table(spark, source_dir, "obs", where=cond)
+    df = read_table(spark, source_dir, table, where=cond)
     return df.select(*columns) if columns is not None else df
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # The clinical source tables a source folder holds.
 SOURCE_TABLES = (
     "obs", "encounter", "person", "person_name", "person_attribute", "patient_identifier",
-    "relationship", "locations", "encounter_type", "concept_name", "users",
+    "relationship", "locations", "encounter_type", "concept_name", "users", "form_obs", "mch_encounter",
 )
 
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("obs", "encounter", "person", "person_name", "person_attribute", "patient_identifier", "relationship",
-          "locations", "encounter_type", "concept_name", "users")
+          "locations", "encounter_type", "concept_name", "users", "form_obs", "mch_encounter")
 
 
 def data_dir(scale: str) -> str:
