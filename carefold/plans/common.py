@@ -96,9 +96,9 @@ def has(concept: int, answers=None) -> Column:
     return F.max(F.when(cond, True).otherwise(False))
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table.
+def saved_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None,
+                partition_by: list[str] | None = None) -> tuple[str, DataFrame]:
+    """Write ``df`` as Parquet; returns the new folder and the written table.
 
     Without ``out_dir`` a fresh folder under the session's shared checkpoint
     folder is used.  Reading the written files back cuts the lineage, so a
@@ -110,4 +110,10 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return path, spark.read.parquet(path)
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """The table that ``saved_table`` wrote."""
+    return saved_table(spark, df, name, out_dir, partition_by)[1]

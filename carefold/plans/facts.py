@@ -23,7 +23,7 @@ from carefold.operators.aggregates import count_of_counts, frequency_table
 from carefold.operators.quality import duplicate_rows
 from carefold.operators.relational import bounded_broadcast
 from carefold.operators.timeline import Scan, ordered_scan
-from carefold.plans.common import PERSON, VISIT_ORDER, encounters, owned_obs, visit_chunk
+from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, owned_obs, visit_chunk
 from carefold.plans.people import death_registry
 from carefold.sources.tables import read_table
 
@@ -775,3 +775,30 @@ FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e
 WHERE concept_id IN (1733, 9082, 1596, 6206, 1559)
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Adherence to treatment
+
+ALL_DOSES_TAKEN = 1163
+DOSE_QUESTIONS, MISSED_DOSES = (1164, 1719), 1490
+
+
+def adherence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether adherence was reported as perfect or imperfect, per person and day; a day may hold both."""
+    c = F.col("concept_id")
+    o = obs(spark, source_dir, (*DOSE_QUESTIONS, MISSED_DOSES),
+            ["encounter_id", "concept_id", "value_coded", "value_numeric", "obs_datetime"], table="form_obs")
+    reported = F.when(c == MISSED_DOSES, F.when(F.col("value_numeric") == 1, "imperfect")).when(
+        F.col("value_coded") == ALL_DOSES_TAKEN, "perfect").when(F.col("value_coded").isNotNull(), "imperfect")
+    o = o.withColumn("adherence", reported).where("adherence IS NOT NULL AND encounter_id IS NOT NULL")
+    return o.join(encounters(spark, source_dir, columns=("encounter_id", "patient_id")), "encounter_id").select(
+        "person_id", F.to_date("obs_datetime").alias("adherence_date"), "adherence").distinct()
+
+
+ADHERENCE_SQL = """
+SELECT DISTINCT patient_id AS person_id, obs_datetime::DATE AS adherence_date,
+  CASE WHEN concept_id <> 1490 AND value_coded = 1163 THEN 'perfect' ELSE 'imperfect' END AS adherence
+FROM form_obs o JOIN encounter e USING (encounter_id) WHERE o.voided = 0 AND e.voided = 0
+  AND (concept_id IN (1164, 1719) AND value_coded IS NOT NULL OR concept_id = 1490 AND value_numeric = 1)
+"""

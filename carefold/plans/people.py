@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from carefold import vocabulary as V
 from carefold.functions.scalars import digits_as_long, strip_all_space, whole_years
-from carefold.plans.common import encounters, obs, owned_obs
+from carefold.operators.graph import connected_components
+from carefold.plans.common import encounters, obs, owned_obs, write_table
 from carefold.sources.tables import read_table
 
 
@@ -365,3 +366,53 @@ SELECT e.encounter_id, e.patient_id AS person_id, e.encounter_type, CAST(e.encou
 FROM encounter e LEFT JOIN f USING (encounter_id) LEFT JOIN person p ON p.person_id = e.patient_id
 WHERE e.voided = 0 AND e.encounter_type IN (56, 57)
 """
+
+
+# ---------------------------------------------------------------------------
+# One id for several records of a person
+
+UNKNOWN_BIRTHDATE = "1900-01-01"
+
+
+def master_person_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every live person record with the smallest id among the records of the same person, and their number.
+
+    Records match by a shared identifier of one type, or by a shared name,
+    birth date and gender; matches chain.  Each record is linked to the smallest
+    id that holds the same key, so a key shared by many gives no pairs.
+    """
+    people = read_table(spark, source_dir, "person", ["person_id", "birthdate", "gender"], F.col("voided") == 0)
+    ids = read_table(spark, source_dir, "patient_identifier", where=F.col("voided") == 0).select(
+        F.col("patient_id").alias("person_id"), F.lit("identifier").alias("kind"),
+        F.array(F.col("identifier_type").cast("string"), F.upper(strip_all_space("identifier"))).alias("key"))
+    ids = ids.where("key[1] <> ''").join(people.select("person_id"), "person_id", "left_semi")
+    clean = lambda c: F.lower(F.trim(c))
+    names = read_table(spark, source_dir, "person_name", where=F.col("voided") == 0).select(
+        "person_id", clean("given_name").alias("given"), clean("family_name").alias("family"))
+    known = people.where(F.to_date("birthdate") != F.to_date(F.lit(UNKNOWN_BIRTHDATE)))
+    names = names.where("given <> '' AND family <> ''").join(known, "person_id").select(
+        "person_id", F.lit("name").alias("kind"), F.array("given", "family", F.to_date("birthdate").cast("string"),
+                                                          F.upper(F.trim("gender"))).alias("key"))
+    keys = write_table(spark, ids.unionByName(names).distinct(), "person-keys")
+    first = keys.groupBy("kind", "key").agg(F.min("person_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = keys.join(first, ["kind", "key"]).select("a", F.col("person_id").alias("b"))
+    groups = connected_components(spark, links).withColumnRenamed("node", "person_id")
+    out = people.select("person_id").join(groups, "person_id", "left").select(
+        "person_id", F.coalesce("root", "person_id").alias("master_id"))
+    return out.join(out.groupBy("master_id").agg(F.count(F.lit(1)).alias("group_size")), "master_id").select(
+        "person_id", "master_id", "group_size")
+
+
+MASTER_PERSON_INDEX_SQL = """
+WITH RECURSIVE p AS (SELECT * FROM person WHERE voided = 0),
+k AS (SELECT person_id, concat(identifier_type, '|', upper(regexp_replace(identifier, '\\s+', '', 'g'))) AS key
+  FROM patient_identifier i JOIN p ON p.person_id = i.patient_id
+  WHERE i.voided = 0 AND regexp_replace(identifier, '\\s+', '', 'g') <> ''
+  UNION SELECT person_id, concat_ws('|', 'name', lower(trim(given_name)), lower(trim(family_name)), birthdate, upper(trim(gender)))
+  FROM person_name n JOIN p USING (person_id) WHERE n.voided = 0 AND trim(given_name) <> '' AND trim(family_name) <> ''
+    AND birthdate IS NOT NULL AND birthdate <> DATE '1900-01-01'),
+e AS (SELECT DISTINCT x.person_id AS a, y.person_id AS b FROM k x JOIN k y USING (key)),
+r AS (SELECT person_id AS a, person_id AS b FROM p UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b),
+m AS (SELECT a AS person_id, min(b) AS master_id FROM r GROUP BY a)
+SELECT person_id, master_id, count(*) OVER (PARTITION BY master_id) AS group_size FROM m
+"""

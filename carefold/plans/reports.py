@@ -601,3 +601,39 @@ def site_hierarchy(spark: SparkSession, source_dir: str, mapping: DataFrame | No
     return j.select("location_id", "name", *[
         (F.coalesce(F.col(f"__{level}"), F.col("name")) if level in mapping.columns else F.col("name")).alias(level)
         for level in SITE_LEVELS])
+
+
+# ---------------------------------------------------------------------------
+# Express care and antenatal visits
+
+ANTENATAL_FORMS = (248, 249)
+STABLE_TYPE, HIGH_RISK_TYPE, ANTENATAL_TYPE, POSTNATAL_TYPE = 17, 19, 10, 47
+
+
+def express_care_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Express-care visits and antenatal and postnatal forms per person and month.
+
+    Express-care visits of one type on one day count once.
+    """
+    columns = ["patient_id", "encounter_type", "form_id", "encounter_datetime"]
+    t = F.col("encounter_type")
+    wanted = (F.col("voided") == 0) & (t.isin(STABLE_TYPE, HIGH_RISK_TYPE) | (
+        t.isin(ANTENATAL_TYPE, POSTNATAL_TYPE) & F.col("form_id").isin(*ANTENATAL_FORMS)))
+    v = read_table(spark, source_dir, "encounter", columns, wanted).unionByName(
+        read_table(spark, source_dir, "mch_encounter", columns, wanted))
+    days = v.groupBy(F.col("patient_id").alias("person_id"), F.to_date("encounter_datetime").alias("day"), "encounter_type").count()
+    n = F.when(t.isin(STABLE_TYPE, HIGH_RISK_TYPE), 1).otherwise(F.col("count"))
+    total = lambda kind: F.sum(F.when(t == kind, n).otherwise(0))
+    return days.groupBy("person_id", F.trunc("day", "month").alias("month")).agg(
+        total(STABLE_TYPE).alias("n_stable"), total(HIGH_RISK_TYPE).alias("n_high_risk"),
+        total(ANTENATAL_TYPE).alias("n_antenatal"), total(POSTNATAL_TYPE).alias("n_postnatal"))
+
+
+EXPRESS_CARE_VISITS_SQL = """
+WITH v AS (SELECT * FROM encounter WHERE voided = 0 UNION ALL SELECT * FROM mch_encounter WHERE voided = 0)
+SELECT patient_id AS person_id, date_trunc('month', encounter_datetime)::DATE AS month,
+  count(DISTINCT encounter_datetime::DATE) FILTER (encounter_type = 17) AS n_stable,
+  count(DISTINCT encounter_datetime::DATE) FILTER (encounter_type = 19) AS n_high_risk,
+  count(*) FILTER (encounter_type = 10) AS n_antenatal, count(*) FILTER (encounter_type = 47) AS n_postnatal
+FROM v WHERE encounter_type IN (17, 19) OR encounter_type IN (10, 47) AND form_id IN (248, 249) GROUP BY ALL
+"""

@@ -31,7 +31,7 @@ from carefold.operators.incremental import changed_since, rebuild_entities, rewi
 from carefold.operators.relational import bounded_broadcast
 from carefold.operators.results import last_two_results
 from carefold.operators.timeline import Scan, episode_starts, month_chunk, ordered_scan
-from carefold.plans.common import write_table
+from carefold.plans.common import saved_table, write_table
 from carefold.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2016, 6, 15)
@@ -626,19 +626,17 @@ def refresh_all(spark: SparkSession, source_dir: str, out_dir: str | None = None
     def step(name: str, build) -> DataFrame:
         started = dt.datetime.now()
         t0 = time.monotonic()
-        table = build()
-        rows = table.count()
-        log.append((name, table.inputFiles()[0].rsplit("/", 1)[0] if table.inputFiles() else "", rows, started,
-                    round(time.monotonic() - t0, 3)))
+        path, table = build()
+        log.append((name, path, table.count(), started, round(time.monotonic() - t0, 3)))
         return table
 
-    packed = step("flat_obs", lambda: write_table(spark, pack_visits(src), "flat_obs", out_dir))
-    summary = step("flat_hiv_summary", lambda: write_table(spark, build_summary(packed, src), "hiv_summary", out_dir))
-    step("flat_labs_and_imaging", lambda: write_table(spark, labs_table(packed, src), "labs_and_imaging", out_dir))
-    step("flat_vitals", lambda: write_table(spark, vitals_frame(packed), "vitals", out_dir))
-    step("derived_encounter", lambda: write_table(spark, derived_encounter_frame(spark, source_dir),
+    packed = step("flat_obs", lambda: saved_table(spark, pack_visits(src), "flat_obs", out_dir))
+    summary = step("flat_hiv_summary", lambda: saved_table(spark, build_summary(packed, src), "hiv_summary", out_dir))
+    step("flat_labs_and_imaging", lambda: saved_table(spark, labs_table(packed, src), "labs_and_imaging", out_dir))
+    step("flat_vitals", lambda: saved_table(spark, vitals_frame(packed), "vitals", out_dir))
+    step("derived_encounter", lambda: saved_table(spark, derived_encounter_frame(spark, source_dir),
                                                   "derived_encounter", out_dir))
-    step("flat_defaulters", lambda: write_table(spark, defaulters(summary, src, as_of), "defaulters", out_dir))
+    step("flat_defaulters", lambda: saved_table(spark, defaulters(summary, src, as_of), "defaulters", out_dir))
     return spark.createDataFrame(log, "table_name string, path string, n_rows bigint, date_updated timestamp_ntz, "
                                       "seconds double")
 

@@ -17,7 +17,9 @@ from carefold.functions.scalars import whole_months, whole_years
 from carefold.operators.eav import FlatColumn as C
 from carefold.operators.eav import pivot_obs, spec_concepts, spec_slots
 from carefold.operators.relational import lower_median
-from carefold.operators.timeline import Scan, episode_starts, gap_episodes, month_chunk, ordered_scan, recent_mode
+from carefold.operators.timeline import (
+    Scan, episode_starts, gap_episodes, last_n_changes, month_chunk, ordered_scan, recent_mode,
+)
 from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, owned_obs, visit_chunk, write_table
 from carefold.plans.summary import Sources, pack_visits, pregnancy_state, row_facts
 from carefold.plans.timelines import arv_regimen_timeline
@@ -429,6 +431,14 @@ def pregnancy_edd(spark: SparkSession, source_dir: str) -> DataFrame:
                     "first_evidence_patient_pregnant", "edd")
 
 
+def pregnancy_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last three different expected delivery dates along each woman's visits, ``edd_1`` the latest."""
+    visits = write_table(spark, pregnancy_edd(spark, source_dir), "pregnancy_edd")
+    order = [*VISIT_ORDER, "is_lab_row"]
+    return last_n_changes(visits, PERSON, order, "edd", 3, "edd_", visit_chunk()).select(
+        "person_id", "encounter_id", "encounter_datetime", "encounter_type", "is_lab_row", "edd_1", "edd_2", "edd_3")
+
+
 PREGNANCY_EVIDENCE = [C("lmp", 1836, "value_datetime"), C("stated_edd", 5596, "value_datetime"),
                       C("weeks", 1279, "value_numeric"), C("months", 5992, "value_numeric"),
                       C("fundal_height", 1855, "value_numeric"),
