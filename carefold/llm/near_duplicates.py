@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.llm.groups import connected_components, each_group, in_block_pairs
+from carefold.llm.groups import each_group, in_block_pairs
+from carefold.operators.graph import connected_components
 from carefold.plans.common import write_table
 from carefold.sources.tables import read_table
 
