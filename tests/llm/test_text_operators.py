@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -141,6 +142,22 @@ def test_licences_in_other_spellings(spark):
         (1, 0, "MIT"), (1, 2, "MIT"), (2, 2, "LicenseRef-all-rights-reserved")]
 
 
+def test_full_licences_and_wrapped_headers(spark):
+    known = licenses.known_notices()
+    body = lambda license, start: next(t.strip() for name, t in known if name == license and t.strip().startswith(start))
+    mit, apache = body("MIT", "Permission is"), body("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the")
+    narrow = lambda t, mark="": "\n".join(mark + x for part in re.split(r"\n\s*\n", t) for x in [*textwrap.wrap(part, 33, break_long_words=False), ""])
+    rows = [(1, f"MIT License\n\nCopyright (c) 2020 A. Person\n\n{narrow(mit)}"), (2, f"#!/bin/sh\n{narrow(apache, '# ')}\necho"),
+            (3, "About\nMIT License"), (4, f"# Tool\n\nIt helps.\n\n{mit}\n\nThanks!"), (5, mit[:-30]), (None, "Released under\nthe MIT License.")]
+    rows += [(10 + i, narrow(t)) for i, (name, t) in enumerate(known) if name in ("BSD-3-Clause", "MPL-2.0")]
+    rows += [(10 + i, t.upper().replace("\n", "\n// ")) for i, (name, t) in enumerate(known) if name in ("GPL-3.0-only", "Apache-2.0")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r) for r in licenses.license_matches(df, spark.createDataFrame(known, "license string, text string")).collect()}
+    assert {r for r in got if (r[0] or 0) < 10} == {
+        (1, 0, "MIT"), (1, 1, "MIT"), (2, 2, "Apache-2.0"), (3, 2, "MIT"), (4, 5, "MIT"), (None, 0, "MIT"), (None, 1, "MIT")}
+    assert {(10 + i, 0, name) for i, (name, _) in enumerate(known) if 10 + i in dict(rows)} <= got
+
+
 def test_neighbours_reach_recall(spark):
     x = np.random.default_rng(1).normal(size=(3000, 32))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(5001, None), (5002, [0.0] * 32), (5003, [float("nan")] * 32)]
