@@ -26,10 +26,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; repeated rows of that id count once."""
-    groups = near_duplicates.near_duplicates(spark, docs)
-    first = groups.where("doc_id = group_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates.
+
+    Rows are told apart by a hash of id and text, as ids may be missing or shared by different texts.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64(F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit("")), "text"))
+    groups = near_duplicates.near_duplicates(spark, keyed.select(F.col("__key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = group_id").select(F.col("doc_id").alias("__key")).distinct()
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
