@@ -1,15 +1,17 @@
 """Packing documents into sequences of a fixed number of tokens, best fit decreasing.
 
-A document longer than a window is first cut into full windows.  What is left
-of each document goes, longest first, into the open window with the least room
-that still holds it.  A segment tree over the remaining room finds that window
-in a few steps.  Blocks of documents are packed independently of each other.
+A document longer than a window is first cut into full windows, each a sequence
+of its own.  What is left of each document goes, longest first, into the open
+window with the least room that still holds it.  A segment tree over the
+remaining room finds that window in a few steps.  Blocks of such rests are
+packed independently of each other.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from carefold.llm.groups import each_group
 from carefold.llm.tokens import encoder
 from carefold.sources.tables import read_table
 
-BLOCK = 4096  # documents packed together
+BLOCK = 4096  # rests of documents packed together, and pieces held before they are passed on
 
 
 class OpenWindows:
@@ -60,6 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, text: str = "text", window
 
     ``ids`` holds little-endian unsigned 32-bit integers.  A null text is an empty one.
     """
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, last = encoder(tokenizer_dir).encode, end.to_bytes(4, "little")
         for batch in batches:
@@ -68,7 +72,10 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, text: str = "text", window
                 ids = encode(t) + last
                 out += [(doc_id, i // 4, min(window, (len(ids) - i) // 4), len(ids) // 4, ids[i:i + 4 * window])
                         for i in range(0, len(ids), 4 * window)]
-            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                if len(out) >= BLOCK:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
 
     return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -77,14 +84,24 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, text: str = "text", window
 def packed(pieces: DataFrame, documents: int, window: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``window``.
 
-    ``documents`` sets the number of blocks.  Rows are dealt into them in turn,
-    so equal rows and ids do not meet in one block.  Pieces of a sequence follow
-    each other from offset 0 without a gap.
+    ``documents``, each with one shorter piece at most, sets the number of
+    blocks.  Shorter pieces are dealt into them by a hash of their position, so
+    equal rows and ids do not gather in one block.  Pieces of a sequence follow
+    each other from offset 0 without a gap.  Full windows are in no block; their
+    sequences have negative ids.
     """
     blocks = -(-max(documents, 1) // BLOCK)
-    dealt = pieces.withColumn("g", F.pmod(F.monotonically_increasing_id(), F.lit(blocks)))
+    position = F.monotonically_increasing_id()
+    dealt = pieces.withColumn("g", F.when(F.col("length") == window, -1 - position).otherwise(F.pmod(F.xxhash64(position), F.lit(blocks))))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batches = iter(batches)
+        for batch in batches:  # full windows come first
+            full = batch["g"] < 0
+            yield batch[full].drop(columns="g").assign(sequence_id=batch["g"][full], offset=0)
+            if not full.all():
+                batches = chain([batch[~full]], batches)
+                break
         for rows in each_group(batches, "g"):
             windows, sequence, offset, used = OpenWindows(window), [], [], 0
             for length in rows["length"].tolist():
