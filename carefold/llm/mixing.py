@@ -70,8 +70,11 @@ def pivot(share: np.ndarray, size: np.ndarray, random: np.random.Generator) -> i
     return held
 
 
-def rounded(spark: SparkSession, items: DataFrame, seed: int = 1) -> DataFrame:
-    """``key, share`` for rows of ``key, source, size, share, bucket``: at most one share of a source stays fractional."""
+def rounded(spark: SparkSession, items: DataFrame, seed: int = 1, whole: bool = False) -> DataFrame:
+    """``key, share`` for rows of ``key, source, size, share, bucket``: at most one share of a source stays fractional.
+
+    With ``whole`` that one becomes 1 with its fraction as probability, and else 0.
+    """
     def once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in each_group(batches, "g"):
             share = rows["share"].to_numpy(copy=True)
@@ -88,16 +91,21 @@ def rounded(spark: SparkSession, items: DataFrame, seed: int = 1) -> DataFrame:
         if items.where("bucket > 0").isEmpty():
             alone = items.groupBy("source").count().where("count > 1").isEmpty()
             if alone:
+                if whole:
+                    draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+                    items = items.withColumn("share", F.when(draw < F.col("share"), 1.0).otherwise(0.0))
                 return done.union(items.select("key", "share"))
         items = items.withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
 
 
 def with_takes(spark: SparkSession, docs: DataFrame, text: str = "text", weights: tuple[float, ...] = (5, 2, 1),
-               share: float = 1.5, most: float = 2.0) -> DataFrame:
+               share: float = 1.5, most: float = 2.0, whole: bool = False) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target`` and ``taken``: how many words the mix takes of each document.
 
     ``taken`` is a whole number of copies, but for one document of each source,
-    of which the mix takes a part so that the source meets its target.  Rows with
+    of which the mix takes a part so that the source meets its target.  With
+    ``whole`` a draw takes that document entirely or not, so that no text is cut
+    and the source meets its target on average.  Rows with
     the same id, source and text are treated alike.  Texts without words are not
     taken.  The result depends on the rows and parameters only, not on their order.
     """
@@ -113,7 +121,7 @@ def with_takes(spark: SparkSession, docs: DataFrame, text: str = "text", weights
         F.col("__key").alias("key"), "source", (F.col("one") * F.col("n")).cast("double").alias("size"),
         (ratio - F.floor(ratio)).alias("share"),
         F.pmod(F.col("__key"), F.ceil(F.col("items") / GROUP)).alias("bucket"))
-    shares = rounded(spark, open_items).withColumnRenamed("key", "__key")
+    shares = rounded(spark, open_items, whole=whole).withColumnRenamed("key", "__key")
     out = docs.join(shares, "__key", "left").join(targets, mine, "left")
     taken = F.floor(ratio) * F.col("size") + F.round(F.coalesce("share", F.lit(0.0)) * F.col("size"))
     return out.withColumn("taken", taken.cast("long")).drop("__key", "__source", "share", "items")
@@ -122,7 +130,7 @@ def with_takes(spark: SparkSession, docs: DataFrame, text: str = "text", weights
 def mixed_documents(spark: SparkSession, docs: DataFrame, text: str = "text", **parameters) -> DataFrame:
     """The mix itself: each document as often as the mix takes it, with the columns of ``docs``.
 
-    A part of a document is its first words, joined by single spaces.
+    A part of a document is its first words, joined by single spaces; with ``whole`` there are no parts.
     """
     rows = with_takes(spark, docs, text, **parameters).where("taken > 0")
     rows = rows.withColumn("__part", F.explode(F.concat(

@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the proportions of their sources' weights, repeated where a source is short."""
-    return mixing.mixed_documents(spark, docs)
+    """Whole documents in the proportions of their sources' weights, repeated where a source is short."""
+    return mixing.mixed_documents(spark, docs, whole=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
