@@ -96,16 +96,25 @@ def vector() -> dict[str, Column]:
             "v_lines": share("n_dup_lines", "n_lines"), "v_capitals": share("n_capitals", "word_chars")}
 
 
-def with_groups(docs: DataFrame, least: int) -> DataFrame:
-    """Add ``group``: language and source; languages alone, then all documents, where fewer than ``least`` share one."""
+def with_groups(spark: SparkSession, docs: DataFrame, least: int) -> DataFrame:
+    """Add ``group``, whose estimate judges a row, and ``fits``, the groups whose estimates the row's vector enters.
+
+    A group is a language and source of which at least ``least`` rows pass the
+    minimum rules, else the whole language if it has as many, else all documents.
+    """
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null"))
     docs = docs.withColumns({"__l": name("lang"), "__s": name("source")})
-    sizes = docs.groupBy("__l", "__s").count()
-    rare = sizes.where(F.col("count") < least).groupBy("__l").agg(F.sum("count").alias("rare"))
-    sizes = sizes.join(rare, "__l", "left").select("__l", "__s", F.when(F.col("count") >= least, F.struct("__l", "__s"))
-        .when(F.col("rare") >= least, F.struct("__l", F.lit("rare").alias("__s")))
-        .otherwise(F.struct(F.lit("rare").alias("__l"), F.lit("rare").alias("__s"))).alias("group"))
-    return docs.join(sizes, ["__l", "__s"], "left").drop("__l", "__s")
+    sizes = write_table(spark, docs.groupBy("__l", "__s").agg(F.count_if(~F.col("base_failed")).alias("n")), "quality-sizes")
+    languages = sizes.groupBy("__l").agg(F.sum("n").alias("of_language"), F.min("n").alias("fewest"))
+    short = languages.agg((F.min("of_language") < least).alias("any_short"))
+    own, language, everything = F.struct("__l", "__s"), F.struct("__l", F.lit("all").alias("__s")), F.struct(
+        F.lit("all").alias("__l"), F.lit("all").alias("__s"))
+    enough, many = F.col("n") >= least, F.col("of_language") >= least
+    groups = sizes.join(languages, "__l").crossJoin(F.broadcast(short)).select(
+        "__l", "__s", F.when(enough, own).when(many, language).otherwise(everything).alias("group"),
+        F.array_compact(F.array(F.when(enough, own), F.when(many & (F.col("fewest") < least), language),
+                                F.when(F.col("any_short"), everything))).alias("fits"))
+    return docs.join(write_table(spark, groups, "quality-groups"), ["__l", "__s"], "left").drop("__l", "__s")
 
 
 def moments(weight: Column | None = None) -> list[Column]:
@@ -174,16 +183,17 @@ def with_verdict(spark: SparkSession, docs: DataFrame, least: int = 50, furthest
     their own.  The rows are written once, so the statistics are computed once.  Estimates come from the documents that pass the
     minimum rules.  ``kept`` is false for a failed minimum rule or a squared
     distance above ``furthest``; the statistics have longer tails than a normal
-    distribution, so that bound lies well above its usual quantiles.  Where fewer
-    than ``least`` documents remain even over all languages, only the minimum
-    rules decide.
+    distribution, so that bound lies well above its usual quantiles.  Sources and
+    languages with fewer than ``least`` such documents are judged by the estimate
+    of the whole language or of all documents, so every row has a distance
+    unless no document passes the minimum rules.
     """
-    own = with_groups(write_table(spark, docs.withColumns(vector()), "quality-statistics"), least)
-    fit = write_table(spark, own.where(~F.col("base_failed")).select("group", *V), "quality-vectors")
-    estimates = robust_estimates(spark, fit).where(F.col("n") >= least // 2).drop("n", "start", "logdet")
+    own = with_groups(spark, write_table(spark, docs.withColumns(vector()), "quality-statistics"), least)
+    fit = write_table(spark, own.where(~F.col("base_failed")).select(F.explode("fits").alias("group"), *V), "quality-vectors")
+    estimates = robust_estimates(spark, fit).drop("n", "start", "logdet")
     out = own.join(estimates, "group", "left").withColumn("distance", distance())
     return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= furthest, F.lit(True))).drop(
-        "group", *V, *[c for c in estimates.columns if c != "group"])
+        "group", "fits", *V, *[c for c in estimates.columns if c != "group"])
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
