@@ -57,8 +57,14 @@ def repeated_words(words: Column) -> Column:
         position = lambda x: x.bitwiseAND((1 << 22) - 1).cast("int")
         same = lambda x, y: F.coalesce(F.get(h, position(x)) == F.get(h, position(y)), F.lit(False))
         ordered = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(-1 << 22).bitwiseOR(i.cast("long"))))
-        return let(ordered, lambda s: F.sort_array(F.transform(
+        packed = let(ordered, lambda s: F.sort_array(F.transform(
             F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1))), position)))
+        # More positions than the long has room for.
+        equal = lambda x, y: F.coalesce(x["h"] == y["h"], F.lit(False))
+        pairs = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        wide = let(pairs, lambda s: F.sort_array(F.transform(
+            F.filter(s, lambda x, i: equal(x, F.get(s, i - 1)) | equal(x, F.get(s, i + 1))), lambda x: x["i"])))
+        return F.when(F.size(h) > 1 << 22, wide).otherwise(packed)
 
     def covered(first: Column) -> Column:
         zero = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from carefold.llm import quality
 
 
@@ -18,3 +20,9 @@ def test_small_and_poor_sources_are_judged_too(spark):
     assert len(got) == len(rows) and all(g.distance is not None for g in got)
     assert [g.text for g in got if not g.base_failed and g.text.startswith(odd) and g.kept] == []
     assert sum(g.kept for g in got) >= 0.97 * 215
+
+
+def test_repeats_late_in_a_very_long_text(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit((1 << 22) + 100)), lambda i: i.cast("string"))
+    row = spark.range(1).select(F.concat(words, F.slice(words, 1, 8)).alias("w")).select(quality.repeated_words(F.col("w")).alias("n"))
+    assert row.first().n == 16
