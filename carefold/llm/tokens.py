@@ -10,7 +10,11 @@ from functools import cache
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY, SAME_VOCABULARY = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+#: The vocabulary's special token, which its string in a text stands for, and its id.
+MARK, MARK_ID = "<|endoftext|>", 50256
+#: White space in one run that the fast encoder may be given; it gives up on some hundred thousand.
+LONGEST_RUN = 10_000
 #: Words whose ids a worker remembers.
 REMEMBERED = 600_000
 
@@ -28,7 +32,10 @@ class Encoder(dict):
         with open(os.path.join(folder, VOCABULARY), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.whole = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
         self.runs = re.compile(f"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]$")
+        self.long_run = re.compile(f"[{SPACE}]{{{LONGEST_RUN}}}")
+        self.folder, self.patient = folder, None
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -37,14 +44,37 @@ class Encoder(dict):
         return ids
 
     def plain(self, text: str) -> bytes:
+        if len(text) >= LONGEST_RUN and self.long_run.search(text):
+            return array.array("I", self.any_length(text)).tobytes()
         return array.array("I", self.whole(text)).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
+    def any_length(self, text: str) -> list[int]:
+        """The same ids from a slower encoder that takes white space of any length."""
+        if self.patient is None:
+            from tokenizers import Tokenizer
+            self.patient = Tokenizer.from_file(os.path.join(self.folder, SAME_VOCABULARY))
+            self.patient.encode_special_tokens = True
+        return self.patient.encode(text, add_special_tokens=False).ids
+
+    def ordinary(self, text: str | None) -> bytes:
+        """The ids where special strings are text like any other."""
         if not text or self.runs.search(text):
             return self.plain(text or "")
         first, *rest = text.split(" ")
         return self.plain(first) + b"".join(map(self.__getitem__, rest))
 
+    def after_space(self, text: str) -> bytes:
+        """The ids of a space and the text, special strings being text like any other."""
+        if not text or self.runs.search(text):
+            return self.plain(" " + text)
+        return b"".join(map(self.__getitem__, text.split(" ")))
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids where the special token's string stands for that token."""
+        if text and MARK in text:
+            return MARK_ID.to_bytes(4, "little").join(map(self.ordinary, text.split(MARK)))
+        return self.ordinary(text)
+
 
 @cache
 def encoder(folder: str) -> Encoder:

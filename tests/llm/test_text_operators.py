@@ -82,7 +82,8 @@ def test_packing_keeps_every_token(spark, docs):
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
+    odd = [(200, "a <|endoftext|> b <|endoftext|><|endoftext|>"), (201, " " * 1_000_000 + "x\n\n" + "\u3000" * 20_000)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
     rows = packing.packed_documents(spark, docs).collect()
     whole, filled = Counter(), {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
