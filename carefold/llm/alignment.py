@@ -31,9 +31,9 @@ from carefold.sources.tables import read_table
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 #: Characters of text that are aligned at a time; a longer text is a chunk of its own.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 #: Words whose pieces a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 ALIGNED = "doc_id long, chunk long, n_a long, n_b long, n_links long, groups string, a array<int>, b array<int>"
 
 
