@@ -5,15 +5,17 @@
    give every token's end in its document; a hash join on document and end
    links the tokens of both sides that end together.
 2. Documents lie in chunks of bounded size.  Each chunk counts its linked id
-   pairs; Spark adds these partial counts up.
-3. Every chunk gets the counts of its own pairs back, so what is shuffled grows
-   with the distinct pairs of chunks, not with the tokens.
+   pairs, and its links name a pair by its place among them.  Spark adds these
+   partial counts up.
+3. Every chunk gets the totals of its own pairs back and sums them by document.
 """
 
 from __future__ import annotations
 
+import array
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,10 +33,10 @@ from carefold.sources.tables import read_table
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 #: Characters of text that are aligned at a time; a longer text is a chunk of its own.
-CHUNK = 1_000_000
-#: Words whose pieces a worker remembers.
+CHUNK = 500_000
+#: Words whose ids a worker remembers for each vocabulary.
 REMEMBERED = 300_000
-ALIGNED = "doc_id long, chunk long, n_a long, n_b long, n_links long, groups string, a array<int>, b array<int>"
+ALIGNED = "doc_id long, chunk long, n_a long, n_b long, n_links long, groups string, links binary, pairs array<struct<a:int,b:int,n:long>>"
 
 
 class PieceEncoder(dict):
@@ -58,7 +60,7 @@ class PieceEncoder(dict):
         return ids
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.model.encode(text), "<u4").tobytes()
+        return array.array("I", self.model.encode(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not self.by_word or re.search("  |^ | $", text):
@@ -98,7 +100,7 @@ def id_lists(coded: list[bytes]) -> pa.ListArray:
 @cache
 def sides(folder: str) -> tuple[Side, Side]:
     """Both vocabularies, once for each Python worker."""
-    a, b = encoder(folder), PieceEncoder(os.path.join(folder, PIECES))
+    a, b = encoder(folder, REMEMBERED), PieceEncoder(os.path.join(folder, PIECES))
     return Side(a.after_space, a.tokens), Side(b.encode, b.tokens)
 
 
@@ -108,9 +110,10 @@ def parted(values: pa.Array, cuts: np.ndarray, separator: str) -> pa.Array:
 
 
 def aligned(texts: list[str | None], a: Side, b: Side) -> dict[str, pa.Array]:
-    """For each text its numbers of tokens and links, its groups of tokens and the linked ids.
+    """For each text its numbers of tokens and links, its groups of tokens and its links.
 
     A token has at least one byte, so one token of each side ends at a common end.
+    The first text's row also holds the linked pairs of all texts with their counts.
     """
     whole = [(" " + t).encode() if t else b"" for t in texts]
     ids_a, ids_b = a.ids(texts, whole), b.ids(texts, whole)
@@ -121,17 +124,24 @@ def aligned(texts: list[str | None], a: Side, b: Side) -> dict[str, pa.Array]:
     in_docs = np.searchsorted(links["doc"].to_numpy(), np.arange(len(texts) + 1))
     groups = [parted(side.names.take(pc.list_flatten(ids)), np.append(0, links[at].to_numpy() + 1), ",")
               for side, ids, at in ((a, ids_a, "at"), (b, ids_b, "at_b"))]
-    linked = [pa.ListArray.from_arrays(pa.array(in_docs, pa.int32()), links[c].combine_chunks()) for c in ("id", "id_b")]
+    place = pc.add(pc.shift_left(pc.cast(links["id"], pa.int64()), 32), links["id_b"]).combine_chunks().dictionary_encode()
+    known, counted = place.dictionary.to_numpy(), pa.table({"place": place.indices}).group_by("place", use_threads=False).aggregate([([], "count_all")])
+    pairs = pa.StructArray.from_arrays([pa.array((known >> 32).astype(np.int32)), pa.array(known.astype(np.int32)),
+                                        counted.sort_by("place")["count_all"].combine_chunks()], ["a", "b", "n"])
+    places = place.indices.to_numpy().astype("<u4")
     return {"n_a": pc.list_value_length(ids_a), "n_b": pc.list_value_length(ids_b), "n_links": np.diff(in_docs),
-            "groups": parted(pc.binary_join_element_wise(*groups, "|"), in_docs, ";"), "a": linked[0], "b": linked[1]}
+            "groups": parted(pc.binary_join_element_wise(*groups, "|"), in_docs, ";"),
+            "links": [zlib.compress(places[i:j].tobytes(), 1) for i, j in zip(in_docs, in_docs[1:])],
+            "pairs": pa.ListArray.from_arrays(pa.array([0, *[len(known)] * len(texts)], pa.int32()), pairs)}
 
 
 def aligned_documents(docs: DataFrame, tokenizer_dir: str, text: str = "text") -> DataFrame:
-    """One row for each row of ``docs`` with its linked ids ``a`` and ``b`` and its ``groups``, such as ``5,17|9;3|4,8``.
+    """One row for each row of ``docs`` with its ``groups`` of tokens, such as ``5,17|9;3|4,8``, and its links.
 
     Groups end where tokens of both sides end.  Texts that are null, empty or
     not given back by a vocabulary byte for byte have no tokens.  ``chunk``
-    names the bounded run of rows that were aligned together.
+    names the bounded run of rows that were aligned together.  ``links`` holds
+    compressed 32-bit places among the ``pairs`` of the chunk, which one of its rows lists.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, chunk = sides(tokenizer_dir), TaskContext.get().partitionId() << 32
@@ -147,29 +157,13 @@ def aligned_documents(docs: DataFrame, tokenizer_dir: str, text: str = "text") -
     return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(align, ALIGNED)
 
 
-def pairs_of(lists: pa.Table) -> pa.Table:
-    """``doc, a, b`` of every link; ``doc`` is the row."""
-    a, b = (lists[c].combine_chunks() for c in "ab")
-    return pa.table({"doc": pc.list_parent_indices(a), "a": pc.list_flatten(a), "b": pc.list_flatten(b)})
-
-
-def chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of linked id pairs, by chunk."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        pairs = pairs_of(rows)
-        pairs = pairs.append_column("chunk", rows["chunk"].take(pairs["doc"]))
-        yield from pairs.group_by(["chunk", "a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(
-            ["chunk", "a", "b", "n"]).to_batches()
-
-
 def link_sums(docs: pa.Table, known: pa.Table) -> pa.Table:
-    """Each document's links with their pairs' counts over all documents."""
-    found = pairs_of(docs).join(known.select(["a", "b", "total", "best"]), ["a", "b"], use_threads=False)
-    sums = found.group_by("doc", use_threads=False).aggregate([("total", "sum"), ("best", "sum")])
-    out = np.zeros((2, len(docs)), np.int64)
-    out[:, sums["doc"].to_numpy()] = sums["total_sum"].to_numpy(), sums["best_sum"].to_numpy()
-    return docs.drop_columns(["chunk", "a", "b"]).append_column("n_best", pa.array(out[1])).append_column("count_sum", pa.array(out[0]))
+    """Sums over each document's links of what is known of the chunk's pairs."""
+    pairs = np.zeros((2, len(known)), np.int64)
+    pairs[:, known["place"].to_numpy()] = known["best"].to_numpy(), known["total"].to_numpy()
+    sums = [pairs[:, np.frombuffer(zlib.decompress(x), "<u4")].sum(1) for x in docs["links"].to_pylist()]
+    best, total = np.array(sums, np.int64).reshape(-1, 2).T
+    return docs.drop_columns(["chunk", "links"]).append_column("n_best", pa.array(best)).append_column("count_sum", pa.array(total))
 
 
 def alignment_counts(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, text: str = "text") -> DataFrame:
@@ -183,11 +177,11 @@ def alignment_counts(spark: SparkSession, docs: DataFrame, tokenizer_dir: str |
     rows = aligned_documents(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], text)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     rows = write_table(spark, rows.withColumn("groups_sha256", digest).drop("groups"), "aligned")
-    parts = write_table(spark, rows.select("chunk", "a", "b").mapInArrow(chunk_counts, "chunk long, a int, b int, n long"), "pairs")
+    parts = rows.select(F.col("chunk").alias("of_chunk"), F.posexplode("pairs").alias("place", "pair")).select("of_chunk", "place", "pair.*")
     totals = parts.groupBy("a", "b").agg(F.sum("n").alias("total")).withColumn(
-        "best", (F.col("total") == F.max("total").over(Window.partitionBy("b"))).cast("int"))
-    known = parts.select("chunk", "a", "b").distinct().join(totals, ["a", "b"])
-    return rows.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+        "best", (F.col("total") == F.max("total").over(Window.partitionBy("b"))).cast("long"))
+    known = parts.join(totals, ["a", "b"]).select("of_chunk", "place", "total", "best")
+    return rows.drop("pairs").groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(
         link_sums, "doc_id long, n_a long, n_b long, n_links long, groups_sha256 string, n_best long, count_sum long")
 
 

@@ -26,7 +26,7 @@ class Encoder(dict):
     encoded one by one unless white space comes in runs.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, remembered: int = REMEMBERED):
         import tiktoken
 
         with open(os.path.join(folder, VOCABULARY), "rb") as f:
@@ -35,10 +35,10 @@ class Encoder(dict):
         self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
         self.runs = re.compile(f"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]$")
         self.long_run = re.compile(f"[{SPACE}]{{{LONGEST_RUN}}}")
-        self.folder, self.patient = folder, None
+        self.folder, self.patient, self.remembered = folder, None, remembered
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.remembered:
             self.clear()
         self[word] = ids = self.plain(" " + word)
         return ids
@@ -77,6 +77,6 @@ class Encoder(dict):
 
 
 @cache
-def encoder(folder: str) -> Encoder:
+def encoder(folder: str, remembered: int = REMEMBERED) -> Encoder:
     """One encoder for each Python worker."""
-    return Encoder(folder)
+    return Encoder(folder, remembered)
