@@ -35,19 +35,3 @@ def live_at(t) -> Column:
     """A row is live at ``t``: created by then and not voided by then (a void without a date is final)."""
     voided_by_t = (F.col("voided") == 1) & (F.col("date_voided").isNull() | (F.col("date_voided") <= F.lit(t)))
     return (F.col("date_created") <= F.lit(t)) & ~voided_by_t
-
-
-def upsert(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Replace-into: incoming rows win over target rows with the same key."""
-    return target.join(rows.select(*key), key, "left_anti").unionByName(rows)
-
-
-def insert_missing(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Insert-ignore: existing rows win; incoming duplicates are reduced to one."""
-    fresh = rows.dropDuplicates(key).join(target.select(*key), key, "left_anti")
-    return target.unionByName(fresh)
-
-
-def rebuild_entities(target: DataFrame, dirty: DataFrame, rebuilt: DataFrame, key: str = "person_id") -> DataFrame:
-    """Replace the whole history of each dirty entity: keep clean entities' rows, add the rebuilt rows."""
-    return target.join(dirty.select(key), key, "left_anti").unionByName(rebuilt)

@@ -21,17 +21,20 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold import vocabulary as V
 from carefold.functions.scalars import true_or_null
-from carefold.operators.incremental import changed_since, rebuild_entities, rewind
+from carefold.operators.incremental import changed_since, rewind
 from carefold.operators.relational import bounded_broadcast
 from carefold.operators.results import last_two_results
+from carefold.operators.stored import StoredTable
 from carefold.operators.timeline import Scan, episode_starts, month_chunk, ordered_scan
 from carefold.plans.common import saved_table, write_table
+from carefold.session import checkpoint_dir
 from carefold.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2016, 6, 15)
@@ -434,20 +437,28 @@ def restrict(src: Sources, people: DataFrame) -> Sources:
                    src.person_name, src.patient_identifier, src.encounter_type)
 
 
-def refresh_summary(current: DataFrame, src: Sources, since, until=None) -> DataFrame:
-    """Recompute the whole history of every person touched since ``since``; others keep their rows."""
+def stored_by_person(spark: SparkSession, rows: DataFrame, name: str, out_dir: str | None = None) -> StoredTable:
+    """A new table in parts by person that holds ``rows``."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    table = StoredTable(f"{(out_dir or f'{checkpoint_dir(spark)}/tables').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}", schema, "person_id")
+    rows = write_table(spark, rows, f"{name}_rows", out_dir)
+    table.upsert(rows)
+    return table
+
+
+def refresh_summary(table: StoredTable, src: Sources, since, until=None) -> None:
+    """Recompute the whole history of every person touched since ``since``; parts without such people keep their files."""
     dirty = changed_people(src, since, until)
     mine = restrict(src, dirty)
-    rebuilt = build_summary(pack_visits(mine), mine)
-    return rebuild_entities(current, dirty, rebuilt)
+    table.replace(dirty, build_summary(pack_visits(mine), mine))
 
 
-def refresh_packed(current: DataFrame, src: Sources, since, until=None) -> DataFrame:
+def refresh_packed(table: StoredTable, src: Sources, since, until=None) -> None:
     """Bring packed visits up to date: rows of every person touched since ``since`` are retracted and re-packed
-    from all their live obs (late, new and voided rows alike); everyone else keeps their rows.
+    from all their live obs (late, new and voided rows alike); parts without such people keep their files.
     """
     dirty = changed_people(src, since, until)
-    return rebuild_entities(current, dirty, pack_visits(restrict(src, dirty)))
+    table.replace(dirty, pack_visits(restrict(src, dirty)))
 
 
 def flat_obs_refresh(spark: SparkSession, source_dir: str, since: dt.datetime = DEFAULT_SINCE,
@@ -458,8 +469,9 @@ def flat_obs_refresh(spark: SparkSession, source_dir: str, since: dt.datetime =
     after ``since`` are re-packed in the refresh step.
     """
     src = Sources.read(spark, source_dir)
-    old = write_table(spark, pack_visits(src.as_known_at(since)), "flat_obs_then", out_dir)
-    return write_table(spark, refresh_packed(old, src, since), "flat_obs", out_dir)
+    table = stored_by_person(spark, pack_visits(src.as_known_at(since)), "flat_obs", out_dir)
+    refresh_packed(table, src, since)
+    return table.read(spark)
 
 
 def hiv_summary_refresh(spark: SparkSession, source_dir: str, since: dt.datetime = DEFAULT_SINCE,
@@ -470,10 +482,11 @@ def hiv_summary_refresh(spark: SparkSession, source_dir: str, since: dt.datetime
     touched after ``since`` are recomputed in the refresh step.
     """
     src = Sources.read(spark, source_dir)
-    old_src = src.as_known_at(since)
-    old = write_table(spark, build_summary(write_table(spark, pack_visits(old_src), "flat_obs_then", out_dir),
-                                           old_src), "hiv_summary_then", out_dir)
-    return write_table(spark, refresh_summary(old, src, since), "hiv_summary", out_dir)
+    then = src.as_known_at(since)
+    packed = write_table(spark, pack_visits(then), "flat_obs_then", out_dir)
+    table = stored_by_person(spark, build_summary(packed, then), "hiv_summary", out_dir)
+    refresh_summary(table, src, since)
+    return table.read(spark)
 
 
 # ---------------------------------------------------------------------------

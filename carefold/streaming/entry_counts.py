@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-ENCOUNTER_SCHEMA = ("encounter_id bigint, patient_id bigint, encounter_type int, encounter_datetime timestamp_ntz, "
-                    "location_id bigint, form_id int, provider_id bigint, creator bigint, voided int, "
-                    "date_created timestamp_ntz, date_voided timestamp_ntz")
-
 
 def entry_counts(visits: DataFrame) -> DataFrame:
     """Streaming aggregate: per (creator, entry_date) the distinct forms and the distinct voided forms."""

@@ -1,13 +1,11 @@
-"""Each person's latest visit and appointment, kept current from visit and observation streams.
-
-Voids arrive as new versions of earlier rows, so the latest visit of a person
-can move backwards; a running maximum cannot express that.  Each stream is
-therefore ingested into an append-only log (one folder per micro-batch,
-overwritten when a batch is replayed, so restarts neither lose nor duplicate
-rows), and the state is resolved from the logs: the latest version of every
-row (voiding is final), then the latest live visit per person and its stated
-return date.  Nothing is dropped for lateness: the logs are keyed on record
-time, not visit time.
+"""Each person's latest visit and appointment, kept current from a stream of visits and answers.
+
+A voided visit sends its person back to the visit before it, which a running
+maximum cannot do.  The state is therefore three stored tables: the latest
+version of every visit and return date, by visit; the live visits with their
+return date, by person; and each person's latest.  A batch updates the parts
+that its visits and people lie in, whatever has arrived before.  Nothing is
+dropped for lateness.
 """
 
 from __future__ import annotations
@@ -19,46 +17,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carefold import vocabulary as V
-
-OBS_SCHEMA = ("obs_id bigint, person_id bigint, encounter_id bigint, concept_id int, obs_datetime timestamp_ntz, "
-              "location_id bigint, obs_group_id bigint, value_coded int, value_numeric double, "
-              "value_datetime timestamp_ntz, value_boolean boolean, value_text string, value_drug int, "
-              "value_modifier string, voided int, date_created timestamp_ntz, date_voided timestamp_ntz")
-
-
-def start_log(stream: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append every micro-batch to ``log_dir`` under its batch id (idempotent on replay)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def latest_versions(log: DataFrame, key: str) -> DataFrame:
-    """One row per key: its voided version if any arrived (voiding is final), else the row as created."""
-    return log.groupBy(key).agg(F.max(F.struct("voided", "date_voided", *[c for c in log.columns if c not in (
-        key, "voided", "date_voided", "batch_id")])).alias("r")).select(key, "r.*")
-
-
-def person_state(visit_log: DataFrame, obs_log: DataFrame, as_of: dt.date) -> DataFrame:
-    """Latest live visit per person with its return date, due date and days overdue at ``as_of``."""
-    visits = latest_versions(visit_log.select("encounter_id", "patient_id", "encounter_datetime", "voided",
-                                              "date_voided"), "encounter_id").where(F.col("voided") == 0)
-    last = visits.groupBy(F.col("patient_id").alias("person_id")).agg(
-        F.max(F.struct("encounter_datetime", "encounter_id")).alias("l"))
-    rtc_obs = latest_versions(obs_log.where(F.col("concept_id") == V.RTC).select(
-        "obs_id", "encounter_id", "value_datetime", "voided", "date_voided"), "obs_id")
-    rtc = rtc_obs.where((F.col("voided") == 0) & F.col("value_datetime").isNotNull()).groupBy("encounter_id").agg(
-        F.min(F.to_date("value_datetime")).alias("rtc_date"))
-    s = last.select("person_id", F.col("l.encounter_id").alias("last_encounter_id"),
-                    F.col("l.encounter_datetime").alias("last_visit"))
-    s = s.join(rtc.withColumnRenamed("encounter_id", "last_encounter_id"), "last_encounter_id", "left")
-    due = F.coalesce("rtc_date", F.date_add(F.to_date("last_visit"), 90))
-    return s.select("person_id", "last_encounter_id", "last_visit", "rtc_date", due.alias("due_date"),
-                    F.greatest(F.datediff(F.lit(as_of), due), F.lit(0)).alias("days_overdue"))
-
-
-def read_person_state(spark: SparkSession, visit_log_dir: str, obs_log_dir: str, as_of: dt.date) -> DataFrame:
-    return person_state(spark.read.parquet(visit_log_dir), spark.read.parquet(obs_log_dir), as_of)
+from carefold.operators.stored import StoredTable, merge_versions
+from carefold.streaming.changes import apply_changes
+
+VERSIONS = "voided int, date_voided timestamp_ntz"
+VISIT = "person_id bigint, encounter_id bigint, encounter_datetime timestamp_ntz, rtc_date date"
+
+
+class PersonState:
+    """The stored state of one stream, below ``folder``."""
+
+    def __init__(self, folder: str, parts: int = 256):
+        self.visits = StoredTable(f"{folder}/visits", f"encounter_id bigint, patient_id bigint, encounter_datetime timestamp_ntz, {VERSIONS}",
+                                  "encounter_id", parts)
+        self.dates = StoredTable(f"{folder}/dates", f"obs_id bigint, encounter_id bigint, value_datetime timestamp_ntz, {VERSIONS}",
+                                 "encounter_id", parts)
+        self.live = StoredTable(f"{folder}/live", VISIT, "person_id", parts)
+        self.latest = StoredTable(f"{folder}/latest", VISIT, "person_id", parts)
+
+    def apply(self, visits: DataFrame, answers: DataFrame) -> None:
+        """Take in arrived rows and bring the people they concern up to date."""
+        visits = visits.select("encounter_id", "patient_id", "encounter_datetime", "voided", "date_voided")
+        dates = answers.where((F.col("concept_id") == V.RTC) & F.col("encounter_id").isNotNull()).select(
+            "obs_id", "encounter_id", "value_datetime", "voided", "date_voided")
+        merge_versions(self.visits, visits, "encounter_id")
+        merge_versions(self.dates, dates, "obs_id")
+        touched = self.visits.rows_of(visits.select("encounter_id").union(dates.select("encounter_id")).distinct())
+        touched = touched.withColumnRenamed("patient_id", "person_id").persist()
+        stated = self.dates.rows_of(touched).where("voided = 0").groupBy("encounter_id").agg(
+            F.min(F.to_date("value_datetime")).alias("rtc_date"))
+        self.live.replace(touched, touched.where("voided = 0").join(stated, "encounter_id", "left"), ["person_id", "encounter_id"])
+        last = self.live.rows_of(touched).groupBy("person_id").agg(
+            F.max(F.struct("encounter_datetime", "encounter_id", "rtc_date")).alias("last"))
+        self.latest.replace(touched, last.select("person_id", "last.*"))
+        touched.unpersist()
+
+    def start(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return apply_changes(changes, self.apply, checkpoint, available_now)
+
+    def read(self, spark: SparkSession, as_of: dt.date) -> DataFrame:
+        """Latest live visit per person with its return date, due date and days overdue at ``as_of``."""
+        due = F.coalesce("rtc_date", F.date_add(F.to_date("encounter_datetime"), 90))
+        return self.latest.read(spark).select(
+            "person_id", F.col("encounter_id").alias("last_encounter_id"), F.col("encounter_datetime").alias("last_visit"),
+            "rtc_date", due.alias("due_date"), F.greatest(F.datediff(F.lit(as_of), due), F.lit(0)).alias("days_overdue"))
