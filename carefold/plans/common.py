@@ -9,6 +9,7 @@ would otherwise hash every such row (2 % of all obs) into one partition.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from carefold.sources.tables import read_table
 
 VISIT_ORDER = ["encounter_datetime", "encounter_id"]
 PERSON = ["person_id"]
+#: Answers of the clinic forms and of all further forms; together they are one table of answers.
+ALL_ANSWERS = ("obs", "form_obs")
 
 
 def visit_chunk() -> Column:
@@ -40,8 +43,8 @@ def encounters(spark: SparkSession, source_dir: str, types=None, live: bool = Tr
 
 
 def obs(spark: SparkSession, source_dir: str, concepts=None, columns=None, where: Column | None = None,
-        live: bool = True, table: str = "obs") -> DataFrame:
-    """Observations of some concepts (voided 0 unless ``live=False``), from ``obs`` or a table like it."""
+        live: bool = True, table: str | tuple[str, ...] = "obs") -> DataFrame:
+    """Observations of some concepts (voided 0 unless ``live=False``), from ``obs`` or one or more tables like it."""
     cond = F.lit(True)
     if live:
         cond = cond & (F.col("voided") == 0)
@@ -49,29 +52,32 @@ def obs(spark: SparkSession, source_dir: str, concepts=None, columns=None, where
         cond = cond & F.col("concept_id").isin(list(concepts))
     if where is not None:
         cond = cond & where
-    df = read_table(spark, source_dir, table, where=cond)
+    parts = [read_table(spark, source_dir, t, where=cond) for t in ([table] if isinstance(table, str) else table)]
+    df = reduce(DataFrame.unionByName, parts)
     return df.select(*columns) if columns is not None else df
 
 
 def owned_obs(spark: SparkSession, source_dir: str, concepts=None, columns=None, where: Column | None = None,
-              owner: str = "encounter", dedup: bool = True) -> DataFrame:
+              owner: str = "encounter", dedup: bool = True, table: str | tuple[str, ...] = "obs",
+              visit_columns: tuple[str, ...] = ()) -> DataFrame:
     """Live obs whose visit, if any, is live, with an ``owner_id``.
 
     ``owner="encounter"``: the visit's patient, else the obs person.
-    ``owner="obs"``: always the obs person.  ``dedup`` keeps one copy of
-    verbatim repeated rows (copies share their ``obs_id``); it runs after the
-    concept filter so only the selected rows are shuffled.
+    ``owner="obs"``: always the obs person.  ``visit_columns`` come along
+    from the visit, null without one.  ``dedup`` keeps one copy of verbatim
+    repeated rows (copies share their ``obs_id``); it runs after the concept
+    filter so only the selected rows are shuffled.
     """
     cols = sorted(set((columns or []) + ["obs_id", "person_id", "encounter_id"]))
-    o = obs(spark, source_dir, concepts, cols, where)
+    o = obs(spark, source_dir, concepts, cols, where, table=table)
     if dedup:
         o = o.dropDuplicates(["obs_id"])
-    visits = encounters(spark, source_dir, columns=("encounter_id", "patient_id")).withColumnRenamed(
+    visits = encounters(spark, source_dir, columns=("encounter_id", "patient_id", *visit_columns)).withColumnRenamed(
         "person_id", "__patient")
     bound = o.where(F.col("encounter_id").isNotNull()).join(visits, "encounter_id", "inner")
     bound = bound.withColumn("owner_id", F.col("__patient") if owner == "encounter" else F.col("person_id"))
     free = o.where(F.col("encounter_id").isNull()).withColumn("owner_id", F.col("person_id"))
-    return bound.drop("__patient").unionByName(free)
+    return bound.drop("__patient").unionByName(free, allowMissingColumns=True)
 
 
 def test_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,6 +88,12 @@ def test_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where(F.lower(F.trim("value")) == "true").select("person_id").distinct()
 
 
+def dead_by(day: Column) -> Column:
+    """The joined person row says dead on ``day``; a death without a date counts at any time."""
+    return F.coalesce(F.when(F.col("death_date").isNotNull(), F.to_date("death_date") <= day).otherwise(F.col("dead") == 1),
+                      F.lit(False))
+
+
 def encounter_facts(o: DataFrame, aggs: list[Column]) -> DataFrame:
     """One row per encounter of aggregated obs facts (obs already filtered)."""
     return o.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(*aggs)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,16 @@ from carefold.operators.aggregates import count_of_counts, frequency_table
 from carefold.operators.quality import duplicate_rows
 from carefold.operators.relational import bounded_broadcast
 from carefold.operators.timeline import Scan, ordered_scan
-from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, owned_obs, visit_chunk
+from carefold.plans.common import ALL_ANSWERS, PERSON, VISIT_ORDER, encounters, obs, owned_obs, visit_chunk
 from carefold.plans.people import death_registry
 from carefold.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2016, 6, 15)
 
+owned_answers = partial(owned_obs, table=ALL_ANSWERS)
+
 LIVE_OBS_SQL = """(SELECT DISTINCT o.*, CASE WHEN o.encounter_id IS NULL THEN o.person_id ELSE e.patient_id END AS owner_id
-   FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+   FROM (FROM obs UNION ALL FROM form_obs) o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
    WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0))"""
 
 OBS_COLUMNS = ["concept_id", "obs_datetime", "value_coded", "value_numeric", "value_datetime", "value_text",
@@ -59,7 +62,7 @@ class EventSpec:
 def event_rows(spark: SparkSession, source_dir: str, spec: EventSpec) -> DataFrame:
     """The owned, live, de-duplicated observations matching the spec, with day and label."""
     concepts = sorted({c for cs, _, _ in spec.rules for c in cs})
-    o = owned_obs(spark, source_dir, concepts, OBS_COLUMNS).where(match_rules(spec.rules))
+    o = owned_answers(spark, source_dir, concepts, OBS_COLUMNS).where(match_rules(spec.rules))
     o = o.withColumn(spec.date, F.to_date("obs_datetime"))
     if spec.label:
         o = o.withColumn(spec.label, decode("value_coded", spec.labels))
@@ -184,7 +187,7 @@ STOP_REASONS = {102: "drug toxicity", 1434: "poor adherence", 843: "regimen fail
 
 def treatment_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per person and day, the earliest-recorded reason ARVs were started and the one they were stopped."""
-    o = owned_obs(spark, source_dir, [REASON_STARTED, REASON_STOPPED], ["concept_id", "obs_datetime", "value_coded"],
+    o = owned_answers(spark, source_dir, [REASON_STARTED, REASON_STOPPED], ["concept_id", "obs_datetime", "value_coded"],
                   where=F.col("value_coded").isNotNull())
     c = F.col("concept_id")
     start = F.min(F.when(c == REASON_STARTED, F.struct("obs_id", "value_coded")))
@@ -234,7 +237,7 @@ BIOCHEMISTRY = {"hb": V.HB, "alt": 654, "ast": V.AST, "creatinine": V.CREATININE
 
 def biochemistry_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hb, ALT, AST and creatinine per person and day; the earliest-recorded value of each."""
-    o = owned_obs(spark, source_dir, list(BIOCHEMISTRY.values()), ["concept_id", "obs_datetime", "value_numeric"],
+    o = owned_answers(spark, source_dir, list(BIOCHEMISTRY.values()), ["concept_id", "obs_datetime", "value_numeric"],
                   where=F.col("value_numeric").isNotNull())
     aggs = [F.min(F.when(F.col("concept_id") == c, F.struct("obs_id", "value_numeric"))).getField(
         "value_numeric").alias(n) for n, c in BIOCHEMISTRY.items()]
@@ -256,7 +259,7 @@ HAS_DISABILITY, DISABILITY_TEXT = 1840, 1841
 
 def disability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Described disabilities (one row per person and description) and people with only the yes flag."""
-    o = owned_obs(spark, source_dir, [HAS_DISABILITY, DISABILITY_TEXT],
+    o = owned_answers(spark, source_dir, [HAS_DISABILITY, DISABILITY_TEXT],
                   ["concept_id", "value_coded", "value_boolean", "value_text"], dedup=False)
     text = F.lower(squeeze_blanks("value_text"))
     described = o.where((F.col("concept_id") == DISABILITY_TEXT) & (text != "")).select(
@@ -293,7 +296,7 @@ def tb_screening(spark: SparkSession, source_dir: str) -> DataFrame:
     c, v = F.col("concept_id"), F.col("value_coded")
     concepts = [SPUTUM, V.XRAY, *TB_ORDER_QUESTIONS, *SYMPTOM_QUESTIONS, *SYMPTOM_LISTS, *DIAGNOSIS_QUESTIONS,
                 TB_PROBLEM]
-    o = owned_obs(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded"], dedup=False)
+    o = owned_answers(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded"], dedup=False)
     sputum = (c == SPUTUM) | (c.isin(*TB_ORDER_QUESTIONS) & v.isin(SPUTUM, 1077))
     xray = (c == V.XRAY) | (c.isin(*TB_ORDER_QUESTIONS) & (v == V.XRAY))
     symptoms = (c.isin(*SYMPTOM_QUESTIONS) & v.isin(*SYMPTOM_ANSWERS)) | c.isin(*SYMPTOM_LISTS)
@@ -331,7 +334,7 @@ DATE_QUESTIONS = (1501, 1570, 1785, 5599, 5096, 2041, 1836, 1592, 1191, 1190, 55
 
 def dated_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date answers per person, question and date given, with the day it was first reported."""
-    o = owned_obs(spark, source_dir, list(DATE_QUESTIONS), ["concept_id", "obs_datetime", "value_datetime"],
+    o = owned_answers(spark, source_dir, list(DATE_QUESTIONS), ["concept_id", "obs_datetime", "value_datetime"],
                   where=F.col("value_datetime").isNotNull())
     first = F.min(F.struct("obs_datetime", "obs_id"))
     out = o.groupBy(F.col("owner_id").alias("person_id"), "concept_id",
@@ -365,7 +368,7 @@ def preferred_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missed_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequency of stated reasons for missing visits or leaving care (person-days), with names and shares."""
-    o = owned_obs(spark, source_dir, list(MISSED_REASON_QUESTIONS), ["concept_id", "obs_datetime", "value_coded"],
+    o = owned_answers(spark, source_dir, list(MISSED_REASON_QUESTIONS), ["concept_id", "obs_datetime", "value_coded"],
                   where=F.col("value_coded").isNotNull(), dedup=False)
     per_day = o.select(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("d"),
                        "concept_id", F.col("value_coded").alias("reason")).distinct()
@@ -507,7 +510,7 @@ def regimen_label(spark: SparkSession, source_dir: str) -> DataFrame:
     first day the person was on that regimen.  Days whose count is implausible (5, 6, 7 or 10) are left out;
     answers without a listed ingredient give count 0 and no name.
     """
-    o = owned_obs(spark, source_dir, [CURRENT_ARVS], ["obs_datetime", "value_coded"],
+    o = owned_answers(spark, source_dir, [CURRENT_ARVS], ["obs_datetime", "value_coded"],
                   where=F.col("value_coded").isNotNull(), dedup=False)
     flags = [F.max(F.col("value_coded").isin(list(codes))).alias(n) for n, codes in REGIMEN_INGREDIENTS.items()]
     days = o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("regimen_date")).agg(
@@ -559,7 +562,7 @@ HIV_EVIDENCE = [
 def hiv_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per person and day with any evidence of HIV infection: the number of evidence rows and their questions."""
     concepts = sorted({c for cs, _, _ in HIV_EVIDENCE for c in cs})
-    o = owned_obs(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded"], owner="obs"
+    o = owned_answers(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded"], owner="obs"
                   ).where(match_rules(HIV_EVIDENCE))
     return o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("evidence_date")).agg(
         F.count(F.lit(1)).alias("n_evidence"), F.array_sort(F.collect_set("concept_id")).alias("questions"))
@@ -571,7 +574,7 @@ def _hiv_status_sql() -> str:
     return f"""
 SELECT o.person_id, CAST(obs_datetime AS DATE) AS evidence_date, count(*) AS n_evidence,
        list_sort(list_distinct(list(concept_id))) AS questions
-FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+FROM (SELECT DISTINCT o.* FROM (FROM obs UNION ALL FROM form_obs) o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
       WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
 WHERE {conds}
 GROUP BY ALL
@@ -595,7 +598,7 @@ def oi_prophylaxis(spark: SparkSession, source_dir: str) -> DataFrame:
     c, v = F.col("concept_id"), F.col("value_coded")
     rules = [((V.PCP_PLAN,), "in", PCP_PLAN_ON), ((OTHER_PROPHYLAXIS,), "not_in", ()),
              ((PCP_DRUGS_QUESTION,), "in", (DAPSONE, COTRIMOXAZOLE))]
-    o = owned_obs(spark, source_dir, [V.PCP_PLAN, OTHER_PROPHYLAXIS, PCP_DRUGS_QUESTION],
+    o = owned_answers(spark, source_dir, [V.PCP_PLAN, OTHER_PROPHYLAXIS, PCP_DRUGS_QUESTION],
                   ["concept_id", "obs_datetime", "value_coded"], owner="obs", dedup=False).where(match_rules(rules))
     return o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("prophylaxis_date")).agg(
         F.max((c == PCP_DRUGS_QUESTION) & (v == COTRIMOXAZOLE)).alias("cotrimoxazole"),
@@ -608,7 +611,7 @@ SELECT o.person_id, CAST(obs_datetime AS DATE) AS prophylaxis_date,
        bool_or(concept_id = 1109 AND value_coded = 916) AS cotrimoxazole,
        bool_or(concept_id = 1109 AND value_coded = 92) AS dapsone,
        bool_or(concept_id = 1261) AS plan, bool_or(concept_id = 1263) AS other
-FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+FROM (FROM obs UNION ALL FROM form_obs) o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
 WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)
   AND ((concept_id = 1261 AND value_coded IN (981, 1256, 1257, 1259)) OR (concept_id = 1263 AND value_coded IS NOT NULL)
        OR (concept_id = 1109 AND value_coded IN (92, 916)))
@@ -634,7 +637,7 @@ def death_report_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     reports = encounters(spark, source_dir, [V.DEATH_REPORT_TYPE]).groupBy("person_id").agg(
         F.min(F.to_date("encounter_datetime")).alias("first_report"),
         F.max(F.to_date("encounter_datetime")).alias("last_report"), F.count(F.lit(1)).alias("n_reports"))
-    stated = owned_obs(spark, source_dir, [V.DEATH_DATE_OBS], ["value_datetime"], owner="obs",
+    stated = owned_answers(spark, source_dir, [V.DEATH_DATE_OBS], ["value_datetime"], owner="obs",
                        where=F.col("value_datetime").isNotNull(), dedup=False).groupBy(
         F.col("owner_id").alias("person_id")).agg(F.min(F.to_date("value_datetime")).alias("__stated"))
     people = read_table(spark, source_dir, "person", ["person_id", "death_date"], F.col("voided") == 0)
@@ -679,7 +682,7 @@ def visit_types(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.greatest(*[(c == q) & v.isin(*answers) for q, answers in table.items()])
 
     kind = F.when(any_of(SCHEDULED_ANSWERS), "scheduled").when(any_of(UNSCHEDULED_ANSWERS), "unscheduled")
-    o = owned_obs(spark, source_dir, [VISIT_KIND_QUESTION, V.SCHEDULED_VISIT],
+    o = owned_answers(spark, source_dir, [VISIT_KIND_QUESTION, V.SCHEDULED_VISIT],
                   ["concept_id", "obs_datetime", "value_coded"], owner="obs",
                   where=F.col("value_coded").isNotNull()).withColumn("visit_type", kind)
     o = o.where(F.col("visit_type").isNotNull())
@@ -696,7 +699,7 @@ WITH o AS (
                 THEN 'scheduled'
               WHEN (concept_id = 1839 AND value_coded IN (1837, 1838)) OR (concept_id = 1246 AND value_coded = 1066)
                 THEN 'unscheduled' END AS visit_type
-  FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+  FROM (SELECT DISTINCT o.* FROM (FROM obs UNION ALL FROM form_obs) o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
         WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
   WHERE concept_id IN (1839, 1246) AND value_coded IS NOT NULL)
 SELECT person_id, visit_date, arg_min(visit_type, obs_id) AS visit_type, count(DISTINCT visit_type) > 1 AS conflict
@@ -716,7 +719,7 @@ def deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per person with delivery evidence: a dated delivery beats undated evidence, the earliest reported
     wins, with the day it was reported and the delivery date (NULL when only undated evidence exists).
     """
-    o = owned_obs(spark, source_dir, list(DELIVERY_QUESTIONS), ["obs_datetime", "value_datetime"], owner="obs")
+    o = owned_answers(spark, source_dir, list(DELIVERY_QUESTIONS), ["obs_datetime", "value_datetime"], owner="obs")
     pick = F.struct(F.col("value_datetime").isNull().alias("undated"), F.to_date("obs_datetime").alias("d"),
                     "obs_id", F.to_date("value_datetime").alias("dd"))
     best = o.groupBy(F.col("owner_id").alias("person_id")).agg(F.min(pick).alias("__b"), F.count(F.lit(1)).alias("n"))
@@ -731,7 +734,7 @@ SELECT o.person_id,
          AS delivery_date,
        arg_min(obs_id, (value_datetime IS NULL, CAST(obs_datetime AS DATE), obs_id)) AS obs_id,
        count(*) AS n_evidence
-FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+FROM (SELECT DISTINCT o.* FROM (FROM obs UNION ALL FROM form_obs) o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
       WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
 WHERE concept_id IN (2164, 5630, 1363, 5599)
 GROUP BY o.person_id
@@ -752,12 +755,11 @@ def outreach_events(spark: SparkSession, source_dir: str) -> DataFrame:
     person was found, and whether they were found dead.
     """
     concepts = [q for _, q in OUTREACH_ANSWERS] + [FOUND_QUESTION]
-    o = owned_obs(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded", "value_numeric"],
-                  owner="obs")
+    o = owned_answers(spark, source_dir, concepts, ["concept_id", "obs_datetime", "value_coded"], owner="obs")
     c, v = F.col("concept_id"), F.col("value_coded")
     firsts = [F.min(F.when((c == q) & v.isNotNull(), F.struct("obs_id", "value_coded"))).getField(
         "value_coded").alias(n) for n, q in OUTREACH_ANSWERS]
-    found = F.max((c == FOUND_QUESTION) & (F.col("value_numeric") == 1))
+    found = F.max((c == FOUND_QUESTION) & (v == V.YES))
     dead = F.max(c.isin(V.REASON_MISSED, V.CARE_STATUS, 1596, 6206) & (v == V.DIED))
     out = o.groupBy(F.col("owner_id").alias("person_id"), F.to_date("obs_datetime").alias("event_date")).agg(
         *firsts, F.coalesce(found, F.lit(False)).alias("found"), F.coalesce(dead, F.lit(False)).alias("found_dead"))
@@ -768,9 +770,9 @@ OUTREACH_EVENTS_SQL = f"""
 SELECT o.person_id, CAST(obs_datetime AS DATE) AS event_date,
   {', '.join(f"arg_min(value_coded, obs_id) FILTER (WHERE concept_id = {q} AND value_coded IS NOT NULL) AS {n}"
              for n, q in OUTREACH_ANSWERS)},
-  coalesce(bool_or(concept_id = 1559 AND value_numeric = 1), false) AS found,
+  coalesce(bool_or(concept_id = 1559 AND value_coded = 1065), false) AS found,
   coalesce(bool_or(concept_id IN (1733, 9082, 1596, 6206) AND value_coded = 159), false) AS found_dead
-FROM (SELECT DISTINCT o.* FROM obs o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
+FROM (SELECT DISTINCT o.* FROM (FROM obs UNION ALL FROM form_obs) o LEFT JOIN encounter e ON o.encounter_id = e.encounter_id
       WHERE o.voided = 0 AND (o.encounter_id IS NULL OR e.voided = 0)) o
 WHERE concept_id IN (1733, 9082, 1596, 6206, 1559)
 GROUP BY ALL

@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.operators.incremental import changed_since, live_at, rewind
-from carefold.plans.common import write_table
+from carefold.plans.common import ALL_ANSWERS, obs, write_table
 from carefold.sources.files import key_ranges, read_ranged, write_csv
 from carefold.sources.tables import read_table
 
@@ -114,6 +114,41 @@ def obs_checksums_between(spark: SparkSession, source_dir: str, t1: dt.datetime
     return g.withColumn("differs", (F.col("n_t1") != F.col("n_t2")) | ~F.col("sum_t1").eqNullSafe(F.col("sum_t2")))
 
 
+# ---------------------------------------------------------------------------
+# Changes of answers
+
+VALUES = ["value_coded", "value_numeric", "value_datetime", "value_boolean", "value_text", "value_drug", "value_modifier"]
+CELL = ["person_id", "encounter_id", "obs_date", "concept_id"]
+
+
+def answer_changes(spark: SparkSession, source_dir: str, t1: dt.datetime = DEFAULT_T1, t2: dt.datetime = DEFAULT_T2) -> DataFrame:
+    """Per person, visit, day and question: answers added, removed or corrected between two record times.
+
+    Only rows that went live or ceased to be live in between can make a
+    difference.  They are few; the other rows only tell whether their cell held
+    something all along.  An answer that was voided and entered again as it
+    was is no change.
+    """
+    o = obs(spark, source_dir, live=False, table=ALL_ANSWERS).where(
+        F.coalesce(*[F.col(v).cast("string") for v in VALUES]).isNotNull() & (F.col("date_created") <= F.lit(t2)))
+    o = o.withColumns({"obs_date": F.to_date("obs_datetime"), "before": live_at(t1), "after": live_at(t2)})
+    moved = o.where("before <> after").dropDuplicates(["obs_id"]).withColumn("values", F.struct(*VALUES))
+
+    def rows_of(side: str, column: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col(side), F.col(column))))
+
+    cells = moved.groupBy(*CELL).agg(
+        rows_of("before", "obs_id").alias("removed_ids"), rows_of("after", "obs_id").alias("added_ids"),
+        rows_of("before", "values").alias("old"), rows_of("after", "values").alias("new")).where("old <> new")
+    stayed = o.where("before AND after").select(*[F.col(c).alias(f"s_{c}") for c in CELL])
+    same = [F.col(c).eqNullSafe(F.col(f"s_{c}")) for c in CELL]
+    stayed = stayed.join(cells.select(*CELL), same, "left_semi").distinct()
+    cells = cells.join(stayed, same, "left")
+    empty = lambda ids: F.col("s_person_id").isNull() & (F.size(ids) == 0)
+    change = F.when(empty("removed_ids"), "added").when(empty("added_ids"), "removed").otherwise("changed")
+    return cells.select(*CELL, change.alias("change"), "removed_ids", "added_ids")
+
+
 def _live_sql(t) -> str:
     return (f"(date_created <= TIMESTAMP '{t}' AND NOT (voided = 1 AND (date_voided IS NULL "
             f"OR date_voided <= TIMESTAMP '{t}')))")
@@ -130,6 +165,18 @@ FROM l WHERE a OR b GROUP BY concept_id
 """
 
 
+_ROWS = f"list_sort(list(ROW({', '.join(VALUES)})::VARCHAR) FILTER (WHERE {{}}))"
+ANSWER_CHANGES_SQL = f"""
+WITH o AS (SELECT DISTINCT *, CAST(obs_datetime AS DATE) AS obs_date, {_live_sql(DEFAULT_T1)} AS a, {_live_sql(DEFAULT_T2)} AS b
+           FROM (FROM obs UNION ALL FROM form_obs) WHERE coalesce({', '.join(f'CAST({v} AS VARCHAR)' for v in VALUES)}) IS NOT NULL)
+SELECT person_id, encounter_id, obs_date, concept_id,
+       CASE WHEN NOT bool_or(a) THEN 'added' WHEN NOT bool_or(b) THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(list_sort(list(obs_id) FILTER (WHERE a AND NOT b)), []) AS removed_ids,
+       coalesce(list_sort(list(obs_id) FILTER (WHERE b AND NOT a)), []) AS added_ids
+FROM o GROUP BY ALL HAVING {_ROWS.format('a')} IS DISTINCT FROM {_ROWS.format('b')}
+"""
+
+
 def obs_extract_dedup(spark: SparkSession, source_dir: str, n_ranges: int = 7, overlap: int = 50,
                       out_dir: str | None = None) -> DataFrame:
     """Read obs in overlapping id ranges, reassemble each observation once and write the table.

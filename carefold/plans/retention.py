@@ -20,7 +20,7 @@ from carefold.functions.scalars import decode, digits_as_long
 from carefold.operators.eav import FlatColumn as C
 from carefold.operators.eav import pivot_obs, spec_concepts, spec_slots
 from carefold.operators.timeline import Scan, episode_starts, ordered_scan
-from carefold.plans.common import PERSON, VISIT_ORDER, encounters, has, obs, visit_chunk, write_table
+from carefold.plans.common import ALL_ANSWERS, dead_by, PERSON, VISIT_ORDER, encounters, has, obs, visit_chunk, write_table
 from carefold.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2016, 6, 15)
@@ -149,7 +149,7 @@ def outreach_tracing_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tracing-form facts of every outreach visit joined to its retention row."""
     o = obs(spark, source_dir, spec_concepts(OUTREACH_COLUMNS),
             ["obs_id", "encounter_id", "concept_id", *spec_slots(OUTREACH_COLUMNS)],
-            where=F.col("encounter_id").isNotNull())
+            where=F.col("encounter_id").isNotNull(), table=ALL_ANSWERS)
     wide = pivot_obs(o, OUTREACH_COLUMNS, ["encounter_id"])
     r = retention_frame(spark, source_dir).where(F.col("encounter_type") == V.OUTREACH_TYPE)
     forms = encounters(spark, source_dir, types=[V.OUTREACH_TYPE], columns=("encounter_id", "provider_id",
@@ -176,7 +176,7 @@ def last_contacts(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataF
     r = r.join(last, ["person_id", "encounter_id"])
     people = read_table(spark, source_dir, "person", where=F.col("voided") == 0).select("person_id", "dead",
                                                                                        "death_date")
-    r = r.join(people, "person_id").where((F.coalesce("dead", F.lit(0)) == 0) & F.col("death_date").isNull())
+    r = r.join(people, "person_id").where(~dead_by(F.lit(as_of)))
     left_care = F.col("latest_status").isin(V.DIED, 9036, 1287, 9068) | (
         F.col("transfer_out") & ~F.col("internal_transfer"))
     r = r.where(F.col("hiv_start_date").isNotNull() & ~left_care)
@@ -284,15 +284,14 @@ def outreach_performance(spark: SparkSession, source_dir: str, by=("location_id"
         F.count(F.lit(1)).alias("n_forms"), F.count_distinct(F.to_date("encounter_datetime")).alias("active_days"),
         F.sum(F.coalesce("call_attempts", F.lit(0.0))).alias("n_calls"), F.count_if(field).alias("n_field_visits"),
         F.count_if(found_phone).alias("n_found_by_phone"), F.count_if(found_field).alias("n_found_in_field"),
-        F.count_if(returned).alias("n_returned"),
+        F.count_if(returned).alias("n_returned"), F.count_if(F.coalesce(found_phone, F.lit(False)) | found_field).alias("__found"),
         *[F.count_if(F.col("care_status_outreach") == code).alias(f"n_status_{label}")
           for label, code in (("returning", 6101), ("being_traced", 9080), ("untraceable", 9079),
                               ("transferred", 1286), ("dead", V.DIED))])
     return g.withColumns({
         "forms_per_day": F.col("n_forms") / F.col("active_days"),
-        "found_rate": F.try_divide((F.col("n_found_by_phone") + F.col("n_found_in_field")).cast("double"),
-                                   F.col("n_forms")),
-        "return_rate": F.try_divide(F.col("n_returned").cast("double"), F.col("n_forms"))})
+        "found_rate": F.try_divide(F.col("__found").cast("double"), F.col("n_forms")),
+        "return_rate": F.try_divide(F.col("n_returned").cast("double"), F.col("n_forms"))}).drop("__found")
 
 
 def return_after_outreach(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,7 +309,7 @@ def return_after_outreach(spark: SparkSession, source_dir: str) -> DataFrame:
         F.grouping("location_id").alias("__g"), F.count(F.lit(1)).alias("n_traced"),
         *[F.avg(F.coalesce(back <= d, F.lit(False)).cast("double")).alias(f"share_back_{d}") for d in (30, 60, 90)],
         F.avg(delay.cast("double")).alias("mean_delay_days"),
-        F.avg(((F.col("patient_contacted_by_phone") == V.YES) | (F.col("patient_found_in_field") == V.YES))
+        F.avg(F.coalesce((F.col("patient_contacted_by_phone") == V.YES) | (F.col("patient_found_in_field") == V.YES), F.lit(False))
               .cast("double")).alias("found_rate"))
     return g.withColumn("is_total", F.col("__g") == 1).drop("__g")
 

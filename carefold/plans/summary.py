@@ -33,7 +33,7 @@ from carefold.operators.relational import bounded_broadcast
 from carefold.operators.results import last_two_results
 from carefold.operators.stored import StoredTable
 from carefold.operators.timeline import Scan, episode_starts, month_chunk, ordered_scan
-from carefold.plans.common import saved_table, write_table
+from carefold.plans.common import dead_by, saved_table, write_table
 from carefold.session import checkpoint_dir
 from carefold.sources.tables import read_table
 
@@ -117,19 +117,6 @@ def flat_obs(spark: SparkSession, source_dir: str) -> DataFrame:
     return pack_visits(Sources.read(spark, source_dir))
 
 
-def _first_slot(o) -> Column:
-    return F.coalesce(o["value_coded"].cast("string"), o["value_numeric"].cast("string"),
-                      F.date_format(o["value_datetime"], "yyyy-MM-dd HH:mm:ss"), o["value_boolean"].cast("string"),
-                      o["value_text"], o["value_drug"].cast("string"), o["value_modifier"])
-
-
-def packed_text(packed: DataFrame) -> DataFrame:
-    """The packed obs as ``!!concept=value!!`` text (first populated slot), for exports."""
-    return packed.withColumn("obs_text", F.array_join(F.transform(
-        "obs", lambda o: F.concat(F.lit("!!"), o["concept_id"].cast("string"), F.lit("="), _first_slot(o),
-                                  F.lit("!!"))), " ## "))
-
-
 # ---------------------------------------------------------------------------
 # Row facts from the packed obs
 
@@ -571,6 +558,11 @@ FROM c
 # ---------------------------------------------------------------------------
 # Defaulters
 
+def _died_by(as_of: dt.date) -> Column:
+    """The running state names a death up to ``as_of``."""
+    return F.coalesce(F.to_date("death_date") <= F.lit(as_of), F.lit(False))
+
+
 def last_visits(src: Sources, as_of: dt.date) -> DataFrame:
     """Each person's last live visit of any type up to ``as_of``."""
     cutoff = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
@@ -591,8 +583,8 @@ def defaulters(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
     # Lab rows have ids of their own, which real visits may reach.
     s = summary.where(~F.col("is_lab_row")).join(last, ["person_id", "encounter_id"])
     due = F.coalesce("rtc_date", F.date_add(F.to_date("encounter_datetime"), default_days))
-    s = s.where(F.col("death_date").isNull() & F.col("out_of_care").isNull() & (due < F.lit(as_of)))
-    alive = src.person.where((F.col("voided") == 0) & (F.coalesce(F.col("dead"), F.lit(0)) != 1)).select("person_id")
+    s = s.where(~_died_by(as_of) & F.col("out_of_care").isNull() & (due < F.lit(as_of)))
+    alive = src.person.where((F.col("voided") == 0) & ~dead_by(F.lit(as_of))).select("person_id")
     s = s.join(alive, "person_id", "left_semi")
     names = src.person_name.where(F.col("voided") == 0).groupBy("person_id").agg(F.max(F.struct(
         "date_created", "person_name_id", F.concat_ws(" ", F.filter(F.array(
@@ -676,7 +668,7 @@ def indicators(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
     overdue = F.datediff(a, due)
     on_arv = F.col("arv_start_date").isNotNull()
     status_ok = F.col("care_status").isNull() | F.col("care_status").isin(9080, 9083, 6101, 1286)
-    away = F.col("transfer_out").isNotNull() | F.col("death_date").isNotNull()
+    away = F.col("transfer_out").isNotNull() | _died_by(as_of)
     missing = ~away & status_ok & on_arv & (overdue >= 30)
     lost = ~away & status_ok & (overdue >= 90)
     pregnant = F.col("edd").isNotNull()
@@ -689,7 +681,7 @@ def indicators(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
     g = s.rollup("location_id").agg(
         F.grouping("location_id").alias("__g"),
         F.count(F.lit(1)).alias("n_patients"),
-        F.count_if(F.col("death_date").isNotNull()).alias("n_deaths"),
+        F.count_if(_died_by(as_of)).alias("n_deaths"),
         F.count_if(F.col("transfer_out").isNotNull()).alias("n_transfer_out"),
         F.count_if(missing).alias("n_missing_on_arvs"), F.count_if(lost).alias("n_lost"),
         F.count_if(on_arv).alias("n_on_arvs"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carefold import vocabulary as V
 from carefold.operators.timeline import Scan, month_chunk, ordered_scan
-from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, visit_chunk
+from carefold.plans.common import dead_by, PERSON, VISIT_ORDER, encounters, obs, visit_chunk
 from carefold.sources.tables import read_table
 
 CONTACT_TYPES = (*V.CLINIC_TYPES, V.OUTREACH_TYPE)
@@ -65,12 +65,6 @@ def with_next(v: DataFrame, columns: dict[str, Column]) -> DataFrame:
         "has_next": F.col("__next").isNotNull()}).drop("__next")
 
 
-def _dead_by(day: Column) -> Column:
-    """The joined person row says dead on ``day``; a death without a date counts at any time."""
-    return F.coalesce(F.when(F.col("death_date").isNotNull(), F.to_date("death_date") <= day).otherwise(F.col("dead") == 1),
-                      F.lit(False))
-
-
 def _deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "person", ["person_id", "dead", "death_date"])
 
@@ -105,7 +99,7 @@ def risk_change(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_A
     facts = o.groupBy("encounter_id").agg(_rtc(), _status(), F.max(_yes(left_care)).alias("left_care"))
     c = (c.join(facts, "encounter_id", "left").join(_deaths(spark, source_dir), "person_id", "left")
           .join(first_arv_days(spark, source_dir), "person_id", "left")
-          .where(~_dead_by(F.col("d")) & ~_yes(F.col("left_care"))))
+          .where(~dead_by(F.col("d")) & ~_yes(F.col("left_care"))))
     late, art = F.datediff("d", "rtc"), F.datediff("day", "first_arv")
     outreach = F.col("encounter_type") == V.OUTREACH_TYPE
     tier = (F.when(outreach & (F.col("status") == BEING_TRACED), 0)
@@ -139,7 +133,7 @@ def ltfu_profile(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_
         F.max(F.struct(*VISIT_ORDER, "encounter_type", "location_id", "day", "rtc", "transferred")).alias("v"),
         F.max_by("line", F.when(F.col("line").isNotNull(), order)).alias("line")).select("person_id", "line", "v.*")
     lost = last.join(_deaths(spark, source_dir), "person_id", "left").where(
-        (F.datediff(F.lit(as_of), F.coalesce("rtc", "day")) > 90) & ~_dead_by(F.lit(as_of)) & ~_yes(F.col("transferred")))
+        (F.datediff(F.lit(as_of), F.coalesce("rtc", "day")) > 90) & ~dead_by(F.lit(as_of)) & ~_yes(F.col("transferred")))
     group = lambda name, value: F.struct(F.lit(name).alias("grouping"), value.cast("long").alias("value"))
     rows = lost.select("person_id", "encounter_type", "line", F.explode(F.array(
         group("year", F.year("day")), group("site", F.col("location_id")), group("all", F.lit(None)))).alias("g")
@@ -283,7 +277,7 @@ def art_retention_cohorts(spark: SparkSession, source_dir: str, until: dt.date =
                  F.col(f"moved_{m}").alias("moved")) for m in COHORT_MONTHS])).alias("x")).select("*", "x.*")
     p = p.where(F.col("d") <= F.lit(until))
     moved = _yes(F.col("last.transferred")) | _yes(F.col("moved") > F.struct(*[F.col(f"last.{c}") for c in VISIT_ORDER]))
-    state = (F.when(_dead_by(F.col("d")), "dead").when(moved, "transferred")
+    state = (F.when(dead_by(F.col("d")), "dead").when(moved, "transferred")
               .when(F.datediff("d", "last.due") >= 90, "lost").otherwise("retained"))
     return p.withColumn("state", state).groupBy(
         F.col("site").alias("location_id"), F.trunc("start", "month").alias("start_month"), "months").agg(

@@ -82,13 +82,21 @@ def _code_map(entries) -> Column:
     return F.create_map(*[F.lit(x) for kv in seen.items() for x in kv])
 
 
-def regimen_code(meds: Column, adult: Column, had_regimen: Column) -> Column:
-    """Regimen code of a drug list; 'OTHER' for an unlisted non-empty list, NULL for none."""
-    key = F.array_join(F.array_sort(F.array_distinct(meds)), ",")
+def _drug_list(meds: Column) -> Column:
+    """The different drugs in ascending order as text; NULL for none."""
+    return F.when(F.size(meds) > 0, F.array_join(F.array_sort(F.array_distinct(meds)), ","))
+
+
+def regimen_code(meds: Column, adult: Column, had_other: Column) -> Column:
+    """Regimen code of a drug list; 'OTHER' for an unlisted non-empty list, NULL for none.
+
+    Some lists have another code for children who had a different regimen before.
+    """
+    key = _drug_list(meds)
     later = {_key(d): alt for d, _, alt in CHILD_REGIMENS if alt}
     child = F.element_at(_code_map(CHILD_REGIMENS), key)
     child_later = F.element_at(F.create_map(*[F.lit(x) for kv in later.items() for x in kv]), key)
-    child = F.when(had_regimen & child_later.isNotNull(), child_later).otherwise(child)
+    child = F.when(had_other & child_later.isNotNull(), child_later).otherwise(child)
     code = F.when(adult, F.element_at(_code_map(ADULT_REGIMENS), key)).otherwise(child)
     return F.when(F.size(meds) > 0, F.coalesce(code, F.lit("OTHER")))
 
@@ -104,10 +112,12 @@ def regimen_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     t = t.join(people, "person_id", "left").join(reasons, "encounter_id", "left")
     adult = F.coalesce(whole_years("birthdate", "encounter_datetime") >= ADULT_AGE, F.lit(True))
     t = t.withColumn("adult", adult)
-    t = ordered_scan(t, PERSON, VISIT_ORDER, [Scan("__had", "last", F.when(
-        F.col("cur_arv_meds").isNotNull(), F.lit(True)), include_current=False)], visit_chunk())
-    t = t.withColumn("regimen_code", regimen_code(F.col("cur_arv_meds"), F.col("adult"),
-                                                  F.coalesce("__had", F.lit(False))))
+    # Some earlier regimen was another one if the least or the greatest of them is.
+    drugs = _drug_list(F.col("cur_arv_meds"))
+    t = ordered_scan(t, PERSON, VISIT_ORDER, [Scan(f"__{kind}", kind, drugs, include_current=False) for kind in ("min", "max")],
+                     visit_chunk())
+    other = F.coalesce((F.col("__min") != drugs) | (F.col("__max") != drugs), F.lit(False))
+    t = t.withColumn("regimen_code", regimen_code(F.col("cur_arv_meds"), F.col("adult"), other)).drop("__min", "__max")
     t = write_table(spark, t, "regimen_codes")
     code = F.col("regimen_code")
     first_line = F.when(F.col("adult"), code.isin(*ADULT_FIRST_LINE)).otherwise(code.isin(*CHILD_FIRST_LINE))
@@ -145,6 +155,10 @@ def regimen_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 WHO_STAGE_ANSWERS = {1204: 1, 1205: 2, 1206: 3, 1207: 4, 1220: 1, 1221: 2, 1222: 3, 1223: 4}
 
 
+# A pregnancy reported this long before a day, or less, is still open then.
+PREGNANCY_DAYS = 280
+
+
 def art_register(spark: SparkSession, source_dir: str) -> DataFrame:
     """Treatment register: ART start, baseline stage, weight, height, CD4 and CD4 % at start, eligibility
     reason, original regimen and the first substitution and second-line switch."""
@@ -169,7 +183,8 @@ def art_register(spark: SparkSession, source_dir: str) -> DataFrame:
         latest(c == V.HEIGHT, F.col("value_numeric")).alias("baseline_height"),
         latest(c == V.CD4, F.col("value_numeric")).alias("cd4_at_start"),
         latest(c == V.CD4_PCT, F.col("value_numeric")).alias("cd4_percent_at_start"),
-        F.max((c == 5272) & (F.col("value_coded") == V.YES)).alias("__pregnant"))
+        F.max((c == 5272) & (F.col("value_coded") == V.YES)
+              & (F.datediff("art_start_date", F.to_date("obs_datetime")) <= PREGNANCY_DAYS)).alias("__pregnant"))
     people = read_table(spark, source_dir, "person").select("person_id", "birthdate")
     r = starts.join(base, "person_id", "left").join(people, "person_id", "left")
     months = whole_months("birthdate", "art_start_date")
@@ -317,15 +332,15 @@ def viral_failure_cascade(spark: SparkSession, source_dir: str, threshold: float
                           ) -> DataFrame:
     """People tested, with a VL at or above ``threshold``, with two such results ``apart_days`` apart, and
     of those on first line at the confirming result, moved to second line after it; also second-to-first moves.
+    The first high result that lies ``apart_days`` or more after the very first one confirms it.
     One row per site of the person's latest visit, plus a total row."""
     vl = owned_obs(spark, source_dir, [V.VL], ["obs_datetime", "value_numeric"],
                    where=F.col("value_numeric").isNotNull(), dedup=False)
-    high = F.col("value_numeric") >= threshold
-    per = vl.groupBy(F.col("owner_id").alias("person_id")).agg(
-        F.min(F.when(high, F.to_date("obs_datetime"))).alias("first_high"),
-        F.max(F.when(high, F.to_date("obs_datetime"))).alias("last_high"))
-    per = per.withColumn("confirmed_on", F.when(F.datediff("last_high", "first_high") >= apart_days,
-                                                F.col("last_high")))
+    days = vl.select(F.col("owner_id").alias("person_id"),
+                     F.when(F.col("value_numeric") >= threshold, F.to_date("obs_datetime")).alias("high")).distinct()
+    first = days.groupBy("person_id").agg(F.min("high").alias("first_high"))
+    per = days.join(first, "person_id").groupBy("person_id", "first_high").agg(
+        F.min(F.when(F.datediff("high", "first_high") >= apart_days, F.col("high"))).alias("confirmed_on"))
     lines = arv_regimen_timeline(spark, source_dir).select("person_id", F.to_date("encounter_datetime").alias("d"),
                                                            "cur_arv_line", "encounter_datetime", "encounter_id")
     lines = lines.join(per.select("person_id", "confirmed_on"), "person_id")
@@ -514,7 +529,7 @@ def moh_indicators_table(spark: SparkSession, source_dir: str) -> DataFrame:
     CD4 and viral load with their dates, carried along each person's visits."""
     from carefold.plans.wide import flat_arvs, flat_form_labs, flat_maternity, flat_tb
     key = ["person_id", "encounter_id", "encounter_datetime", "encounter_type", "location_id"]
-    a = flat_arvs(spark, source_dir).select(*key, "arv_plan", "arvs_current", "arv_started")
+    a = flat_arvs(spark, source_dir).select(*key, "arv_plan", "arvs_current", "arv_started", "arvs_per_patient")
     t = flat_tb(spark, source_dir).select(*key, "tb_tx_plan", "tb_tx_current")
     m = flat_maternity(spark, source_dir).select(*key, "expected_delivery_date", "actual_delivery_date")
     lab = flat_form_labs(spark, source_dir).select(*key, "cd4_count", "cd4_count_date", "hiv_vl_quant",
@@ -526,12 +541,12 @@ def moh_indicators_table(spark: SparkSession, source_dir: str) -> DataFrame:
         m.drop(*key[2:]), ["person_id", "encounter_id"], "left").join(
         lab.drop(*key[2:]), ["person_id", "encounter_id"], "left")
     d = F.to_date("encounter_datetime")
-    meds = F.coalesce("arv_started", "arvs_current")
+    meds = F.coalesce("arv_started", "arvs_current", "arvs_per_patient")
     action = (F.when(F.col("arv_plan") == V.START, "restart").when(F.col("arv_plan").isin(V.NONE, V.STOP), "clear")
                .when(meds.isNotNull() | (F.col("arv_plan") == V.CONTINUE), "set"))
     w = episode_starts(w, PERSON, VISIT_ORDER, {"arv_start_date": (action, d)}, visit_chunk())
     w = ordered_scan(w, PERSON, VISIT_ORDER, [
-        Scan("cur_arv_meds", "last", F.when(F.col("arv_plan") == V.STOP, F.struct(F.lit(None).cast(
+        Scan("cur_arv_meds", "last", F.when(F.col("arv_plan").isin(V.NONE, V.STOP), F.struct(F.lit(None).cast(
             "array<int>").alias("v"))).when(meds.isNotNull(), F.struct(meds.alias("v")))),
         Scan("tb_tx_start_date", "last", F.when(F.col("tb_tx_plan") == V.START, d)),
         Scan("edd", "last", F.when(F.col("actual_delivery_date").isNotNull(), F.struct(F.lit(None).cast(
