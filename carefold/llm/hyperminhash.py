@@ -113,7 +113,9 @@ def candidate_groups(spark: SparkSession, classes: DataFrame, percent: int, bloc
         return pd.Series([bands(np.frombuffer(x, "<u2")) for x in r])
 
     nodes = write_table(spark, classes.select("cls", F.explode(band_keys("registers")).alias("node")), "bands")
-    shared = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("cls")).alias("members")).where("size > 1")
+    # Close texts share many bands with the same others; equal groups are compared once.
+    shared = shared.groupBy("size", "members").agg(F.min("node").alias("node")).select("node", "size")
     members = in_block_pairs(nodes.join(shared, "node"), F.col("node"), F.col("size"), F.col("cls"), block)
     members = members.join(classes.select("cls", "n", "registers"), "cls").select("g", "block", "cls", "n", "registers")
     wanted = percent / 100
