@@ -130,7 +130,8 @@ def candidate_groups(spark: SparkSession, classes: DataFrame, percent: int, bloc
             roots = trees_of(at.copy(), *np.nonzero(met(near, rows["block"].to_numpy())))
             yield pd.DataFrame({"a": cls[roots != at], "b": cls[roots[roots != at]]})
 
-    edges = members.repartition("g").sortWithinPartitions("g").mapInPandas(link, "a long, b long")
+    # In order of class, so that trees of different bands lead to the same smallest class and their links coincide.
+    edges = members.repartition("g").sortWithinPartitions("g", "cls").mapInPandas(link, "a long, b long")
     found = connected_components(spark, edges)
     return found.join(found.groupBy("root").agg(F.count("*").alias("size")), "root").select(
         F.col("node").alias("cls"), F.col("root").alias("component"), "size")
@@ -173,7 +174,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, text: str =
             roots = trees_of(at.copy(), *np.nonzero(close))
             yield pd.DataFrame({"a": cls[roots != at], "b": cls[roots[roots != at]]})
 
-    links = units.select("g", "block", "cls", "hashes").repartition("g").sortWithinPartitions("g").mapInPandas(compare, "a long, b long")
+    links = units.select("g", "block", "cls", "hashes").repartition("g").sortWithinPartitions("g", "cls").mapInPandas(compare, "a long, b long")
     placed = classes.select("cls", "first").join(connected_components(spark, links).withColumnRenamed("node", "cls"), "cls", "left")
     placed = placed.select("cls", "first", F.coalesce("root", "cls").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
