@@ -23,6 +23,8 @@ VISIT_ORDER = ["encounter_datetime", "encounter_id"]
 PERSON = ["person_id"]
 #: Answers of the clinic forms and of all further forms; together they are one table of answers.
 ALL_ANSWERS = ("obs", "form_obs")
+#: Visits of the clinics and of the mother-and-child clinics; together they are one table of visits.
+ALL_VISITS = ("encounter", "mch_encounter")
 
 
 def visit_chunk() -> Column:
@@ -30,15 +32,16 @@ def visit_chunk() -> Column:
 
 
 def encounters(spark: SparkSession, source_dir: str, types=None, live: bool = True,
-               columns=("encounter_id", "patient_id", "encounter_type", "encounter_datetime", "location_id")
-               ) -> DataFrame:
+               columns=("encounter_id", "patient_id", "encounter_type", "encounter_datetime", "location_id"),
+               table: str | tuple[str, ...] = "encounter") -> DataFrame:
     """Visits (voided 0 unless ``live=False``), optionally of some types; ``patient_id`` as ``person_id``."""
     cond = F.lit(True)
     if live:
         cond = cond & (F.col("voided") == 0)
     if types is not None:
         cond = cond & F.col("encounter_type").isin(list(types))
-    df = read_table(spark, source_dir, "encounter", where=cond).select(*columns)
+    parts = [read_table(spark, source_dir, t, where=cond).select(*columns) for t in ([table] if isinstance(table, str) else table)]
+    df = reduce(DataFrame.unionByName, parts)
     return df.withColumnRenamed("patient_id", "person_id") if "patient_id" in columns else df
 
 
@@ -122,7 +125,8 @@ def saved_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return path, spark.read.parquet(path)
+    # Folders of parts hold no types, and an empty table has no parts.
+    return path, (spark.read.schema(df.schema) if partition_by else spark.read).parquet(path)
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None,

@@ -30,6 +30,7 @@ from carefold import vocabulary as V
 from carefold.functions.scalars import true_or_null
 from carefold.operators.incremental import changed_since, rewind
 from carefold.operators.relational import bounded_broadcast
+from carefold.operators.report import Report, run_report
 from carefold.operators.results import last_two_results
 from carefold.operators.stored import StoredTable
 from carefold.operators.timeline import Scan, episode_starts, month_chunk, ordered_scan
@@ -678,20 +679,14 @@ def indicators(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
     vl_due = art_6m & (~vl_recent | ((F.col("vl_1") >= 1000) & (F.datediff(a, F.col("vl_1_date")) > 180)))
     eligible = ~on_arv & ((F.col("cd4_1") < 500) | pregnant)
     cd4_due = ~on_arv & (F.col("cd4_1_date").isNull() | (F.datediff(a, F.col("cd4_1_date")) > 180))
-    g = s.rollup("location_id").agg(
-        F.grouping("location_id").alias("__g"),
-        F.count(F.lit(1)).alias("n_patients"),
-        F.count_if(_died_by(as_of)).alias("n_deaths"),
-        F.count_if(F.col("transfer_out").isNotNull()).alias("n_transfer_out"),
-        F.count_if(missing).alias("n_missing_on_arvs"), F.count_if(lost).alias("n_lost"),
-        F.count_if(on_arv).alias("n_on_arvs"),
-        *[F.count_if(on_arv & (F.col("cur_arv_line") == n)).alias(f"n_line_{n}") for n in (1, 2, 3)],
-        F.count_if(pregnant & on_arv).alias("n_pregnant_on_arvs"),
-        F.count_if(pregnant & ~on_arv).alias("n_pregnant_not_on_arvs"),
-        F.count_if(eligible).alias("n_eligible_not_on_arvs"), F.count_if(cd4_due).alias("n_cd4_due"),
-        F.count_if(art_6m).alias("n_on_arvs_6m"), F.count_if(art_6m & vl_recent).alias("n_vl_tested"),
-        F.count_if(art_6m & suppressed).alias("n_suppressed"), F.count_if(vl_due).alias("n_vl_due"))
-    return g.select(F.lit(as_of).alias("as_of"), "location_id", (F.col("__g") == 1).alias("is_total"),
+    g = run_report(s, Report({"site": ("location_id",), "total": ()}, {
+        "n_patients": "true", "n_deaths": _died_by(as_of), "n_transfer_out": F.col("transfer_out").isNotNull(),
+        "n_missing_on_arvs": missing, "n_lost": lost, "n_on_arvs": on_arv,
+        **{f"n_line_{n}": on_arv & (F.col("cur_arv_line") == n) for n in (1, 2, 3)},
+        "n_pregnant_on_arvs": pregnant & on_arv, "n_pregnant_not_on_arvs": pregnant & ~on_arv,
+        "n_eligible_not_on_arvs": eligible, "n_cd4_due": cd4_due, "n_on_arvs_6m": art_6m,
+        "n_vl_tested": art_6m & vl_recent, "n_suppressed": art_6m & suppressed, "n_vl_due": vl_due}))
+    return g.select(F.lit(as_of).alias("as_of"), "location_id", (F.col("level") == "total").alias("is_total"),
                     *[c for c in g.columns if c.startswith("n_")],
                     F.try_divide(F.col("n_vl_tested").cast("double"), F.col("n_on_arvs_6m")).alias("vl_coverage"),
                     F.try_divide(F.col("n_suppressed").cast("double"), F.col("n_vl_tested")).alias("suppression"))
