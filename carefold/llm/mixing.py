@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carefold.llm.columns import put_back, set_aside
 from carefold.llm.groups import each_group
 from carefold.plans.common import write_table
 from carefold.sources.tables import read_table
@@ -108,8 +109,10 @@ def with_takes(spark: SparkSession, docs: DataFrame, text: str = "text", weights
     and the source meets its target on average.  Rows with
     the same id, source and text are treated alike.  Texts without words are not
     taken.  The result depends on the rows and parameters only, not on their order.
+    Other columns stay as they are; columns named like the four new ones are replaced.
     """
-    docs = docs.withColumns({"size": F.size(words(F.col(text))).cast("long"),
+    used, columns = ["doc_id", "source", text], docs.columns
+    docs = set_aside(docs, used).withColumns({"size": F.size(words(F.col(text))).cast("long"),
                              "__key": F.xxhash64("doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), text)})
     items = write_table(spark, docs.groupBy("__key").agg(
         F.first("source").alias("source"), F.first("size").alias("one"), F.count("*").alias("n")), "mix-items")
@@ -124,7 +127,8 @@ def with_takes(spark: SparkSession, docs: DataFrame, text: str = "text", weights
     shares = rounded(spark, open_items, whole=whole).withColumnRenamed("key", "__key")
     out = docs.join(shares, "__key", "left").join(targets, mine, "left")
     taken = F.floor(ratio) * F.col("size") + F.round(F.coalesce("share", F.lit(0.0)) * F.col("size"))
-    return out.withColumn("taken", taken.cast("long")).drop("__key", "__source", "share", "items")
+    own = [c for c, name in zip(put_back(columns, used), columns) if name not in ("size", "source_size", "target", "taken")]
+    return out.select(*own, "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, text: str = "text", **parameters) -> DataFrame:
@@ -132,13 +136,14 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, text: str = "text", **
 
     A part of a document is its first words, joined by single spaces; with ``whole`` there are no parts.
     """
-    rows = with_takes(spark, docs, text, **parameters).where("taken > 0")
+    used = ["doc_id", "source", text]
+    rows = with_takes(spark, set_aside(docs, used), text, **parameters).where("taken > 0")
     rows = rows.withColumn("__part", F.explode(F.concat(
         F.array_repeat(F.lit(None).cast("long"), F.floor(F.col("taken") / F.col("size")).cast("int")),
         F.when(F.col("taken") % F.col("size") > 0, F.array(F.col("taken") % F.col("size"))).otherwise(
             F.array().cast("array<bigint>")))))
     return rows.withColumn(text, F.when(F.col("__part").isNull(), F.col(text)).otherwise(
-        F.array_join(F.slice(words(F.col(text)), F.lit(1), F.coalesce("__part", F.lit(1)).cast("int")), " "))).select(docs.columns)
+        F.array_join(F.slice(words(F.col(text)), F.lit(1), F.coalesce("__part", F.lit(1)).cast("int")), " "))).select(put_back(docs.columns, used))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

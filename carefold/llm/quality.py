@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carefold.llm.columns import put_back, set_aside
 from carefold.plans.common import write_table
 from carefold.sources.tables import read_table
 
@@ -31,6 +32,9 @@ REPEAT_WINDOW = 8
 #: hold no symbols or repeats at all; without a floor a single one would make a document an outlier.
 DIMENSIONS = {"v_word_length": 0.08, "v_symbols": 0.04, "v_repeats": 0.16, "v_lines": 0.15, "v_capitals": 0.05}
 V = list(DIMENSIONS)
+#: The columns that the verdict reads.
+STATISTICS = ["lang", "source", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals",
+              "base_failed"]
 
 
 def let(value: Column, body) -> Column:
@@ -76,7 +80,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add counts of the whole text (a null text has no words), and ``base_failed``."""
+    """Add counts of the whole text (a null text has no words), and ``base_failed``; columns of these names are replaced."""
     t = F.coalesce(F.col(text), F.lit(""))
     removed = lambda chars: (F.length(t) - F.length(F.translate(t, chars, ""))).cast("long")
     words = F.filter(F.split(t, f"[{SPACE}]+"), lambda w: w != "")
@@ -192,14 +196,17 @@ def with_verdict(spark: SparkSession, docs: DataFrame, least: int = 50, furthest
     distribution, so that bound lies well above its usual quantiles.  Sources and
     languages with fewer than ``least`` such documents are judged by the estimate
     of the whole language or of all documents, so every row has a distance
-    unless no document passes the minimum rules.
+    unless no document passes the minimum rules.  Other columns stay as they are,
+    whatever their names; columns ``distance`` and ``kept`` are replaced.
     """
-    own = with_groups(spark, write_table(spark, docs.withColumns(vector()), "quality-statistics"), least)
+    rows = set_aside(docs, STATISTICS).withColumns(vector())
+    own = with_groups(spark, write_table(spark, rows, "quality-statistics"), least)
     fit = write_table(spark, own.where(~F.col("base_failed")).select(F.explode("fits").alias("group"), *V), "quality-vectors")
     estimates = robust_estimates(spark, fit).drop("n", "start", "logdet")
     out = own.join(estimates, "group", "left").withColumn("distance", distance())
-    return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= furthest, F.lit(True))).drop(
-        "group", "fits", *V, *[c for c in estimates.columns if c != "group"])
+    own_columns = [c for c, name in zip(put_back(docs.columns, STATISTICS), docs.columns) if name not in ("distance", "kept")]
+    return out.select(*own_columns, "distance", (
+        ~F.col("base_failed") & F.coalesce(F.col("distance") <= furthest, F.lit(True))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

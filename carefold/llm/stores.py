@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carefold.session import checkpoint_dir
 
@@ -27,3 +27,11 @@ def create(folder: str, name: str):
     files.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex[:16]}-{name}"
     return files.open_output_stream(f"{path}/{name}", compression=None), f"{folder}/{name}"
+
+
+def one_task_each(files: DataFrame, address: str, most: int = 50_000) -> DataFrame:
+    """A written list of files, dealt evenly over as many tasks as there are files, or ``most``.
+
+    The number is stated because Spark would merge such short rows into one task.
+    """
+    return files.repartitionByRange(min(max(files.count(), 1), most), address)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.llm.stores import create, new_folder, store
+from carefold.llm.stores import create, new_folder, one_task_each, store
 from carefold.plans.common import write_table
 from carefold.sources.tables import read_table
 
@@ -124,8 +124,7 @@ def normalise(spark: SparkSession, archives: DataFrame) -> DataFrame:
                 indexes.append(index_address)
             yield pd.DataFrame({"index": indexes}, dtype="object")
 
-    spread = archives.repartition(F.col("address"))
-    return write_table(spark, spread.mapInPandas(rewrite, "index string"), "indexes")
+    return write_table(spark, one_task_each(archives, "address").mapInPandas(rewrite, "index string"), "indexes")
 
 
 def read_records(spark: SparkSession, indexes: DataFrame) -> DataFrame:
@@ -154,7 +153,7 @@ def read_records(spark: SparkSession, indexes: DataFrame) -> DataFrame:
             frame = pd.DataFrame(out, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
             yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    listed = indexes.repartition(F.col("index")).mapInPandas(entries, "address string, offset long, length long")
+    listed = one_task_each(indexes, "index").mapInPandas(entries, "address string, offset long, length long")
     return listed.mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
