@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.llm import mixing, near_duplicates, packing, quality, toxicity
+from carefold.llm.columns import put_back, set_aside
 from carefold.plans.common import write_table
 from carefold.sources.tables import read_table
 
@@ -17,12 +18,15 @@ from carefold.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below 0.5."""
     model = toxicity.train_toxicity(spark, docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    used = ["doc_id", "text"]
+    return toxicity.with_toxicity(set_aside(docs, used), model).where("toxicity < 0.5").select(put_back(docs.columns, used))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.with_verdict(spark, quality.with_text_statistics(docs)).where("kept").select(docs.columns)
+    used = ["text", "lang", "source"]
+    rows = quality.with_text_statistics(set_aside(docs, used))
+    return quality.with_verdict(spark, rows).where("kept").select(put_back(docs.columns, used))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
