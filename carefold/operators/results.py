@@ -28,7 +28,7 @@ from carefold.operators.timeline import Scan, ordered_scan
 
 def last_two_results(df: DataFrame, by: list[str], order: list[str], measures: dict[str, str],
                      date: str, is_lab: str, gap_days: int = 30, chunk: Column | None = None,
-                     stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+                     stage: Callable[[DataFrame, str], DataFrame] | None = None, results: DataFrame | None = None) -> DataFrame:
     """For each ``prefix -> value column``, add ``{prefix}_1``, ``_1_date``, ``_2``, ``_2_date``, ``_accepted``.
 
     ``df`` is the whole timeline (rows without a result carry the state);
@@ -37,14 +37,15 @@ def last_two_results(df: DataFrame, by: list[str], order: list[str], measures: d
     and should be a table.  ``stage(df, name)``, when given, persists an
     intermediate table (for example as a written table in the shared folder) so
     that the chain of scans keeps a small plan and a lost executor recomputes
-    one stage only.
+    one stage only.  ``results``, when given, is a table with the same results
+    that ``df`` was made from; it is read in place of ``df`` to find the days.
     """
     stage = stage or (lambda frame, name: frame)
     d, lab, row = F.col(date), F.col(is_lab), F.struct(*order)
     vals = {p: F.col(v) for p, v in measures.items()}
 
     # One row per person and day: each measure's first result and first lab result.
-    days = df.where(reduce(lambda a, b: a | b, [v.isNotNull() for v in vals.values()])).groupBy(*by, date).agg(*[
+    days = (df if results is None else results).where(reduce(lambda a, b: a | b, [v.isNotNull() for v in vals.values()])).groupBy(*by, date).agg(*[
         F.min(F.when(cond, row)).alias(name) for p, v in vals.items()
         for name, cond in ((f"__any_{p}", v.isNotNull()), (f"__lab_{p}", v.isNotNull() & lab))])
 

@@ -34,7 +34,7 @@ from carefold.operators.report import Report, run_report
 from carefold.operators.results import last_two_results
 from carefold.operators.stored import StoredTable
 from carefold.operators.timeline import Scan, episode_starts, month_chunk, ordered_scan
-from carefold.plans.common import dead_by, saved_table, write_table
+from carefold.plans.common import LONG_HISTORY, dead_by, over_histories, saved_table, write_table
 from carefold.session import checkpoint_dir
 from carefold.sources.tables import read_table
 
@@ -44,6 +44,7 @@ DEFAULT_SINCE = dt.datetime(2016, 6, 30)
 OBS_FIELDS = ["concept_id", "value_coded", "value_numeric", "value_datetime", "value_boolean", "value_text",
               "value_drug", "value_modifier", "obs_datetime", "obs_id"]
 ROW_ORDER = ["encounter_datetime", "is_lab_row", "encounter_id"]
+ROW_KEY = ["person_id", "encounter_id", "is_lab_row"]
 PERSON = ["person_id"]
 
 
@@ -264,11 +265,16 @@ def pregnancy_state(facts: DataFrame, women: DataFrame) -> DataFrame:
     per pregnancy segment (a delivery resets the state); rows between events
     carry the last state and apply the lapse rules with their own date.
     """
+    return carry_pregnancy(facts.join(pregnancy_events(facts, women, _chunk()), ROW_KEY, "left"), _chunk())
+
+
+def pregnancy_events(facts: DataFrame, women: DataFrame, chunk: Column | None) -> DataFrame:
+    """The state ``fe, edd`` after each row of a woman that bears on a pregnancy, with the row's key and ``__ev`` true."""
     rows = facts.join(women, "person_id", "left_semi")
     event = F.col("preg_ended") | F.col("preg_evidence") | F.col("lmp").isNotNull() | F.col("stated_edd").isNotNull()
     ev = rows.where(event)
     ev = ordered_scan(ev, PERSON, ROW_ORDER, [Scan("__seg", "sum", F.when(F.col("preg_ended"), 1).otherwise(0),
-                                                   include_current=False)], _chunk())
+                                                   include_current=False)], chunk)
     item = F.struct(*[F.col(c) for c in ROW_ORDER], F.col("row_date").alias("d"), "preg_ended", "preg_evidence",
                     "lmp", "gestation_weeks", "stated_edd")
     segs = ev.groupBy("person_id", "__seg").agg(F.array_sort(F.collect_list(item)).alias("__items"))
@@ -289,11 +295,14 @@ def pregnancy_state(facts: DataFrame, women: DataFrame) -> DataFrame:
     init = F.expr("named_struct('fe', cast(null as date), 'edd', cast(null as date), 'out', "
                   "cast(array() as array<struct<encounter_id: bigint, is_lab_row: boolean, fe: date, edd: date>>))")
     states = segs.select("person_id", F.inline(F.aggregate("__items", init, step).getField("out")))
-    states = states.withColumn("__ev", F.lit(True))
-    tl = facts.join(states, ["person_id", "encounter_id", "is_lab_row"], "left")
-    tl = ordered_scan(tl, PERSON, ROW_ORDER, [
+    return states.withColumn("__ev", F.lit(True))
+
+
+def carry_pregnancy(rows: DataFrame, chunk: Column | None) -> DataFrame:
+    """Carry the states joined from ``pregnancy_events`` along each person's rows, applying the lapse rules."""
+    tl = ordered_scan(rows, PERSON, ROW_ORDER, [
         Scan("__st", "last", F.when(F.col("__ev"), F.struct(F.col("fe").alias("fe"), F.col("edd").alias("edd"))))],
-        _chunk())
+        chunk)
     fe, edd = _expire(F.col("__st.fe"), F.col("__st.edd"), F.col("row_date"))
     out = tl.withColumns({"first_evidence_patient_pregnant": F.when(F.col("__ev"), F.col("fe")).otherwise(fe),
                           "__edd": F.when(F.col("__ev"), F.col("edd")).otherwise(edd)})
@@ -314,24 +323,57 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def build_summary(packed: DataFrame, src: Sources, types=V.SUMMARY_TYPES, materialize: bool = True) -> DataFrame:
+def build_summary(packed: DataFrame, src: Sources, types=V.SUMMARY_TYPES, long_history: int = LONG_HISTORY) -> DataFrame:
     """Running clinical state on every summary-type row of the packed visits.
 
     State starts empty for each person.  Rows whose location is unknown even
     after carrying the last known one are dropped (they cannot be reported by
-    site).
+    site).  People's rows are sorted once and every rule reads them in that
+    order; only histories of more than ``long_history`` rows are cut into
+    months, which spreads them over tasks but moves each row many times.
     """
     spark = packed.sparkSession
-    facts = row_facts(packed.where(F.col("encounter_type").isin(list(types))))
-    if materialize:
-        facts = write_table(spark, facts, "summary_facts")
+    facts = write_table(spark, row_facts(packed.where(F.col("encounter_type").isin(list(types)))), "summary_facts")
+    people = src.person.where(F.col("voided") == 0).select("person_id", "uuid", "gender",
+                                                          F.col("death_date").alias("__person_death"))
+    women = people.where(F.upper(F.trim("gender")) == "F").select("person_id")
+    s = over_histories(facts, lambda rows, chunk: running_state(rows, women, chunk), _chunk(), long_history)
+    s = s.join(people, "person_id", "left").withColumn(
+        "death_date", F.coalesce(F.col("__person_death"), F.col("__death_explicit"), F.col("__death_implied")))
+    # The site dictionary is fixed-size; broadcasting it is bounded.
+    sites = bounded_broadcast(src.locations.select(F.col("location_id").alias("location_id_c"),
+                                             F.col("uuid").alias("location_uuid")))
+    s = s.join(sites, "location_id_c").withColumn("location_id", F.col("location_id_c"))
+    return s.select(*SUMMARY_COLUMNS)
+
+
+def running_state(facts: DataFrame, women: DataFrame, chunk: Column | None = None) -> DataFrame:
+    """The state columns along the rows of ``facts``, a written table.
+
+    Without ``chunk`` the joins come first, so that all scans share one shuffle and one sort by person.
+    """
+    # With chunks each scan reads its input twice (rows and chunk totals), so a
+    # long chain of scans is cut into stages written to the shared folder;
+    # that keeps plans small and a lost executor recomputes one stage only.
+    def cut(df: DataFrame, stage: str) -> DataFrame:
+        return df if chunk is None else write_table(df.sparkSession, df, f"summary_{stage}")
+
+    s = cut(facts.join(pregnancy_events(facts, women, chunk), ROW_KEY, "left"), "pregnancies")
+    s = cut(last_two_results(s, PERSON, ROW_ORDER, {"cd4": "cd4_value", "cd4_percent": "cd4_pct_value", "vl": "vl_value"},
+                             "row_date", "is_lab_row", 30, chunk, stage=cut, results=facts), "labs")
+    s = s.withColumns({
+        "cd4_resulted": F.when(F.col("cd4_accepted"), F.col("cd4_value")),
+        "cd4_resulted_date": F.when(F.col("cd4_accepted"), F.col("row_date")),
+        "vl_resulted": F.when(F.col("vl_accepted"), F.col("vl_value")),
+        "vl_resulted_date": F.when(F.col("vl_accepted"), F.col("row_date")),
+    })
     unnumbered = F.col("encounter_type").isin(list(V.UNNUMBERED_TYPES))
     stop = F.coalesce(F.col("arv_stop"), F.lit(False))
     meds_event = F.when(stop, F.struct(F.lit(None).cast("array<int>").alias("v"))).when(
         F.col("meds").isNotNull(), F.struct(F.col("meds").alias("v")))
     line_event = F.when(stop, F.struct(F.lit(None).cast("int").alias("v"))).when(
         F.col("line").isNotNull(), F.struct(F.col("line").alias("v")))
-    s = ordered_scan(facts, PERSON, ROW_ORDER, [
+    s = ordered_scan(s, PERSON, ROW_ORDER, [
         Scan("location_id_c", "last", F.col("location_id")),
         Scan("__before", "sum", F.lit(1), include_current=False),
         Scan("__counted", "sum", F.when(unnumbered, 0).otherwise(1)),
@@ -345,46 +387,19 @@ def build_summary(packed: DataFrame, src: Sources, types=V.SUMMARY_TYPES, materi
         Scan("__death_implied", "first", F.col("death_implied")),
         Scan("vl_order_date", "last", F.col("vl_ordered")),
         Scan("cd4_order_date", "last", F.col("cd4_ordered")),
-    ], _chunk())
+    ], chunk)
     first_unnumbered = F.col("__first_type").isin(list(V.UNNUMBERED_TYPES))
     s = s.withColumns({
         "visit_num": F.when(F.col("__before") == 0, 1).when(unnumbered, None).otherwise(
             F.col("__counted") + F.when(first_unnumbered, 1).otherwise(0)).cast("int"),
         "cur_arv_meds": F.col("__meds.v"), "cur_arv_line": F.col("__line.v"),
     }).drop("__before", "__counted", "__first_type", "__meds", "__line", "meds", "line", "arv_stop")
-
-    # Each ordered scan reads its input twice (rows and chunk totals), so a
-    # long chain of scans is cut into stages written to the shared folder;
-    # that keeps plans small and a lost executor recomputes one stage only.
-    def cut(df: DataFrame, stage: str) -> DataFrame:
-        return write_table(spark, df, f"summary_{stage}") if materialize else df
-
-    s = cut(s, "scans")
-    s = cut(episode_starts(s, PERSON, ROW_ORDER, {
+    s = cut(episode_starts(cut(s, "scans"), PERSON, ROW_ORDER, {
         "arv_start_date": (F.col("arv_action"), F.col("row_date")),
         "tb_tx_start_date": (F.col("tb_action"), F.col("row_date")),
         "pcp_prophylaxis_start_date": (F.col("pcp_action"), F.col("row_date")),
-    }, _chunk()), "episodes")
-    s = cut(last_two_results(s, PERSON, ROW_ORDER, {"cd4": "cd4_value", "cd4_percent": "cd4_pct_value", "vl": "vl_value"},
-                             "row_date", "is_lab_row", 30, _chunk(),
-                             stage=(lambda df, name: cut(df, name)) if materialize else None), "labs")
-    s = s.withColumns({
-        "cd4_resulted": F.when(F.col("cd4_accepted"), F.col("cd4_value")),
-        "cd4_resulted_date": F.when(F.col("cd4_accepted"), F.col("row_date")),
-        "vl_resulted": F.when(F.col("vl_accepted"), F.col("vl_value")),
-        "vl_resulted_date": F.when(F.col("vl_accepted"), F.col("row_date")),
-    })
-    people = src.person.where(F.col("voided") == 0).select("person_id", "uuid", "gender",
-                                                          F.col("death_date").alias("__person_death"))
-    women = people.where(F.upper(F.trim("gender")) == "F").select("person_id")
-    s = pregnancy_state(s, women)
-    s = s.join(people, "person_id", "left").withColumn(
-        "death_date", F.coalesce(F.col("__person_death"), F.col("__death_explicit"), F.col("__death_implied")))
-    # The site dictionary is fixed-size; broadcasting it is bounded.
-    sites = bounded_broadcast(src.locations.select(F.col("location_id").alias("location_id_c"),
-                                             F.col("uuid").alias("location_uuid")))
-    s = s.join(sites, "location_id_c").withColumn("location_id", F.col("location_id_c"))
-    return s.select(*SUMMARY_COLUMNS)
+    }, chunk), "episodes")
+    return carry_pregnancy(s, chunk)
 
 
 def hiv_summary_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
