@@ -451,7 +451,7 @@ def stored_by_person(spark: SparkSession, rows: DataFrame, name: str, out_dir: s
 
 def refresh_summary(table: StoredTable, src: Sources, since, until=None) -> None:
     """Recompute the whole history of every person touched since ``since``; parts without such people keep their files."""
-    dirty = changed_people(src, since, until)
+    dirty = write_table(src.obs.sparkSession, changed_people(src, since, until), "changed_people")
     mine = restrict(src, dirty)
     table.replace(dirty, build_summary(pack_visits(mine), mine))
 
@@ -460,7 +460,7 @@ def refresh_packed(table: StoredTable, src: Sources, since, until=None) -> None:
     """Bring packed visits up to date: rows of every person touched since ``since`` are retracted and re-packed
     from all their live obs (late, new and voided rows alike); parts without such people keep their files.
     """
-    dirty = changed_people(src, since, until)
+    dirty = write_table(src.obs.sparkSession, changed_people(src, since, until), "changed_people")
     table.replace(dirty, pack_visits(restrict(src, dirty)))
 
 
