@@ -18,9 +18,11 @@ from carefold.operators.eav import FlatColumn as C
 from carefold.operators.eav import pivot_obs, spec_concepts, spec_slots
 from carefold.operators.relational import lower_median
 from carefold.operators.timeline import (
-    Scan, episode_starts, gap_episodes, last_n_changes, month_chunk, ordered_scan, recent_mode,
+    Scan, episode_starts, gap_episodes, last_n_changes, month_chunk, ordered_scan, recent_mode, union_all,
+)
+from carefold.plans.common import (
+    PERSON, VISIT_ORDER, encounters, obs, over_histories, owned_obs, task_count, visit_chunk, write_table,
 )
-from carefold.plans.common import PERSON, VISIT_ORDER, encounters, obs, owned_obs, visit_chunk, write_table
 from carefold.plans.summary import Sources, pack_visits, pregnancy_state, row_facts
 from carefold.plans.timelines import arv_regimen_timeline
 from carefold.sources.tables import read_table
@@ -534,17 +536,21 @@ def moh_indicators_table(spark: SparkSession, source_dir: str) -> DataFrame:
     m = flat_maternity(spark, source_dir).select(*key, "expected_delivery_date", "actual_delivery_date")
     lab = flat_form_labs(spark, source_dir).select(*key, "cd4_count", "cd4_count_date", "hiv_vl_quant",
                                                    "hiv_vl_quant_date")
-    spine = a.select(*key).unionByName(t.select(*key)).unionByName(m.select(*key)).unionByName(
-        lab.select(*key)).distinct()
-    w = spine.join(a.drop(*key[2:]), ["person_id", "encounter_id"], "left").join(
-        t.drop(*key[2:]), ["person_id", "encounter_id"], "left").join(
-        m.drop(*key[2:]), ["person_id", "encounter_id"], "left").join(
-        lab.drop(*key[2:]), ["person_id", "encounter_id"], "left")
+    # A visit has at most one row in each table, so its values meet in one group.
+    rows = union_all([a, t, m, lab])
+    values = [c for c in rows.columns if c not in key]
+    rows = rows.repartition(task_count(encounters(spark, source_dir)), "encounter_id").groupBy(*key).agg(*[F.max(c).alias(c) for c in values])
+    return over_histories(write_table(spark, rows, "moh-visits"), moh_state, visit_chunk())
+
+
+def moh_state(w: DataFrame, chunk: Column | None) -> DataFrame:
+    """The running state along the joined rows of the wide tables."""
+    key = ["person_id", "encounter_id", "encounter_datetime", "encounter_type", "location_id"]
     d = F.to_date("encounter_datetime")
     meds = F.coalesce("arv_started", "arvs_current", "arvs_per_patient")
     action = (F.when(F.col("arv_plan") == V.START, "restart").when(F.col("arv_plan").isin(V.NONE, V.STOP), "clear")
                .when(meds.isNotNull() | (F.col("arv_plan") == V.CONTINUE), "set"))
-    w = episode_starts(w, PERSON, VISIT_ORDER, {"arv_start_date": (action, d)}, visit_chunk())
+    w = episode_starts(w, PERSON, VISIT_ORDER, {"arv_start_date": (action, d)}, chunk)
     w = ordered_scan(w, PERSON, VISIT_ORDER, [
         Scan("cur_arv_meds", "last", F.when(F.col("arv_plan").isin(V.NONE, V.STOP), F.struct(F.lit(None).cast(
             "array<int>").alias("v"))).when(meds.isNotNull(), F.struct(meds.alias("v")))),
@@ -554,7 +560,7 @@ def moh_indicators_table(spark: SparkSession, source_dir: str) -> DataFrame:
             F.col("expected_delivery_date").alias("v")))),
         Scan("cd4_1", "last", F.col("cd4_count")), Scan("cd4_1_date", "last", F.col("cd4_count_date")),
         Scan("vl_1", "last", F.col("hiv_vl_quant")), Scan("vl_1_date", "last", F.col("hiv_vl_quant_date")),
-    ], visit_chunk())
+    ], chunk)
     return w.select(*key, "arv_start_date", F.col("cur_arv_meds.v").alias("cur_arv_meds"), "tb_tx_start_date",
                     F.col("edd.v").alias("edd"), "cd4_1", "cd4_1_date", "vl_1", "vl_1_date")
 
