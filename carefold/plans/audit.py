@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold import vocabulary as V
-from carefold.plans.common import ALL_ANSWERS, ALL_VISITS, encounters, write_table
+from carefold.plans.common import ALL_ANSWERS, ALL_VISITS, encounters, task_count, write_table
 from carefold.sources.tables import read_table
 
 LIVE = "voided = 0"
@@ -79,7 +79,8 @@ def record_audit(spark: SparkSession, source_dir: str, out_dir: str | None = Non
             "obs_id", "person_id", answer_faults)
         faults = find(spark, source_dir, table).groupBy(F.col("record_id").alias(key)).agg(
             F.sort_array(F.collect_set("fault")).alias("faults"))
-        rows = read_table(spark, source_dir, table, where=F.expr(LIVE)).dropDuplicates([key]).join(faults, key, "left")
+        rows = read_table(spark, source_dir, table, where=F.expr(LIVE))
+        rows = rows.repartition(task_count(rows), key).dropDuplicates([key]).join(faults, key, "left")
         stored = write_table(spark, rows.withColumn("faulty", F.col("faults").isNotNull()), f"audited-{table}", out_dir, ["faulty"])
         reports.append(stored.where("faulty").select(
             F.lit(table).alias("table_name"), F.col(key).alias("record_id"), F.col(person).alias("person_id"), "faults"))
