@@ -24,9 +24,7 @@ def all_changes(visits: DataFrame, answers: DataFrame) -> DataFrame:
 def apply_changes(changes: DataFrame, apply, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Call ``apply(visits, answers)`` for each batch of ``changes``; a batch may come again after a failure."""
     def each(batch: DataFrame, _: int) -> None:
-        batch.persist()
         apply(batch.where("visit is not null").select("visit.*"), batch.where("answer is not null").select("answer.*"))
-        batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -40,6 +40,8 @@ class PersonState:
         visits = visits.select("encounter_id", "patient_id", "encounter_datetime", "voided", "date_voided")
         dates = answers.where((F.col("concept_id") == V.RTC) & F.col("encounter_id").isNotNull()).select(
             "obs_id", "encounter_id", "value_datetime", "voided", "date_voided")
+        # Only these few columns are kept while the batch is worked on, not the rows as they arrived.
+        visits, dates = visits.persist(), dates.persist()
         merge_versions(self.visits, visits, "encounter_id")
         merge_versions(self.dates, dates, "obs_id")
         touched = self.visits.rows_of(visits.select("encounter_id").union(dates.select("encounter_id")).distinct())
@@ -50,7 +52,8 @@ class PersonState:
         last = self.live.rows_of(touched).groupBy("person_id").agg(
             F.max(F.struct("encounter_datetime", "encounter_id", "rtc_date")).alias("last"))
         self.latest.replace(touched, last.select("person_id", "last.*"))
-        touched.unpersist()
+        for kept in (touched, visits, dates):
+            kept.unpersist()
 
     def start(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         return apply_changes(changes, self.apply, checkpoint, available_now)
