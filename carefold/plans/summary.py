@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,17 +94,18 @@ def pack_visits(src: Sources) -> DataFrame:
     table is shuffled once, on the visit id.  Lab rows get id
     ``smallest obs_id + 100000000``, type 99999 and no location.
     """
-    o = src.obs.where(F.col("voided") == 0)
-    item = F.struct(*OBS_FIELDS)
+    # Items are made before the grouping, in compiled code; the grouping itself would build them field by field.
+    o = src.obs.where(F.col("voided") == 0).select("encounter_id", "person_id", "obs_datetime", "obs_id", "date_created",
+                                                   F.struct(*OBS_FIELDS).alias("item"))
+    items = F.sort_array(F.collect_set("item")).alias("obs")
     bound = o.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(
-        F.array_sort(F.collect_set(item)).alias("obs"), F.max("date_created").alias("max_date_created"))
+        items, F.max("date_created").alias("max_date_created"))
     visits = src.encounter.where(F.col("voided") == 0).select(
         "encounter_id", F.col("patient_id").alias("person_id"), "encounter_datetime", "encounter_type",
         "location_id")
     real = visits.join(bound, "encounter_id").withColumn("is_lab_row", F.lit(False))
     lab = o.where(F.col("encounter_id").isNull()).groupBy("person_id", F.col("obs_datetime").alias(
-        "encounter_datetime")).agg(F.array_sort(F.collect_set(item)).alias("obs"),
-                                   F.min("obs_id").alias("__min_id"), F.max("date_created").alias("max_date_created"))
+        "encounter_datetime")).agg(items, F.min("obs_id").alias("__min_id"), F.max("date_created").alias("max_date_created"))
     lab = lab.select((F.col("__min_id") + V.LAB_ROW_ID_OFFSET).alias("encounter_id"), "person_id",
                      "encounter_datetime", F.lit(V.LAB_ROW_TYPE).alias("encounter_type"),
                      F.lit(None).cast("bigint").alias("location_id"), "obs", "max_date_created",
@@ -131,8 +133,8 @@ def _is(o, concept: int, answers=None) -> Column:
 
 
 # Each packed row also carries its obs as plain arrays: ``__concepts`` (question codes) and ``__codes``
-# (question * CODE_BASE + coded answer, -1 for no answer).  Membership tests on them are array set
-# operations compiled with the rest of the row, instead of one interpreted lambda per test.
+# (question * CODE_BASE + coded answer, -1 for no answer).  Membership tests on them are plain searches
+# compiled with the rest of the row, instead of one interpreted lambda or one hash set per test.
 CODE_BASE = 2**32
 
 
@@ -145,13 +147,14 @@ def with_code_index(packed: DataFrame) -> DataFrame:
     })
 
 
-def _longs(xs) -> Column:
-    return F.array(*[F.lit(int(x)).cast("long") for x in xs])
+def _holds(column: str, kind: str, xs) -> Column:
+    """The array holds one of ``xs``; NULL when it holds none of them but a null."""
+    return reduce(Column.__or__, [F.array_contains(column, F.lit(x).cast(kind)) for x in xs])
 
 
 def present(*concepts: int) -> Column:
     """The row holds an obs of any of ``concepts``."""
-    return F.arrays_overlap("__concepts", F.array(*[F.lit(c) for c in concepts]))
+    return _holds("__concepts", "int", concepts)
 
 
 def has(concept, answers=None) -> Column:
@@ -164,8 +167,8 @@ def has(concept, answers=None) -> Column:
     if answers is None:
         return present(*concepts)
     answers = [answers] if isinstance(answers, int) else list(answers)
-    hit = F.arrays_overlap("__codes", _longs(c * CODE_BASE + a for c in concepts for a in answers))
-    unanswered = F.arrays_overlap("__codes", _longs(c * CODE_BASE - 1 for c in concepts))
+    hit = _holds("__codes", "long", [c * CODE_BASE + a for c in concepts for a in answers])
+    unanswered = _holds("__codes", "long", [c * CODE_BASE - 1 for c in concepts])
     return F.when(hit, True).when(unanswered, F.lit(None).cast("boolean")).otherwise(False)
 
 

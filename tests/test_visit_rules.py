@@ -46,6 +46,16 @@ def test_answers_with_large_codes_stay_with_their_question(spark):
     assert (row.other, row.own) == (False, True)
 
 
+def test_items_and_tests_are_compiled(spark, tmp_path):
+    b = Builder()
+    b.add_person(1)
+    b.visit(10, 1, day(0))
+    b.ob(1, 10, 5085, day(0), value_numeric=120.0)
+    packed = summary.flat_obs(spark, b.write(str(tmp_path)))
+    plan = summary.row_facts(packed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_set(item" in plan and "arrays_overlap" not in plan
+
+
 def test_global_ordinal_has_no_gaps(spark):
     df = spark.range(400_000, numPartitions=6).select(F.xxhash64("id").alias("h"))
     out = global_ordinal(df, [F.col("h")]).agg(F.count_distinct("ordinal").alias("n"), F.min("ordinal"), F.max("ordinal")).first()
