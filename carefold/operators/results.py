@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.operators.timeline import Scan, ordered_scan
+from carefold.operators.timeline import Rule, Scan, scan_rules
 
 
 def last_two_results(df: DataFrame, by: list[str], order: list[str], measures: dict[str, str],
@@ -40,7 +40,13 @@ def last_two_results(df: DataFrame, by: list[str], order: list[str], measures: d
     one stage only.  ``results``, when given, is a table with the same results
     that ``df`` was made from; it is read in place of ``df`` to find the days.
     """
-    stage = stage or (lambda frame, name: frame)
+    acted, rule = result_rule(df, by, order, measures, date, is_lab, gap_days, results)
+    return scan_rules(stage(acted, "accepted") if stage else acted, by, order, [rule], chunk)
+
+
+def result_rule(df: DataFrame, by: list[str], order: list[str], measures: dict[str, str], date: str, is_lab: str,
+                gap_days: int = 30, results: DataFrame | None = None) -> tuple[DataFrame, Rule]:
+    """``df`` with what to do with each result, and the scans of ``last_two_results`` that do it."""
     d, lab, row = F.col(date), F.col(is_lab), F.struct(*order)
     vals = {p: F.col(v) for p, v in measures.items()}
 
@@ -71,7 +77,7 @@ def last_two_results(df: DataFrame, by: list[str], order: list[str], measures: d
         return F.when(v.isNotNull(), F.when(shifts, 2).when(lab, 1).otherwise(0))
 
     acted = df.join(days, [*by, date], "left").withColumns({f"__act_{p}": action(p, v) for p, v in vals.items()})
-    tl = stage(acted.select(*df.columns, *[f"__act_{p}" for p in vals]), "accepted")
+    acted = acted.select(*df.columns, *[f"__act_{p}" for p in vals])
 
     # State along the whole timeline.
     before, after = [], []
@@ -79,17 +85,15 @@ def last_two_results(df: DataFrame, by: list[str], order: list[str], measures: d
         act = F.col(f"__act_{p}")
         before += [Scan(f"__c1b_{p}", "last", F.when(act >= 1, v), include_current=False),
                    Scan(f"__d1b_{p}", "last", F.when(act == 2, d), include_current=False)]
-    tl = ordered_scan(tl, by, order, before, chunk)
     for p, v in vals.items():
         act = F.col(f"__act_{p}")
         pair = F.struct(F.col(f"__c1b_{p}").alias("v"), F.col(f"__d1b_{p}").alias("t"))
         after += [Scan(f"{p}_1", "last", F.when(act >= 1, v)), Scan(f"{p}_1_date", "last", F.when(act == 2, d)),
                   Scan(f"__second_{p}", "last", F.when(act == 2, pair))]
-    tl = ordered_scan(tl, by, order, after, chunk)
-    out, drop = {}, []
+    out = {}
     for p in vals:
         out[f"{p}_2"] = F.col(f"__second_{p}").getField("v")
         out[f"{p}_2_date"] = F.col(f"__second_{p}").getField("t")
         out[f"{p}_accepted"] = F.coalesce(F.col(f"__act_{p}") >= 1, F.lit(False))
-        drop += [f"__c1b_{p}", f"__d1b_{p}", f"__second_{p}", f"__act_{p}"]
-    return tl.withColumns(out).drop(*drop)
+    return acted, Rule([before, after], out, {f"__act_{p}": F.col(f"__act_{p}") for p in vals},
+                       tuple(f"{p}_{k}" for p in vals for k in ("1", "1_date")))

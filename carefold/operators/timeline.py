@@ -26,7 +26,8 @@ is what small inputs and tests of the chunked form compare against.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,18 +94,18 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str], scans: list[Sca
     along ``order``; it is normally ``month_chunk(order[0])``.
     """
     order_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
-    values = {f"__v_{s.name}": s.value for s in scans}
-    df = df.withColumns(values)
 
     if chunk is None:
         w = Window.partitionBy(*by).orderBy(*order_cols)
         out = {}
         for s in scans:
             frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.include_current else -1)
-            col = _window_fn(s.kind, F.col(f"__v_{s.name}")).over(frame)
+            col = _window_fn(s.kind, s.value).over(frame)
             out[s.name] = F.coalesce(col, F.lit(0)) if s.kind == "sum" else col
-        return df.withColumns(out).drop(*values)
+        return df.withColumns(out)
 
+    values = {f"__v_{s.name}": s.value for s in scans}
+    df = df.withColumns(values)
     part = [*by, "__chunk"]
     df = df.withColumn("__chunk", chunk)
     w = Window.partitionBy(*part).orderBy(*order_cols)
@@ -140,6 +141,36 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str], scans: list[Sca
     return df.withColumns(out).drop(*drop)
 
 
+@dataclass(frozen=True)
+class Rule:
+    """Columns that take one or more scans, each of which may use what the scans before it found.
+
+    inputs: columns added before the first scan.  passes: the scans of each
+    pass.  outputs: columns made after the last pass; all others that the
+    rule added are dropped, except scans named in ``keep``.
+    """
+
+    passes: list[list[Scan]]
+    outputs: dict[str, Column] = field(default_factory=dict)
+    inputs: dict[str, Column] = field(default_factory=dict)
+    keep: tuple[str, ...] = ()
+
+
+def scan_rules(df: DataFrame, by: list[str], order: list[str], rules: list[Rule], chunk: Column | None = None,
+               stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """Add the columns of all ``rules``, which share each pass over the rows: there are as many as the longest rule has.
+
+    ``stage(df, name)``, when given, persists the table between passes.
+    """
+    df = df.withColumns({name: c for r in rules for name, c in r.inputs.items()})
+    for k in range(max(len(r.passes) for r in rules)):
+        df = ordered_scan(df, by, order, [s for r in rules for scans in r.passes[k:k + 1] for s in scans], chunk)
+        df = stage(df, f"scans_{k + 1}") if stage else df
+    df = df.withColumns({name: c for r in rules for name, c in r.outputs.items()})
+    made = [n for r in rules for n in [*r.inputs, *[s.name for scans in r.passes for s in scans]] if n not in r.keep and n not in r.outputs]
+    return df.drop(*made)
+
+
 # --------------------------------------------------------------------------
 # Operators built on the scan.
 
@@ -201,34 +232,34 @@ def episode_starts(df: DataFrame, by: list[str], order: list[str], specs: dict[s
     lies before the last hard event; the latest such row is found by a scan
     over the whole person, so no window ever spans one segment.
     """
+    return scan_rules(df, by, order, [episode_rule(order, specs)], chunk)
+
+
+def episode_rule(order: list[str], specs: dict[str, tuple[Column, Column]]) -> Rule:
+    """The scans of ``episode_starts``."""
     key = F.struct(*[F.col(c) for c in order])
     cols = {}
     for name, (action, date) in specs.items():
         cols[f"__a_{name}"] = action
         cols[f"__d_{name}"] = date
-    df = df.withColumns(cols)
     first_pass = []
     for name in specs:
         a = F.col(f"__a_{name}")
         hard = F.struct(key.alias("k"), a.alias("a"), F.col(f"__d_{name}").alias("d"))
         first_pass.append(Scan(f"__h_{name}", "last", F.when(a.isin("restart", "clear"), hard)))
         first_pass.append(Scan(f"__ps_{name}", "last", F.when(a == "set", key), include_current=False))
-    df = ordered_scan(df, by, order, first_pass, chunk)
     second_pass = []
     for name in specs:
         h, ps = F.col(f"__h_{name}"), F.col(f"__ps_{name}")
         first_set = (F.col(f"__a_{name}") == "set") & (ps.isNull() | (h.isNotNull() & (ps < h.getField("k"))))
         second_pass.append(Scan(f"__fs_{name}", "last", F.when(
             first_set, F.struct(key.alias("k"), F.col(f"__d_{name}").alias("d")))))
-    df = ordered_scan(df, by, order, second_pass, chunk)
     out = {}
-    drop = []
     for name in specs:
         h, fs = F.col(f"__h_{name}"), F.col(f"__fs_{name}")
         out[name] = (F.when(h.getField("a") == "restart", h.getField("d"))
                       .when(fs.isNotNull() & (h.isNull() | (fs.getField("k") > h.getField("k"))), fs.getField("d")))
-        drop += [f"__a_{name}", f"__d_{name}", f"__h_{name}", f"__ps_{name}", f"__fs_{name}"]
-    return df.withColumns(out).drop(*drop)
+    return Rule([first_pass, second_pass], out, cols)
 
 
 def episode_start(df: DataFrame, by: list[str], order: list[str], name: str, action: Column, date: Column,

@@ -32,9 +32,9 @@ from carefold.functions.scalars import true_or_null
 from carefold.operators.incremental import changed_since, rewind
 from carefold.operators.relational import bounded_broadcast
 from carefold.operators.report import Report, run_report
-from carefold.operators.results import last_two_results
+from carefold.operators.results import result_rule
 from carefold.operators.stored import StoredTable
-from carefold.operators.timeline import Scan, episode_starts, month_chunk, ordered_scan
+from carefold.operators.timeline import Rule, Scan, episode_rule, month_chunk, ordered_scan, scan_rules
 from carefold.plans.common import LONG_HISTORY, dead_by, over_histories, saved_table, write_table
 from carefold.session import checkpoint_dir
 from carefold.sources.tables import read_table
@@ -141,7 +141,7 @@ CODE_BASE = 2**32
 def with_code_index(packed: DataFrame) -> DataFrame:
     """Add the ``__concepts`` and ``__codes`` arrays used by ``has`` and ``present``."""
     return packed.withColumns({
-        "__concepts": F.transform("obs", lambda o: o["concept_id"]),
+        "__concepts": F.col("obs.concept_id"),
         "__codes": F.transform("obs", lambda o: o["concept_id"].cast("long") * CODE_BASE
                                + F.coalesce(o["value_coded"].cast("long"), F.lit(-1))),
     })
@@ -173,8 +173,10 @@ def has(concept, answers=None) -> Column:
 
 
 def values(concept: int, slot: str) -> Column:
-    return F.transform(F.filter("obs", lambda o: (o["concept_id"] == concept) & o[slot].isNotNull()),
-                       lambda o: o[slot])
+    """The answers in ``slot`` to ``concept``; NULL when the row does not hold it, which spares looking at each obs."""
+    asked = F.array_contains(F.col("obs.concept_id"), F.lit(concept).cast("int"))
+    return F.when(asked, F.transform(F.filter("obs", lambda o: (o["concept_id"] == concept) & o[slot].isNotNull()),
+                                     lambda o: o[slot]))
 
 
 def first_value(concept: int, slot: str) -> Column:
@@ -182,7 +184,7 @@ def first_value(concept: int, slot: str) -> Column:
 
 
 def codes(concept: int) -> Column:
-    return F.array_sort(F.array_distinct(values(concept, "value_coded")))
+    return F.sort_array(F.array_distinct(values(concept, "value_coded")))
 
 
 def row_facts(packed: DataFrame) -> DataFrame:
@@ -303,13 +305,16 @@ def pregnancy_events(facts: DataFrame, women: DataFrame, chunk: Column | None) -
 
 def carry_pregnancy(rows: DataFrame, chunk: Column | None) -> DataFrame:
     """Carry the states joined from ``pregnancy_events`` along each person's rows, applying the lapse rules."""
-    tl = ordered_scan(rows, PERSON, ROW_ORDER, [
-        Scan("__st", "last", F.when(F.col("__ev"), F.struct(F.col("fe").alias("fe"), F.col("edd").alias("edd"))))],
-        chunk)
+    return scan_rules(rows, PERSON, ROW_ORDER, [pregnancy_rule()], chunk).drop("fe", "__ev")
+
+
+def pregnancy_rule() -> Rule:
+    """The scan of ``carry_pregnancy``; leaves the joined ``fe`` and ``__ev`` to be dropped."""
+    state = F.when(F.col("__ev"), F.struct(F.col("fe").alias("fe"), F.col("edd").alias("edd")))
     fe, edd = _expire(F.col("__st.fe"), F.col("__st.edd"), F.col("row_date"))
-    out = tl.withColumns({"first_evidence_patient_pregnant": F.when(F.col("__ev"), F.col("fe")).otherwise(fe),
-                          "__edd": F.when(F.col("__ev"), F.col("edd")).otherwise(edd)})
-    return out.drop("fe", "edd", "__st", "__ev").withColumnRenamed("__edd", "edd")
+    return Rule([[Scan("__st", "last", state)]], {
+        "first_evidence_patient_pregnant": F.when(F.col("__ev"), F.col("fe")).otherwise(fe),
+        "edd": F.when(F.col("__ev"), F.col("edd")).otherwise(edd)})
 
 
 # ---------------------------------------------------------------------------
@@ -353,7 +358,7 @@ def build_summary(packed: DataFrame, src: Sources, types=V.SUMMARY_TYPES, long_h
 def running_state(facts: DataFrame, women: DataFrame, chunk: Column | None = None) -> DataFrame:
     """The state columns along the rows of ``facts``, a written table.
 
-    Without ``chunk`` the joins come first, so that all scans share one shuffle and one sort by person.
+    The joins come first and the rules share their scans, so that rows are sorted by person once and passed over twice.
     """
     # With chunks each scan reads its input twice (rows and chunk totals), so a
     # long chain of scans is cut into stages written to the shared folder;
@@ -362,21 +367,15 @@ def running_state(facts: DataFrame, women: DataFrame, chunk: Column | None = Non
         return df if chunk is None else write_table(df.sparkSession, df, f"summary_{stage}")
 
     s = cut(facts.join(pregnancy_events(facts, women, chunk), ROW_KEY, "left"), "pregnancies")
-    s = cut(last_two_results(s, PERSON, ROW_ORDER, {"cd4": "cd4_value", "cd4_percent": "cd4_pct_value", "vl": "vl_value"},
-                             "row_date", "is_lab_row", 30, chunk, stage=cut, results=facts), "labs")
-    s = s.withColumns({
-        "cd4_resulted": F.when(F.col("cd4_accepted"), F.col("cd4_value")),
-        "cd4_resulted_date": F.when(F.col("cd4_accepted"), F.col("row_date")),
-        "vl_resulted": F.when(F.col("vl_accepted"), F.col("vl_value")),
-        "vl_resulted_date": F.when(F.col("vl_accepted"), F.col("row_date")),
-    })
+    s, results = result_rule(s, PERSON, ROW_ORDER, {"cd4": "cd4_value", "cd4_percent": "cd4_pct_value", "vl": "vl_value"},
+                             "row_date", "is_lab_row", 30, facts)
     unnumbered = F.col("encounter_type").isin(list(V.UNNUMBERED_TYPES))
     stop = F.coalesce(F.col("arv_stop"), F.lit(False))
     meds_event = F.when(stop, F.struct(F.lit(None).cast("array<int>").alias("v"))).when(
         F.col("meds").isNotNull(), F.struct(F.col("meds").alias("v")))
     line_event = F.when(stop, F.struct(F.lit(None).cast("int").alias("v"))).when(
         F.col("line").isNotNull(), F.struct(F.col("line").alias("v")))
-    s = ordered_scan(s, PERSON, ROW_ORDER, [
+    carried = [
         Scan("location_id_c", "last", F.col("location_id")),
         Scan("__before", "sum", F.lit(1), include_current=False),
         Scan("__counted", "sum", F.when(unnumbered, 0).otherwise(1)),
@@ -390,19 +389,24 @@ def running_state(facts: DataFrame, women: DataFrame, chunk: Column | None = Non
         Scan("__death_implied", "first", F.col("death_implied")),
         Scan("vl_order_date", "last", F.col("vl_ordered")),
         Scan("cd4_order_date", "last", F.col("cd4_ordered")),
-    ], chunk)
+    ]
+    episodes = episode_rule(ROW_ORDER, {
+        "arv_start_date": (F.col("arv_action"), F.col("row_date")),
+        "tb_tx_start_date": (F.col("tb_action"), F.col("row_date")),
+        "pcp_prophylaxis_start_date": (F.col("pcp_action"), F.col("row_date")),
+    })
+    s = scan_rules(cut(s, "labs"), PERSON, ROW_ORDER, [
+        results, Rule([carried], keep=tuple(x.name for x in carried)), episodes, pregnancy_rule()], chunk, cut)
     first_unnumbered = F.col("__first_type").isin(list(V.UNNUMBERED_TYPES))
-    s = s.withColumns({
+    return s.withColumns({
+        "cd4_resulted": F.when(F.col("cd4_accepted"), F.col("cd4_value")),
+        "cd4_resulted_date": F.when(F.col("cd4_accepted"), F.col("row_date")),
+        "vl_resulted": F.when(F.col("vl_accepted"), F.col("vl_value")),
+        "vl_resulted_date": F.when(F.col("vl_accepted"), F.col("row_date")),
         "visit_num": F.when(F.col("__before") == 0, 1).when(unnumbered, None).otherwise(
             F.col("__counted") + F.when(first_unnumbered, 1).otherwise(0)).cast("int"),
         "cur_arv_meds": F.col("__meds.v"), "cur_arv_line": F.col("__line.v"),
-    }).drop("__before", "__counted", "__first_type", "__meds", "__line", "meds", "line", "arv_stop")
-    s = cut(episode_starts(cut(s, "scans"), PERSON, ROW_ORDER, {
-        "arv_start_date": (F.col("arv_action"), F.col("row_date")),
-        "tb_tx_start_date": (F.col("tb_action"), F.col("row_date")),
-        "pcp_prophylaxis_start_date": (F.col("pcp_action"), F.col("row_date")),
-    }, chunk), "episodes")
-    return carry_pregnancy(s, chunk)
+    }).drop("__before", "__counted", "__first_type", "__meds", "__line", "meds", "line", "arv_stop", "fe", "__ev")
 
 
 def hiv_summary_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,14 @@ def test_ordinary_histories_are_not_staged(spark, folder, job):
     assert not [t for t in set(os.listdir(tables)) - before if t.startswith(("summary_scans", "summary_episodes", "summary_labs"))]
 
 
+def test_state_rules_share_their_passes(spark, folder):
+    src = summary.Sources.read(spark, folder)
+    facts = common.write_table(spark, summary.row_facts(summary.pack_visits(src)), "facts")
+    plan = summary.running_state(facts, src.person.select("person_id"))._jdf.queryExecution().optimizedPlan().toString()
+    # Two passes for all rules, and one over the events of pregnancies.
+    assert len([line for line in plan.splitlines() if "Window [" in line]) == 3
+
+
 def test_wide_tables_are_computed_once(spark, folder):
     assert all("moh-visits" in f for f in treatment.moh_indicators_table(spark, folder).inputFiles())
 

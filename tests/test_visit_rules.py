@@ -46,6 +46,12 @@ def test_answers_with_large_codes_stay_with_their_question(spark):
     assert (row.other, row.own) == (False, True)
 
 
+def test_missing_questions_leave_tests_open(spark):
+    df = spark.createDataFrame([([(None, 7), (1066, 8)],), ([(1065, 7)],), ([],)], "obs array<struct<concept_id: int, value_coded: int>>")
+    rows = summary.with_code_index(df).select(summary.present(1065, 1067), summary.has(1065, (6, 7)), summary.codes(1065)).collect()
+    assert [tuple(r) for r in rows] == [(None, False, None), (True, True, [7]), (False, False, None)]
+
+
 def test_items_and_tests_are_compiled(spark, tmp_path):
     b = Builder()
     b.add_person(1)
