@@ -12,12 +12,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor, ZstdDecompressor
 
 from carefold.llm.groups import each_group
 from carefold.llm.near_duplicates import mixed
@@ -28,6 +30,8 @@ from carefold.sources.tables import read_table
 
 WINDOW = 1024
 PER_SHARD = 4096
+#: Bytes of known ids that sequences are compressed against: alone, a sequence is too short to show what recurs.
+KNOWN = 112_000
 
 
 def slots(index: np.ndarray, total: int, key: int, rounds: int = 6) -> np.ndarray:
@@ -44,14 +48,27 @@ def slots(index: np.ndarray, total: int, key: int, rounds: int = 6) -> np.ndarra
     return out.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, end: int = 0) -> DataFrame:
+def dictionary(known: bytes) -> ZstdCompressionDict:
+    return ZstdCompressionDict(known, dict_type=DICT_TYPE_RAWCONTENT)
+
+
+def known_ids(docs: DataFrame, tokenizer_dir: str) -> bytes:
+    """Ids from the beginnings of a few texts, as little-endian unsigned 16-bit integers."""
+    encode = encoder(tokenizer_dir).encode
+    beginnings = docs.select(F.substring("text", 1, 2000)).limit(200).collect()
+    return b"".join(np.frombuffer(encode(text), "<u4").astype("<u2").tobytes() for text, in beginnings)[:KNOWN]
+
+
+def token_sequences(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, end: int = 0, known: bytes | None = None) -> DataFrame:
     """``part, n, length, doc_ids, ids``: the ids of each task's texts, one after the other, in windows.
 
     ``end`` follows each text and fills a task's last window, of which ``length``
-    ids count.  ``ids`` are compressed little-endian unsigned 16-bit integers.
+    ids count.  ``ids`` are little-endian unsigned 16-bit integers, compressed by
+    zlib or, against ``known`` ids, by Zstandard.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, part, n = encoder(tokenizer_dir).encode, TaskContext.get().partitionId(), 0
+        compress = partial(zlib.compress, level=1) if known is None else ZstdCompressor(6, dictionary(known)).compress
         held, owners, size = [], [], 0
         for batch in batches:
             out = []
@@ -61,19 +78,20 @@ def token_sequences(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, e
                     piece, ids = ids[:window - size], ids[window - size:]
                     held, owners, size = [*held, piece], [*owners, doc_id], size + len(piece)
                     if size == window:
-                        out.append((part, n, size, owners, zlib.compress(np.concatenate(held).tobytes(), 1)))
+                        out.append((part, n, size, owners, compress(np.concatenate(held).tobytes())))
                         held, owners, size, n = [], [], 0, n + 1
             yield pd.DataFrame(out, columns=["part", "n", "length", "doc_ids", "ids"])
         if size:
             last = np.concatenate([*held, np.full(window - size, end, "<u2")])
-            yield pd.DataFrame([(part, n, size, owners, zlib.compress(last.tobytes(), 1))], columns=["part", "n", "length", "doc_ids", "ids"])
+            yield pd.DataFrame([(part, n, size, owners, compress(last.tobytes()))], columns=["part", "n", "length", "doc_ids", "ids"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, "part int, n long, length int, doc_ids array<long>, ids binary")
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, tokenizer_dir: str, key: int = 1, per_shard: int = PER_SHARD) -> DataFrame:
     """Write all texts in training order; returns ``slot, shard, address, offset, length, doc_ids`` of each sequence."""
-    rows = write_table(spark, token_sequences(docs, tokenizer_dir), "sequences")
+    known = known_ids(docs, tokenizer_dir)
+    rows = write_table(spark, token_sequences(docs, tokenizer_dir, known=known), "sequences")
     counts = rows.groupBy("part").agg(F.count("*").alias("count"))  # one row for each task that read texts
     before = F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("count")
     starts = write_table(spark, counts.select("part", before.alias("first")), "sequence-starts")
@@ -87,11 +105,12 @@ def write_shards(spark: SparkSession, docs: DataFrame, tokenizer_dir: str, key:
         "slot", F.floor(F.col("slot") / per_shard).alias("shard"), "length", "doc_ids", "ids")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decompress = ZstdDecompressor(dictionary(known)).decompress
         for group in each_group(batches, "shard"):
             out, address = create(folder, f"{int(group['shard'].iloc[0]):08d}.tokens")
             with out:
                 for ids in group["ids"]:
-                    out.write(zlib.decompress(ids))
+                    out.write(decompress(ids))
             yield group.drop(columns="ids").assign(address=address, offset=(group["slot"] % per_shard) * WINDOW * 2)
 
     schema = "slot long, shard long, length int, doc_ids array<long>, address string, offset long"

@@ -17,13 +17,17 @@ MARK, MARK_ID = "<|endoftext|>", 50256
 LONGEST_RUN = 10_000
 #: Words whose ids a worker remembers.
 REMEMBERED = 600_000
+#: After so many new words, remembering goes on only if there were ``WORTH`` times as many words in all: a word
+#: encoded alone takes several times as long as within its text.
+TRIAL, WORTH = 100_000, 6
 
 
 class Encoder(dict):
     """Little-endian unsigned 32-bit ids of texts; remembers the ids of words that follow a single space.
 
     No token reaches from a word into the white space behind it, so words can be
-    encoded one by one unless white space comes in runs.
+    encoded one by one unless white space comes in runs.  Where most words are new,
+    texts are encoded whole, with the same ids.
     """
 
     def __init__(self, folder: str, remembered: int = REMEMBERED):
@@ -36,9 +40,13 @@ class Encoder(dict):
         self.runs = re.compile(f"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]$")
         self.long_run = re.compile(f"[{SPACE}]{{{LONGEST_RUN}}}")
         self.folder, self.patient, self.remembered = folder, None, remembered
+        self.recurring, self.new, self.words = True, 0, 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.remembered:
+        self.new += 1
+        if self.new == TRIAL:
+            self.recurring, self.new, self.words = self.words >= WORTH * TRIAL, 0, 0
+        if len(self) >= self.remembered or not self.recurring:
             self.clear()
         self[word] = ids = self.plain(" " + word)
         return ids
@@ -58,16 +66,19 @@ class Encoder(dict):
 
     def ordinary(self, text: str | None) -> bytes:
         """The ids where special strings are text like any other."""
-        if not text or self.runs.search(text):
+        if not text or not self.recurring or self.runs.search(text):
             return self.plain(text or "")
         first, *rest = text.split(" ")
+        self.words += len(rest)
         return self.plain(first) + b"".join(map(self.__getitem__, rest))
 
     def after_space(self, text: str) -> bytes:
         """The ids of a space and the text, special strings being text like any other."""
-        if not text or self.runs.search(text):
+        if not text or not self.recurring or self.runs.search(text):
             return self.plain(" " + text)
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        words = text.split(" ")
+        self.words += len(words)
+        return b"".join(map(self.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
         """The ids where the special token's string stands for that token."""

@@ -11,8 +11,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from carefold.llm import chat, licenses, mixing, near_duplicates, packing, quality, token_shards, toxicity, vectors, warc
+from carefold.llm import chat, licenses, mixing, near_duplicates, packing, quality, token_shards, tokens, toxicity, vectors, warc
 
 random.seed(4)
 WORDS = ["".join(random.choices("abcdefgilmnoprst", k=random.randint(2, 9))) for _ in range(400)]
@@ -106,6 +107,21 @@ def test_shards_hold_every_sequence_once(spark, docs):
     assert Counter(r.ids_crc32 for r in rows) == Counter(zlib.crc32(zlib.decompress(r.ids)) for r in sequences)
 
 
+def test_sequences_take_less_room_next_to_known_ids(spark, docs):
+    docs, folder = docs.select("doc_id", "text"), os.environ["TOKENIZER_DIR"]
+    known = token_shards.known_ids(docs, folder)
+    alone, beside = (token_shards.token_sequences(docs, folder, known=k).agg(F.sum(F.length("ids"))).first()[0] for k in (None, known))
+    assert 0 < len(known) <= token_shards.KNOWN and beside < 0.9 * alone
+
+
+def test_texts_of_new_words_are_encoded_whole(monkeypatch):
+    monkeypatch.setattr(tokens, "TRIAL", 50)
+    own = tokens.Encoder(os.environ["TOKENIZER_DIR"])
+    again, new = " ".join(WORDS[:40] * 20), " ".join(f"{a}{b}" for a, b in zip(WORDS, WORDS[1:]))
+    for t, recurring in ((again, True), (again, True), (new, False), (again, False)):
+        assert own.encode(t) == own.plain(t) and own.after_space(t) == own.plain(" " + t) and own.recurring == recurring
+
+
 def test_chats_are_read_back(spark):
     marks = "<|im_end|>\n<|im_start|>assistant\nok <||"
     rows = [(1, 0, "user", marks), (1, 1, "assistant", marks), (1, 2, "assistant", "assistant"), (2, 0, None, None)]
