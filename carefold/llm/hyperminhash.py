@@ -7,7 +7,8 @@
    classes with an equal band are candidates.  In bands, an empty bucket borrows
    the register of a filled one, so short texts are found as well as long ones.
 3. The share of equal registers, corrected for chance collisions, estimates the
-   similarity and drops candidates that are clearly apart.
+   similarity and drops candidates that are clearly apart.  Classes are first
+   compared with one class of their band, then only across what is still apart.
 4. Classes that candidates hold together are compared exactly, set against set.
    Large groups are dealt into blocks; tasks return trees of links, not pairs.
 """
@@ -80,21 +81,29 @@ def bands(own: np.ndarray) -> np.ndarray:
     return mixed(keys + np.arange(BANDS, dtype=np.uint64) * PAIR).astype(np.int64)
 
 
-def estimates(own: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The estimated similarity of each two sketches, and on how many buckets it rests.
+def similarity(equal: np.ndarray, both_empty: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The similarity that equal registers show, and on how many buckets it rests.
 
     Two different smallest hashes look equal with a chance of about
     0.68 a b / (a + b)^2 / 2^mantissa bits for sets of a and b members.
     """
-    equal = np.stack([(own == x).sum(1) for x in own])
-    blank = (own == 0).astype(np.float32)
-    both_empty = blank @ blank.T
-    used = np.maximum(own.shape[1] - both_empty, 1)
-    a, b = sizes[:, None].astype(np.float64), sizes[None, :]
+    used = np.maximum(BUCKETS - both_empty, 1)
     chance = 0.68 * a * b / (a + b) ** 2 / (1 << MANTISSA_BITS)
     return ((equal - both_empty) / used - chance) / (1 - chance), used
 
 
+def estimates(own: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The estimated similarity of each two sketches, and on how many buckets it rests."""
+    equal = np.stack([(own == x).sum(1) for x in own])
+    blank, sizes = (own == 0).astype(np.float32), sizes.astype(np.float64)
+    return similarity(equal, blank @ blank.T, sizes[:, None], sizes[None, :])
+
+
+def not_apart(found: np.ndarray, used: np.ndarray, wanted: float) -> np.ndarray:
+    """Estimates of at least five standard deviations below the wanted similarity."""
+    return found >= wanted - 5 * np.sqrt(wanted * (1 - wanted) / used)
+
+
 def sketches(docs: DataFrame, text: str, n: int) -> DataFrame:
     """``doc_id, cls, n, registers``: equal sets have equal ``cls``; a text without words has n = 0."""
     @F.pandas_udf("cls long, n long, registers binary")
@@ -106,6 +115,52 @@ def sketches(docs: DataFrame, text: str, n: int) -> DataFrame:
     return docs.select("doc_id", sketch(F.col(text)).alias("s")).select("doc_id", "s.*")
 
 
+def links_to_first(groups: DataFrame, classes: DataFrame, wanted: float, block: int) -> DataFrame:
+    """``a, b``: the classes of each group that are not clearly apart from its ``first`` class, which is ``b``.
+
+    ``groups`` has a row ``first, size, cls`` for each member.  Groups with the same first class are compared
+    together, so a link that many of them show is found once.  Large ones are dealt into tasks, each with the first class.
+    """
+    n = F.ceil(F.col("size") / block).cast("int")
+    tasks = F.when(F.col("cls") == F.col("first"), F.sequence(F.lit(0), n - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("cls", F.lit(7)), n.cast("long")).cast("int")))
+    members = groups.select("first", "cls", n.alias("tasks"), F.explode(tasks).alias("task")).distinct()
+    members = members.select(F.xxhash64("first", "tasks", "task").alias("g"), "first", "cls").join(
+        classes.select("cls", "n", "registers"), "cls").select("g", "first", "cls", "n", "registers")
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in each_group(batches, "g"):
+            own, sizes = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1), rows["n"].to_numpy(np.float64)
+            at = int(np.flatnonzero(rows["cls"] == rows["first"])[0])
+            found, used = similarity((own == own[at]).sum(1), ((own == 0) & (own[at] == 0)).sum(1), sizes, sizes[at])
+            near = not_apart(found, used, wanted) & (np.arange(len(rows)) != at)
+            yield pd.DataFrame({"a": rows["cls"][near], "b": rows["first"][near]})
+
+    return members.repartition("g").sortWithinPartitions("g").mapInPandas(link, "a long, b long")
+
+
+def links_between(groups: DataFrame, classes: DataFrame, wanted: float, block: int) -> DataFrame:
+    """``a, b``: the components (``root``) that hold classes of one group which are not clearly apart.
+
+    ``groups`` has a row ``node, size, cls, root`` for each member.  Tasks return trees over the components they hold.
+    """
+    members = in_block_pairs(groups, F.col("node"), F.col("size"), F.col("cls"), block)
+    members = members.join(classes.select("cls", "n", "registers"), "cls").select("g", "block", "root", "n", "registers")
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in each_group(batches, "g"):
+            roots, at = np.unique(rows["root"], return_inverse=True)
+            if len(roots) > 1:
+                own = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
+                near = not_apart(*estimates(own, rows["n"].to_numpy()), wanted) & (at[:, None] != at[None, :])
+                a, b = np.nonzero(met(near, rows["block"].to_numpy()))
+                joined = trees_of(np.arange(len(roots)), at[a], at[b])
+                moved = joined != np.arange(len(roots))
+                yield pd.DataFrame({"a": roots[moved], "b": roots[joined[moved]]})
+
+    return members.repartition("g").sortWithinPartitions("g").mapInPandas(link, "a long, b long")
+
+
 def candidate_groups(spark: SparkSession, classes: DataFrame, percent: int, block: int) -> DataFrame:
     """``cls, component, size`` of the classes that have candidates; any two candidates lie in one component."""
     @F.pandas_udf("array<long>")
@@ -113,26 +168,21 @@ def candidate_groups(spark: SparkSession, classes: DataFrame, percent: int, bloc
         return pd.Series([bands(np.frombuffer(x, "<u2")) for x in r])
 
     nodes = write_table(spark, classes.select("cls", F.explode(band_keys("registers")).alias("node")), "bands")
-    shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("cls")).alias("members")).where("size > 1")
+    shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("cls")).alias("members"),
+                                       F.min("cls").alias("first")).where("size > 1")
     # Close texts share many bands with the same others; equal groups are compared once.
-    shared = shared.groupBy("size", "members").agg(F.min("node").alias("node")).select("node", "size")
-    members = in_block_pairs(nodes.join(shared, "node"), F.col("node"), F.col("size"), F.col("cls"), block)
-    members = members.join(classes.select("cls", "n", "registers"), "cls").select("g", "block", "cls", "n", "registers")
-    wanted = percent / 100
-
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in each_group(batches, "g"):
-            own = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
-            found, used = estimates(own, rows["n"].to_numpy())
-            # Five standard deviations of the estimate below the wanted similarity.
-            near = found >= wanted - 5 * np.sqrt(wanted * (1 - wanted) / used)
-            cls, at = rows["cls"].to_numpy(), np.arange(len(rows))
-            roots = trees_of(at.copy(), *np.nonzero(met(near, rows["block"].to_numpy())))
-            yield pd.DataFrame({"a": cls[roots != at], "b": cls[roots[roots != at]]})
+    shared = shared.groupBy("size", "members", "first").agg(F.min("node").alias("node"))
+    groups = write_table(spark, nodes.join(shared, "node").select("node", "first", "size", "cls"), "band-groups")
 
-    # In order of class, so that trees of different bands lead to the same smallest class and their links coincide.
-    edges = members.repartition("g").sortWithinPartitions("g", "cls").mapInPandas(link, "a long, b long")
+    # Most candidates are close to the first class of their group.  Only members that this leaves in different components meet each other.
+    edges = write_table(spark, links_to_first(groups, classes, percent / 100, block), "first-links")
     found = connected_components(spark, edges)
+    placed = groups.where("size > 2").join(found.withColumnRenamed("node", "cls"), "cls", "left").select(
+        "node", "size", "cls", F.coalesce("root", "cls").alias("root"))
+    apart = placed.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("node")
+    more = write_table(spark, links_between(placed.join(apart, "node"), classes, percent / 100, block), "further-links")
+    if not more.isEmpty():
+        found = connected_components(spark, found.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     return found.join(found.groupBy("root").agg(F.count("*").alias("size")), "root").select(
         F.col("node").alias("cls"), F.col("root").alias("component"), "size")
 

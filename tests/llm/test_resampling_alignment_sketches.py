@@ -139,6 +139,20 @@ def test_sketched_components_match_all_pairs(spark, docs):
     assert max(Counter(root).values()) > 10
 
 
+def test_candidate_links_grow_with_the_texts(spark, monkeypatch):
+    words, counts, components = text(4, 400).split(), [], hyperminhash.connected_components
+    docs = spark.createDataFrame([(i, " ".join(words[:5 * i] + ["other"] + words[5 * i + 1:])) for i in range(80)], "doc_id long, text string")
+
+    def counted(spark, edges):
+        counts.append(edges.count())
+        return components(spark, edges)
+
+    monkeypatch.setattr(hyperminhash, "connected_components", counted)
+    got = hyperminhash.near_duplicate_components(spark, docs, block=10).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 80
+    assert counts[0] < 10 * 80
+
+
 def test_estimates_are_close_to_the_similarity():
     hashes = np.random.default_rng(3).integers(0, 2**63, 30_000, dtype=np.uint64) * np.uint64(2)
     for shared in (0, 5000, 9000):
