@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
+
 from carefold.operators.stored import StoredTable, latest_versions
 from carefold.plans import summary
 from carefold.streaming.changes import ENCOUNTER_SCHEMA, OBS_SCHEMA, all_changes
@@ -98,3 +100,26 @@ def test_streams_follow_late_and_voided_rows_over_restarts(spark, tmp_path):
     # A batch that comes again changes nothing.
     state.apply(frame(visits[:2], ENCOUNTER_SCHEMA), frame(obs[:3], OBS_SCHEMA))
     assert {r.person_id: r.last_encounter_id for r in state.read(spark, dt.date(2020, 6, 1)).collect()} == {1: 1, 2: 3}
+
+
+def test_a_batch_of_packed_visits_writes_only_what_arrived(spark, tmp_path):
+    def rows(ids, voided=0):  # made-up visits with one answer each
+        visits = spark.createDataFrame([(i, i, 1, day(i), 1, 1, 1, 1, 0, day(i), None) for i in ids], ENCOUNTER_SCHEMA)
+        obs = spark.createDataFrame([(i, i, i, 856, day(i), 1, None, None, 5.0, None, None, None, None, None, voided, day(i),
+                                      day(i + 1) if voided else None) for i in ids], OBS_SCHEMA)
+        return visits, obs
+
+    def written():
+        files = [f for f in tmp_path.rglob("*.parquet") if "versions" not in str(f)]
+        return sum(pq.ParquetFile(f).metadata.num_rows for f in files)
+
+    packed = PackedVisits(str(tmp_path), 3)
+    packed.apply(*rows(range(100)))
+    before = written()
+    packed.apply(*rows([7, 200]))
+    assert written() - before <= 4  # two visits, two answers
+    packed.apply(*rows([8], voided=1))  # the third run: all become one
+    packed.apply(*rows([8]))  # comes late, and stays voided
+    nobody = spark.createDataFrame([], "person_id long, person_attribute_type_id int, value string, voided int")
+    got = {r.encounter_id: len(r.obs) for r in packed.read(spark, nobody).collect()}
+    assert got == {i: 1 for i in [*range(100), 200] if i != 8}
