@@ -596,5 +596,4 @@ def third_line_candidates(spark: SparkSession, source_dir: str, since: dt.date =
     """Third-line candidate counts from a full build of the running-state table."""
     from carefold.plans.summary import build_summary
     src = Sources.read(spark, source_dir)
-    packed = write_table(spark, pack_visits(src), "flat_obs")
-    return third_line_counts(write_table(spark, build_summary(packed, src), "hiv_summary"), since)
+    return third_line_counts(write_table(spark, build_summary(pack_visits(src), src), "hiv_summary"), since)
