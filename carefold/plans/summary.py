@@ -334,10 +334,11 @@ SUMMARY_COLUMNS = [
 def build_summary(packed: DataFrame, src: Sources, types=V.SUMMARY_TYPES, long_history: int = LONG_HISTORY) -> DataFrame:
     """Running clinical state on every summary-type row of the packed visits.
 
-    State starts empty for each person.  Rows whose location is unknown even
-    after carrying the last known one are dropped (they cannot be reported by
-    site).  People's rows are sorted once and every rule reads them in that
-    order; only histories of more than ``long_history`` rows are cut into
+    ``packed`` is read once, so it need not be a written table.  State starts
+    empty for each person.  Rows whose location is unknown even after carrying
+    the last known one are dropped (they cannot be reported by site).
+    People's rows are sorted once and every rule reads them in that order;
+    only histories of more than ``long_history`` rows are cut into
     months, which spreads them over tasks but moves each row many times.
     """
     spark = packed.sparkSession
@@ -633,8 +634,7 @@ def defaulters(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
 def defaulters_list(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Today's defaulter list from a full build of the running-state table."""
     src = Sources.read(spark, source_dir)
-    packed = write_table(spark, pack_visits(src), "flat_obs")
-    return defaulters(write_table(spark, build_summary(packed, src), "hiv_summary"), src, as_of)
+    return defaulters(write_table(spark, build_summary(pack_visits(src), src), "hiv_summary"), src, as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -717,5 +717,4 @@ def indicators(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
 def key_indicators(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per-site indicator report from a full build of the running-state table."""
     src = Sources.read(spark, source_dir)
-    packed = write_table(spark, pack_visits(src), "flat_obs")
-    return indicators(write_table(spark, build_summary(packed, src), "hiv_summary"), src, as_of)
+    return indicators(write_table(spark, build_summary(pack_visits(src), src), "hiv_summary"), src, as_of)

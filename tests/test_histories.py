@@ -73,3 +73,12 @@ def test_a_batch_is_not_kept_whole(spark, folder, tmp_path):
     apply_changes(stream, lambda visits, answers: plans.append(answers._jdf.queryExecution().toString()),
                   str(tmp_path / "checkpoint")).awaitTermination()
     assert plans and "InMemoryRelation" not in plans[0]
+
+
+@pytest.mark.parametrize("job", [summary.key_indicators, summary.defaulters_list, treatment.third_line_candidates])
+def test_reports_write_no_packed_visits(spark, folder, job):
+    tables = checkpoint_dir(spark).removeprefix("file://") + "/tables"
+    packed = lambda: {f for f in (os.listdir(tables) if os.path.isdir(tables) else []) if f.startswith("flat_obs-")}
+    before = packed()
+    job(spark, folder).collect()
+    assert packed() == before
