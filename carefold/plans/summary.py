@@ -44,6 +44,8 @@ DEFAULT_SINCE = dt.datetime(2016, 6, 30)
 
 OBS_FIELDS = ["concept_id", "value_coded", "value_numeric", "value_datetime", "value_boolean", "value_text",
               "value_drug", "value_modifier", "obs_datetime", "obs_id"]
+# What the facts of a visit are made from.
+FACT_FIELDS = ["concept_id", "value_coded", "value_numeric", "value_datetime"]
 ROW_ORDER = ["encounter_datetime", "is_lab_row", "encounter_id"]
 ROW_KEY = ["person_id", "encounter_id", "is_lab_row"]
 PERSON = ["person_id"]
@@ -87,16 +89,17 @@ def test_patient_ids(attrs: DataFrame) -> DataFrame:
                        & (F.lower(F.trim("value")) == "true")).select("person_id").distinct()
 
 
-def pack_visits(src: Sources) -> DataFrame:
+def pack_visits(src: Sources, fields: list[str] = OBS_FIELDS) -> DataFrame:
     """Live obs packed per live visit, and per (person, time) for obs without a visit.
 
     Verbatim copies collapse inside the per-visit set, so the observation
     table is shuffled once, on the visit id.  Lab rows get id
-    ``smallest obs_id + 100000000``, type 99999 and no location.
+    ``smallest obs_id + 100000000``, type 99999 and no location.  Obs are
+    packed with ``fields``; readers that need few of them move less.
     """
     # Items are made before the grouping, in compiled code; the grouping itself would build them field by field.
     o = src.obs.where(F.col("voided") == 0).select("encounter_id", "person_id", "obs_datetime", "obs_id", "date_created",
-                                                   F.struct(*OBS_FIELDS).alias("item"))
+                                                   F.struct(*fields).alias("item"))
     items = F.sort_array(F.collect_set("item")).alias("obs")
     bound = o.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(
         items, F.max("date_created").alias("max_date_created"))
@@ -461,7 +464,7 @@ def refresh_summary(table: StoredTable, src: Sources, since, until=None) -> None
     """Recompute the whole history of every person touched since ``since``; parts without such people keep their files."""
     dirty = write_table(src.obs.sparkSession, changed_people(src, since, until), "changed_people")
     mine = restrict(src, dirty)
-    table.replace(dirty, build_summary(pack_visits(mine), mine))
+    table.replace(dirty, build_summary(pack_visits(mine, FACT_FIELDS), mine))
 
 
 def refresh_packed(table: StoredTable, src: Sources, since, until=None) -> None:
@@ -634,7 +637,7 @@ def defaulters(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
 def defaulters_list(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Today's defaulter list from a full build of the running-state table."""
     src = Sources.read(spark, source_dir)
-    return defaulters(write_table(spark, build_summary(pack_visits(src), src), "hiv_summary"), src, as_of)
+    return defaulters(write_table(spark, build_summary(pack_visits(src, FACT_FIELDS), src), "hiv_summary"), src, as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -717,4 +720,4 @@ def indicators(summary: DataFrame, src: Sources, as_of: dt.date = DEFAULT_AS_OF,
 def key_indicators(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per-site indicator report from a full build of the running-state table."""
     src = Sources.read(spark, source_dir)
-    return indicators(write_table(spark, build_summary(pack_visits(src), src), "hiv_summary"), src, as_of)
+    return indicators(write_table(spark, build_summary(pack_visits(src, FACT_FIELDS), src), "hiv_summary"), src, as_of)

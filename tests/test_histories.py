@@ -82,3 +82,14 @@ def test_reports_write_no_packed_visits(spark, folder, job):
     before = packed()
     job(spark, folder).collect()
     assert packed() == before
+
+
+@pytest.mark.parametrize("job", [summary.key_indicators, summary.defaulters_list])
+def test_reports_pack_only_what_the_state_is_made_from(spark, folder, job, monkeypatch):
+    given, build = [], summary.build_summary
+    monkeypatch.setattr(summary, "build_summary", lambda packed, src: given.append(packed) or build(packed, src))
+    job(spark, folder)
+    assert [f.name for f in given[0].schema["obs"].dataType.elementType] == ["concept_id", "value_coded", "value_numeric", "value_datetime"]
+    src = summary.Sources.read(spark, folder)
+    whole = build(summary.pack_visits(src), src).collect()
+    assert len(whole) == 25 and sorted(build(given[0], src).collect(), key=str) == sorted(whole, key=str)
