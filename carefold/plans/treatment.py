@@ -594,6 +594,6 @@ def third_line_counts(summary: DataFrame, since: dt.date = THIRD_LINE_SINCE) ->
 
 def third_line_candidates(spark: SparkSession, source_dir: str, since: dt.date = THIRD_LINE_SINCE) -> DataFrame:
     """Third-line candidate counts from a full build of the running-state table."""
-    from carefold.plans.summary import build_summary
+    from carefold.plans.summary import FACT_FIELDS, build_summary
     src = Sources.read(spark, source_dir)
-    return third_line_counts(write_table(spark, build_summary(pack_visits(src), src), "hiv_summary"), since)
+    return third_line_counts(write_table(spark, build_summary(pack_visits(src, FACT_FIELDS), src), "hiv_summary"), since)
